@@ -1,3 +1,268 @@
-"""DuckDB SQL stating the expected result of queries, over the tables registered as views."""
+"""DuckDB SQL that states what queries return, over the tables registered as views.
 
-ORACLE_SQL: dict[str, str] = {}
+These statements are written from the definitions of the queries, without the
+Spark code, and the test suite compares each query with its statement. They use
+DuckDB's own functions (RE2 expressions, ``try_strptime``, ``generate_series``).
+"""
+
+from __future__ import annotations
+
+RAW = [
+    "RECORDED_DATE",
+    "CLOSE_PRICE",
+    "INDEX_CHANGE",
+    "MACHED_VOLUME",
+    "MACHED_AMOUNT",
+    "SELF_DEALED_VOLUME",
+    "SELF_DEALED_AMOUNT",
+    "OPEN_PRICE",
+    "HIGHEST_PRICE",
+    "LOWEST_PRICE",
+]
+PLAIN = RAW[3:]
+VALUES = [
+    "INDEX_SCORE",
+    "INDEX_CHANGE_VALUE",
+    "INDEX_CHANGE_PERCENT",
+    *PLAIN,
+]
+WAREHOUSE = ["index_code", "RECORDED_DATE", *VALUES]
+WH = ", ".join(WAREHOUSE)
+WINDOW = "DATE '2020-01-01' AND DATE '2022-12-31'"
+
+
+def sql_date(x: str) -> str:
+    """Strict dd/MM/yyyy."""
+    return f"(CASE WHEN regexp_full_match({x}, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}') THEN try_strptime({x}, '%d/%m/%Y')::DATE END)"
+
+
+def sql_stamp_date(x: str) -> str:
+    return f"(CASE WHEN regexp_full_match({x}, '[0-9]{{8}}') THEN try_strptime({x}, '%Y%m%d')::DATE END)"
+
+
+def sql_double(x: str) -> str:
+    t = f"regexp_replace({x}, '^\\s+|\\s+$', '', 'g')"
+    return (
+        f"(CASE WHEN regexp_full_match({t}, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST({t} AS DOUBLE)"
+        f" WHEN lower({t}) IN ('infinity', '+infinity') THEN 'inf'::DOUBLE"
+        f" WHEN lower({t}) = '-infinity' THEN '-inf'::DOUBLE"
+        f" WHEN lower({t}) = 'nan' THEN 'nan'::DOUBLE END)"
+    )
+
+
+def sql_change_value(x: str) -> str:
+    before = f"replace(split_part({x}, '(', 1), ',', '')"
+    return f"(CASE WHEN strpos({x}, '(') > 0 THEN {sql_double(before)} END)"
+
+
+def sql_change_percent(x: str) -> str:
+    m = f"regexp_extract({x}, '\\(\\s*([+-]?[0-9][0-9,]*(?:\\.[0-9]+)?)\\s*%\\s*\\)', 1)"
+    return f"(CASE WHEN {m} <> '' THEN CAST(replace({m}, ',', '') AS DOUBLE) END)"
+
+
+def sql_clean(prefix: str = "") -> str:
+    p = prefix
+    cols = [
+        f"{sql_date(p + 'RECORDED_DATE')} AS RECORDED_DATE",
+        f"{sql_double(p + 'CLOSE_PRICE')} AS INDEX_SCORE",
+        f"{sql_change_value(p + 'INDEX_CHANGE')} AS INDEX_CHANGE_VALUE",
+        f"{sql_change_percent(p + 'INDEX_CHANGE')} AS INDEX_CHANGE_PERCENT",
+    ] + [f"{sql_double(p + c)} AS {c}" for c in PLAIN]
+    return ", ".join(cols)
+
+
+def sql_file_date(key: str) -> str:
+    name = f"regexp_extract({key}, '[^/]*$')"
+    stem = f"(CASE WHEN suffix({name}, '.csv') THEN {name}[1:length({name}) - 4] ELSE {name} END)"
+    return sql_stamp_date(stem)
+
+
+RAWS = ", ".join(RAW)
+
+CURRENT_ZONE = f"""
+SELECT object_key, {sql_file_date('object_key')} AS batch_date, landed_at, line_no, index_code, {RAWS}
+FROM landed_quotes l
+WHERE landed_at = (SELECT max(m.landed_at) FROM landed_quotes m WHERE m.object_key = l.object_key)
+"""
+
+CLEANED_ZONE = f"""
+SELECT batch_date, object_key, line_no, index_code, {sql_clean()}
+FROM ({CURRENT_ZONE}) z
+"""
+
+LATEST_LANDED = f"""
+SELECT index_code, RECORDED_DATE AS recorded_date, {', '.join(VALUES)}, landed_at, object_key FROM (
+  SELECT *, row_number() OVER (PARTITION BY index_code, RECORDED_DATE
+                               ORDER BY landed_at DESC, object_key DESC, line_no ASC) AS rn
+  FROM (SELECT object_key, landed_at, line_no, index_code, {sql_clean()} FROM landed_quotes) c
+  WHERE RECORDED_DATE IS NOT NULL
+) WHERE rn = 1
+"""
+
+INCOMING = f"SELECT * FROM ({CLEANED_ZONE}) WHERE batch_date BETWEEN {WINDOW}"
+
+LOAD_CLEANED_DAYS = f"""
+SELECT {WH} FROM index_history h
+WHERE NOT EXISTS (SELECT 1 FROM ({INCOMING}) i WHERE i.index_code = h.index_code AND i.batch_date = h.RECORDED_DATE)
+UNION ALL
+SELECT {WH} FROM ({INCOMING}) WHERE RECORDED_DATE = batch_date
+"""
+
+
+def _distinct(cols: list[str]) -> str:
+    arr = ", ".join(cols)
+    return f"SELECT DISTINCT v AS text FROM landed_quotes, unnest([{arr}]) AS u(v) WHERE v IS NOT NULL"
+
+
+def _business_date() -> str:
+    return "CAST(timezone(time_zone, requested_at) AS DATE)"
+
+
+RESOLVED_RUNS = f"""
+SELECT *, coalesce(start_date, {_business_date()}) AS s, coalesce(end_date, {_business_date()}) AS e FROM load_runs
+"""
+
+SPINE = f"""
+SELECT r.*, CAST(d AS DATE) AS batch_date
+FROM ({RESOLVED_RUNS}) r, generate_series(r.s, r.e, INTERVAL 1 DAY) AS g(d)
+WHERE r.s IS NOT NULL AND r.e IS NOT NULL AND r.s <= r.e
+"""
+
+ZONE_PATHS = f"""
+SELECT p.run_id, c.index_code, p.batch_date, p.on_missing, c.raw_prefix || strftime(p.batch_date, '%Y%m%d') || '.csv' AS object_key,
+       c.bucket || '/' || c.raw_prefix || strftime(p.batch_date, '%Y%m%d') || '.csv' AS raw_path,
+       c.bucket || '/cleaned/' || c.raw_prefix || strftime(p.batch_date, '%Y%m%d') || '.csv' AS cleaned_path
+FROM ({SPINE}) p JOIN index_catalog c ON (p.index_code = c.index_code OR p.index_code IS NULL)
+"""
+
+
+def _nan_eq(a: str, b: str) -> str:
+    return (
+        f"(({a} IS NULL AND {b} IS NULL) OR (isnan({a}) AND isnan({b})) OR {a} = {b}"
+        f" OR abs({a} - {b}) <= 1e-9 * greatest(abs({a}), abs({b})))"
+    )
+
+
+ORACLE_SQL: dict[str, str] = {
+    "parse_date": f"SELECT text, {sql_date('text')} AS parsed FROM ({_distinct(['RECORDED_DATE'])})",
+    "parse_double": f"SELECT text, {sql_double('text')} AS parsed FROM ({_distinct(['CLOSE_PRICE', *PLAIN])})",
+    "change_value": f"SELECT text, {sql_change_value('text')} AS value FROM ({_distinct(['INDEX_CHANGE'])})",
+    "change_percent": f"SELECT text, {sql_change_percent('text')} AS percent FROM ({_distinct(['INDEX_CHANGE'])})",
+    "landing_stamp": f"SELECT text, array_to_string(list_reverse(string_split(text, '/')), '') AS stamp FROM ({_distinct(['RECORDED_DATE'])})",
+    "normalize_cell": f"""
+        SELECT text AS raw, CASE WHEN n IN ('', 'NA', 'N/A', 'NULL', '<NA>', '#NA', '#N/A', '#N/A N/A', '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN')
+                            THEN NULL ELSE n END AS normalized
+        FROM (SELECT text, CASE WHEN regexp_full_match(w, '[+-]?[0-9][0-9,]*(\\.[0-9]+)?') THEN replace(w, ',', '') ELSE w END AS n
+              FROM (SELECT text, trim(regexp_replace(text, '[\\t\\n\\x0B\\f\\r\\x{{85}}\\p{{Z}}]+', ' ', 'g')) AS w FROM ({_distinct(RAW)})))""",
+    "clean_quotes": f"SELECT object_key, landed_at, line_no, index_code, {sql_clean()} FROM landed_quotes",
+    "scan_raw": f"SELECT object_key, batch_date, line_no, index_code, {RAWS} FROM ({CURRENT_ZONE})",
+    "first_row_value": f"""
+        SELECT object_key, line_no AS first_line_no, RECORDED_DATE AS first_date_text FROM (
+          SELECT *, row_number() OVER (PARTITION BY object_key ORDER BY line_no) AS rn FROM ({CURRENT_ZONE})) WHERE rn = 1""",
+    "landing_rejects": f"""
+        SELECT object_key, line_no, index_code, batch_date, RECORDED_DATE AS recorded_date,
+          CASE WHEN batch_date IS NULL THEN 'bad_batch_date' WHEN RECORDED_DATE IS NULL THEN 'no_record_date' ELSE 'date_mismatch' END AS reason
+        FROM ({CLEANED_ZONE}) WHERE batch_date IS NULL OR RECORDED_DATE IS NULL OR RECORDED_DATE <> batch_date""",
+    "misnamed_landings": f"""
+        SELECT * FROM (SELECT object_key, min(index_code) AS index_code, min(batch_date) AS batch_date, count(*) AS lines,
+          count(*) FILTER (WHERE RECORDED_DATE = batch_date) AS on_day, count(*) FILTER (WHERE RECORDED_DATE IS NULL) AS undated
+          FROM ({CLEANED_ZONE}) GROUP BY object_key) WHERE batch_date IS NULL OR on_day < lines""",
+    "landing_delay": f"""
+        SELECT index_code, count(*) AS landings, count(*) FILTER (WHERE delay > 48) AS late, max(delay) AS max_delay_hours FROM (
+          SELECT index_code, (epoch_us(landed_at) - epoch_us(CAST(bd AS TIMESTAMP))) / 3600000000.0 AS delay FROM (
+            SELECT DISTINCT index_code, object_key, landed_at, {sql_file_date('object_key')} AS bd FROM landed_quotes) WHERE bd IS NOT NULL)
+        GROUP BY index_code""",
+    "latest_landed_quotes": LATEST_LANDED,
+    "quote_revisions": f"""
+        SELECT * FROM (SELECT index_code, RECORDED_DATE AS recorded_date, count(*) AS lines,
+          count(DISTINCT s) AS distinct_scores, min(s) AS min_score, max(s) AS max_score,
+          min(landed_at) AS first_landed, max(landed_at) AS last_landed
+          FROM (SELECT *, CASE WHEN NOT isnan(INDEX_SCORE) THEN INDEX_SCORE END AS s FROM (
+                SELECT landed_at, index_code, {sql_clean()} FROM landed_quotes)) WHERE RECORDED_DATE IS NOT NULL
+          GROUP BY ALL) WHERE distinct_scores > 1""",
+    "approx_volume_quantiles": None,
+    "monthly_ohlc": f"""
+        SELECT index_code, date_trunc('month', recorded_date)::DATE AS month, min(recorded_date) AS first_date, max(recorded_date) AS last_date,
+          (list(OPEN_PRICE ORDER BY recorded_date))[1] AS open, max(HIGHEST_PRICE) AS high, min(LOWEST_PRICE) AS low,
+          (list(INDEX_SCORE ORDER BY recorded_date DESC))[1] AS close, sum(MACHED_VOLUME) AS volume, count(*) AS days
+        FROM ({LATEST_LANDED}) GROUP BY ALL""",
+    "out_of_listing_rows": f"""
+        SELECT l.index_code, l.recorded_date, c.listed_on, c.delisted_on,
+          CASE WHEN l.recorded_date < c.listed_on THEN 'before_listing' ELSE 'after_delisting' END AS side
+        FROM ({LATEST_LANDED}) l JOIN index_catalog c USING (index_code)
+        WHERE l.recorded_date < c.listed_on OR (c.delisted_on IS NOT NULL AND l.recorded_date > c.delisted_on)""",
+    "clean_raw_zone": f"SELECT * FROM ({CLEANED_ZONE}) WHERE batch_date IS NOT NULL",
+    "write_cleaned": f"SELECT * FROM ({CLEANED_ZONE}) WHERE batch_date IS NOT NULL",
+    "scan_cleaned": f"SELECT * FROM ({CLEANED_ZONE}) WHERE batch_date BETWEEN {WINDOW}",
+    "union_batches": f"SELECT {WH} FROM ({INCOMING})",
+    "load_row_count": f"""
+        SELECT count(*) FILTER (WHERE RECORDED_DATE = batch_date) AS rows_appended,
+               count(*) FILTER (WHERE RECORDED_DATE IS NULL OR RECORDED_DATE <> batch_date) AS rows_rejected,
+               count(DISTINCT (index_code, batch_date)) AS days_replaced FROM ({INCOMING})""",
+    "delete_dates": f"SELECT {WH} FROM index_history WHERE RECORDED_DATE IS NULL OR NOT (RECORDED_DATE BETWEEN {WINDOW})",
+    "replace_dates": f"""
+        SELECT {WH} FROM index_history WHERE RECORDED_DATE IS NULL OR NOT (RECORDED_DATE BETWEEN {WINDOW})
+        UNION ALL SELECT {WH} FROM ({INCOMING})""",
+    "load_cleaned_days": LOAD_CLEANED_DAYS,
+    "backfill": LOAD_CLEANED_DAYS,
+    "preview": f"""
+        SELECT row_number() OVER (ORDER BY {', '.join(c + ' ASC NULLS FIRST' for c in WAREHOUSE)})::INTEGER AS rank, {WH}
+        FROM index_history ORDER BY rank LIMIT 20""",
+    "warehouse_duplicates": f"""
+        SELECT index_code, RECORDED_DATE, sum(n)::BIGINT AS rows, count(*) AS distinct_rows FROM (
+          SELECT {WH}, count(*) AS n FROM index_history WHERE RECORDED_DATE IS NOT NULL GROUP BY ALL)
+        GROUP BY index_code, RECORDED_DATE HAVING sum(n) > 1""",
+    "ohlc_violations": """
+        SELECT index_code, RECORDED_DATE, OPEN_PRICE, INDEX_SCORE, HIGHEST_PRICE, LOWEST_PRICE FROM index_history
+        WHERE OPEN_PRICE IS NOT NULL AND INDEX_SCORE IS NOT NULL AND HIGHEST_PRICE IS NOT NULL AND LOWEST_PRICE IS NOT NULL
+          AND NOT isnan(OPEN_PRICE) AND NOT isnan(INDEX_SCORE) AND NOT isnan(HIGHEST_PRICE) AND NOT isnan(LOWEST_PRICE)
+          AND (LOWEST_PRICE > least(OPEN_PRICE, INDEX_SCORE) OR HIGHEST_PRICE < greatest(OPEN_PRICE, INDEX_SCORE))""",
+    "change_consistency": """
+        WITH d AS (
+          SELECT index_code, RECORDED_DATE, count(DISTINCT s) AS ns, max(s) AS score,
+                 count(DISTINCT INDEX_CHANGE_VALUE) AS nc, max(INDEX_CHANGE_VALUE) AS change
+          FROM (SELECT *, CASE WHEN NOT isnan(INDEX_SCORE) THEN INDEX_SCORE END AS s FROM index_history)
+          WHERE RECORDED_DATE IS NOT NULL GROUP BY index_code, RECORDED_DATE HAVING count(DISTINCT s) = 1),
+        p AS (SELECT *, lag(RECORDED_DATE) OVER w AS prev_date, lag(score) OVER w AS prev_score FROM d
+              WINDOW w AS (PARTITION BY index_code ORDER BY RECORDED_DATE))
+        SELECT index_code, RECORDED_DATE AS recorded_date, prev_date, score - prev_score AS implied_change, change AS reported_change,
+               coalesce(abs((score - prev_score) - change) <= 0.005, false) AS consistent
+        FROM p WHERE nc = 1 AND prev_date IS NOT NULL""",
+    "warehouse_gaps": """
+        SELECT * FROM (SELECT index_code, d AS gap_after, lead(d) OVER (PARTITION BY index_code ORDER BY d) AS gap_before,
+          CAST(lead(d) OVER (PARTITION BY index_code ORDER BY d) - d AS INTEGER) AS gap_days
+          FROM (SELECT DISTINCT index_code, RECORDED_DATE AS d FROM index_history WHERE RECORDED_DATE IS NOT NULL))
+        WHERE gap_days > 4""",
+    "reconcile_history_vs_landed": f"""
+        WITH l AS ({LATEST_LANDED}),
+        h AS (SELECT * FROM index_history WHERE RECORDED_DATE IS NOT NULL),
+        hk AS (SELECT h.index_code, h.RECORDED_DATE AS recorded_date, count(*) AS history_rows,
+                 bool_or(l.index_code IS NOT NULL) AS has_l,
+                 bool_and({' AND '.join(_nan_eq('h.' + c, 'l.' + c) for c in VALUES)}) AS all_eq
+               FROM h LEFT JOIN l ON l.index_code = h.index_code AND l.recorded_date = h.RECORDED_DATE GROUP BY ALL)
+        SELECT index_code, recorded_date, history_rows,
+               CASE WHEN NOT has_l THEN 'only_history' WHEN all_eq THEN 'equal' ELSE 'different' END AS status FROM hk
+        UNION ALL
+        SELECT index_code, recorded_date, 0, 'only_landed' FROM l
+        WHERE NOT EXISTS (SELECT 1 FROM h WHERE h.index_code = l.index_code AND h.RECORDED_DATE = l.recorded_date)""",
+    "index_coverage": """
+        SELECT c.index_code, coalesce(h.days, 0) AS history_days, h.first_day, h.last_day,
+               coalesce(f.n, 0) AS raw_files, coalesce(p.n, 0) AS pages
+        FROM index_catalog c
+        LEFT JOIN (SELECT index_code, count(DISTINCT RECORDED_DATE) AS days, min(RECORDED_DATE) AS first_day, max(RECORDED_DATE) AS last_day
+                   FROM index_history GROUP BY 1) h USING (index_code)
+        LEFT JOIN (SELECT index_code, count(DISTINCT object_key) AS n FROM landed_quotes GROUP BY 1) f USING (index_code)
+        LEFT JOIN (SELECT index_code, count(*) AS n FROM quote_pages GROUP BY 1) p USING (index_code)""",
+    "business_date": f"SELECT run_id, {_business_date()} AS business_date FROM load_runs",
+    "date_spine": f"SELECT run_id, batch_date FROM ({SPINE})",
+    "format_date": """
+        SELECT run_id, strftime(s, '%Y%m%d') AS file_stamp, strftime(s, '%Y-%m-%d') AS sql_date, strftime(s, '%d/%m/%Y') AS site_date,
+               strftime(s, '%d/%m/%Y') || ' - ' || strftime(e, '%d/%m/%Y') AS range_text
+        FROM (""" + RESOLVED_RUNS + ")",
+    "zone_path": f"SELECT run_id, index_code, batch_date, raw_path, cleaned_path FROM ({ZONE_PATHS})",
+    "missing_day_files": f"""
+        SELECT run_id, index_code, batch_date, on_missing FROM ({ZONE_PATHS}) z
+        WHERE NOT EXISTS (SELECT 1 FROM landed_quotes l WHERE l.object_key = z.object_key)""",
+    "request_stamp": "SELECT page_id, replace(left(range_text, 10), '/', '') AS request_stamp FROM quote_pages",
+}
+ORACLE_SQL = {k: v for k, v in ORACLE_SQL.items() if v is not None}
