@@ -377,3 +377,127 @@ def land_raw_query(spark, folder):
 
 def warehouse_table(spark, path) -> DataFrame:
     return warehouse_files.read_table(spark, path)
+
+
+# ------------------------------------------------------------------- JDBC
+
+
+def _derby_table(spark, folder) -> tuple[str, str]:
+    """A fresh in-process database holding the warehouse rows (visible to this Spark application only)."""
+    import uuid
+
+    from quoteflow.sources import jdbc
+
+    url = f"jdbc:derby:memory:quoteflow_{uuid.uuid4().hex[:12]};create=true"
+    table = "WAREHOUSE"
+    jdbc.create_table(jdbc.driver_connection_factory(spark, url), table)
+    jdbc.append(_t(spark, folder, "index_history"), url, table)
+    return url, table
+
+
+def jdbc_append_query(spark, folder):
+    from quoteflow.sources import jdbc
+
+    url, table = _derby_table(spark, folder)
+    cleaned = raw_zone.clean_current_zone(_t(spark, folder, "landed_quotes")).where(F.col("batch_date").isNotNull())
+    jdbc.append(cleaned.select(*WAREHOUSE_COLUMNS), url, table)
+    return jdbc.read(spark, url, table)
+
+
+def replace_dates_jdbc_query(spark, folder):
+    from quoteflow.sources import jdbc
+
+    url, table = _derby_table(spark, folder)
+    incoming = _incoming(spark, folder)
+    accepted, _ = warehouse.split_incoming(incoming)
+    jdbc.replace_days(spark, url, table, accepted, incoming.select("index_code", "batch_date"), WINDOW_START, WINDOW_END)
+    return jdbc.read(spark, url, table)
+
+
+# -------------------------------------------------------------- streaming
+
+
+def _stream(spark, folder, table):
+    from quoteflow.streaming.common import table_stream
+
+    return table_stream(spark, folder, table, _t(spark, folder, table).schema)
+
+
+def stream_clean_landings_query(spark, folder):
+    from quoteflow.streaming.common import run_until_done
+    from quoteflow.streaming.jobs import start_clean_landings
+
+    work = fresh_dir(spark, "stream-clean")
+    run_until_done(start_clean_landings(_stream(spark, folder, "landed_quotes"), f"{work}/sink", f"{work}/checkpoint"))
+    return spark.read.parquet(f"{work}/sink")
+
+
+def stream_extract_pages_query(spark, folder):
+    from quoteflow.streaming.common import read_batches, run_until_done
+    from quoteflow.streaming.jobs import start_extract_pages
+
+    work = fresh_dir(spark, "stream-pages")
+    run_until_done(start_extract_pages(_stream(spark, folder, "quote_pages"), f"{work}/sink", f"{work}/checkpoint"))
+    schema = html_tables.extract_rows(html_tables.read_pages(_t(spark, folder, "quote_pages").limit(0))).schema
+    return read_batches(spark, f"{work}/sink/rows", schema).drop("batch_id")
+
+
+def stream_arrivals_query(spark, folder):
+    from quoteflow.streaming.common import read_batches, run_until_done
+    from quoteflow.streaming.jobs import start_arrivals
+
+    work = fresh_dir(spark, "stream-arrivals")
+    catalog = _t(spark, folder, "index_catalog")
+    run_until_done(start_arrivals(_stream(spark, folder, "arrival_notices"), catalog, f"{work}/sink", f"{work}/checkpoint"))
+    schema = filter_arrivals_query(spark, folder).schema
+    return read_batches(spark, f"{work}/sink/records", schema).drop("batch_id")
+
+
+def stream_changed_days_query(spark, folder):
+    from quoteflow.streaming.common import latest_per_key, read_batches, run_until_done
+    from quoteflow.streaming.jobs import start_changed_days
+
+    work = fresh_dir(spark, "stream-days")
+    run_until_done(start_changed_days(_stream(spark, folder, "landed_quotes"), f"{work}/sink", f"{work}/checkpoint"))
+    schema = "index_code string, batch_date date, versions bigint, last_landed timestamp"
+    from pyspark.sql.types import _parse_datatype_string
+
+    log = read_batches(spark, f"{work}/sink", _parse_datatype_string(schema))
+    return latest_per_key(log, ["index_code", "batch_date"])
+
+
+def stream_dedup_notices_query(spark, folder):
+    from pyspark.sql.types import _parse_datatype_string
+
+    from quoteflow.streaming.common import latest_per_key, read_batches, run_until_done
+    from quoteflow.streaming.jobs import start_dedup_notices
+
+    work = fresh_dir(spark, "stream-dedup")
+    run_until_done(start_dedup_notices(_stream(spark, folder, "arrival_notices"), f"{work}/sink", f"{work}/checkpoint"))
+    log = read_batches(spark, f"{work}/sink", _parse_datatype_string("message_id string, first_notice_id bigint, first_received timestamp"))
+    return latest_per_key(log, ["message_id"])
+
+
+def stream_hourly_arrivals_query(spark, folder):
+    from pyspark.sql.types import _parse_datatype_string
+
+    from quoteflow.streaming.common import latest_per_key, read_batches, run_until_done
+    from quoteflow.streaming.jobs import start_hourly_arrivals
+
+    work = fresh_dir(spark, "stream-hourly")
+    catalog = _t(spark, folder, "index_catalog")
+    run_until_done(start_hourly_arrivals(_stream(spark, folder, "arrival_notices"), catalog, f"{work}/sink", f"{work}/checkpoint"))
+    log = read_batches(spark, f"{work}/sink", _parse_datatype_string("index_code string, window_start timestamp, message_id string, records bigint"))
+    per_msg = latest_per_key(log, ["index_code", "window_start", "message_id"])
+    return per_msg.groupBy("index_code", "window_start").agg(
+        F.sum("records").cast("long").alias("records"), F.count(F.lit(1)).alias("messages")
+    )
+
+
+def load_on_arrival_query(spark, folder):
+    from quoteflow.streaming.common import run_until_done
+    from quoteflow.streaming.jobs import start_load_on_arrival
+
+    work, path = _seeded_warehouse(spark, folder)
+    run_until_done(start_load_on_arrival(_stream(spark, folder, "landed_quotes"), path, work, f"{work}/checkpoint"))
+    return warehouse_files.read_table(spark, path)

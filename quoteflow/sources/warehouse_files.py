@@ -1,10 +1,14 @@
-"""The warehouse table as a Parquet dataset partitioned by RECORDED_DATE.
+"""The warehouse table as a Parquet dataset partitioned by the month of RECORDED_DATE.
+
+Month partitions keep files large for a daily series (one row per index and
+day) while still letting a load rewrite only the months it touches.
 
 Whole (index, day) pairs are replaced in two phases: the new content of every
-affected day partition is first staged in a folder of its own (if anything
+affected month partition is first staged in a folder of its own (if anything
 fails there, the table is untouched), then copied over the table with dynamic
-partition overwrite. A day left with no rows at all is overwritten with an empty
-file set. NULL-dated rows live in the default partition and are never touched.
+partition overwrite. A month left with no rows at all is overwritten with an
+empty file set. NULL-dated rows live in the default partition and are never
+touched.
 """
 
 from __future__ import annotations
@@ -19,21 +23,32 @@ from quoteflow.schemas import WAREHOUSE_COLUMNS, WAREHOUSE_SCHEMA
 
 log = logging.getLogger(__name__)
 
-_DATA_COLUMNS = [c for c in WAREHOUSE_COLUMNS if c != "RECORDED_DATE"]
+PARTITION = "load_month"
+
+
+def _month(c):
+    return F.trunc(c, "month")
 
 
 def _to_storage(df: DataFrame) -> DataFrame:
-    return df.select(*_DATA_COLUMNS, "RECORDED_DATE")
+    return df.select(*WAREHOUSE_COLUMNS, _month(F.col("RECORDED_DATE")).alias(PARTITION))
+
+
+def _write(df: DataFrame, path: str, dynamic: bool) -> None:
+    w = _to_storage(df).repartition(PARTITION).write.mode("overwrite").partitionBy(PARTITION)
+    if dynamic:
+        w = w.option("partitionOverwriteMode", "dynamic")
+    w.parquet(path)
 
 
 def write_table(df: DataFrame, path: str) -> None:
-    """Write warehouse rows as a new table at ``path`` (one folder per day)."""
-    _to_storage(df).repartition("RECORDED_DATE").write.mode("overwrite").partitionBy("RECORDED_DATE").parquet(path)
+    """Write warehouse rows as a new table at ``path`` (one folder per month)."""
+    _write(df, path, dynamic=False)
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """Read the warehouse table with its declared schema, columns in table order."""
-    schema = T.StructType([WAREHOUSE_SCHEMA[c] for c in _DATA_COLUMNS] + [WAREHOUSE_SCHEMA["RECORDED_DATE"]])
+    schema = T.StructType(WAREHOUSE_SCHEMA.fields + [T.StructField(PARTITION, T.DateType())])
     return spark.read.schema(schema).parquet(path).select(*WAREHOUSE_COLUMNS)
 
 
@@ -47,28 +62,21 @@ def replace_days(
     Returns the counts of the load.
     """
     keys = replaced_days.select("index_code", F.col("batch_date").alias("RECORDED_DATE")).distinct()
-    days = keys.select("RECORDED_DATE").distinct()
-    current = read_table(spark, path)
-    affected = current.join(days, "RECORDED_DATE", "left_semi")
+    months = keys.select(_month(F.col("RECORDED_DATE")).alias(PARTITION)).distinct()
+    current = spark.read.schema(T.StructType(WAREHOUSE_SCHEMA.fields + [T.StructField(PARTITION, T.DateType())])).parquet(path)
+    affected = current.join(months, PARTITION, "left_semi")
     kept = affected.join(keys, ["index_code", "RECORDED_DATE"], "left_anti")
     staged = kept.select(*WAREHOUSE_COLUMNS).unionByName(accepted.select(*WAREHOUSE_COLUMNS))
     # Phase 1: stage. The table is only read here.
-    _to_storage(staged).repartition("RECORDED_DATE").write.mode("overwrite").partitionBy("RECORDED_DATE").parquet(staging)
+    _write(staged, staging, dynamic=False)
     staged_back = read_table(spark, staging)
-    # Phase 2: commit the staged day partitions over the table.
-    (
-        _to_storage(staged_back)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("RECORDED_DATE")
-        .parquet(path)
-    )
-    # Days whose every row was removed: overwrite their folders with no rows.
-    emptied = days.join(staged_back.select("RECORDED_DATE").distinct(), "RECORDED_DATE", "left_anti")
-    empty_days = [r["RECORDED_DATE"] for r in emptied.collect()]
-    empty_schema = T.StructType([WAREHOUSE_SCHEMA[c] for c in _DATA_COLUMNS])
-    for d in empty_days:
-        spark.createDataFrame([], empty_schema).write.mode("overwrite").parquet(f"{path}/RECORDED_DATE={d.isoformat()}")
-    counts = {"days_replaced": keys.count(), "days_emptied": len(empty_days)}
+    # Phase 2: commit the staged month partitions over the table.
+    _write(staged_back, path, dynamic=True)
+    # Months whose every row was removed (rare): overwrite their folders with no rows.
+    emptied = months.join(_to_storage(staged_back).select(PARTITION).distinct(), PARTITION, "left_anti")
+    empty_months = [r[PARTITION] for r in emptied.collect()]
+    for m in empty_months:
+        spark.createDataFrame([], WAREHOUSE_SCHEMA).write.mode("overwrite").parquet(f"{path}/{PARTITION}={m.isoformat()}")
+    counts = {"days_replaced": keys.count(), "months_emptied": len(empty_months)}
     log.info("warehouse load into %s: %s", path, counts)
     return counts
