@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -177,16 +178,24 @@ def load_cleaned_days(
     start,
     end,
     on_missing: str = "skip",
+    write_cleaned_zone: bool = False,
 ):
     """Clean the window's raw files and replace their (index, day) pairs in the warehouse.
 
-    Order of work: clean and stage the window's cleaned zone; check missing days
-    (``on_missing='fail'`` raises before any warehouse write); split accepted rows
-    from rows whose record date is not their batch date; stage the new day
-    partitions; only then overwrite them in the table. Returns (table read back,
-    rejects, counts).
+    Order of work: clean the window's current raw files (and, with
+    ``write_cleaned_zone``, write them to the cleaned zone and load from there);
+    check missing days (``on_missing='fail'`` raises before any warehouse
+    write); split accepted rows from rows whose record date is not their batch
+    date; stage the new month partitions; only then overwrite them in the table.
+    Returns (table read back, rejects, counts).
     """
-    cleaned, _ = clean_raw_zone(spark, landed, f"{work_root}/cleaned", start=start, end=end)
+    if write_cleaned_zone:
+        cleaned, _ = clean_raw_zone(spark, landed, f"{work_root}/cleaned", start=start, end=end)
+    else:
+        cur = current_raw_zone(landed)
+        cleaned = clean_quotes(cur.where(F.col("batch_date").isNotNull() & in_window(F.col("batch_date"), start, end)))
+    # Used for the missing-day check, the accepted rows and the replaced keys: computed once.
+    cleaned = cleaned.persist(StorageLevel.MEMORY_AND_DISK)
     if on_missing == "fail":
         missing = _check_missing_days(cleaned, start, end)
         if missing.limit(1).count() > 0:

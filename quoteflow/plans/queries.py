@@ -187,7 +187,7 @@ def load_cleaned_days_query(spark, folder):
 def backfill_query(spark, folder):
     work, path = _seeded_warehouse(spark, folder)
     out, _, _ = jobs.load_cleaned_days(
-        spark, _t(spark, folder, "landed_quotes"), path, work, WINDOW_START, WINDOW_END, on_missing="skip"
+        spark, _t(spark, folder, "landed_quotes"), path, work, WINDOW_START, WINDOW_END, on_missing="skip", write_cleaned_zone=True
     )
     return out
 

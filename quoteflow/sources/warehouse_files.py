@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quoteflow.schemas import WAREHOUSE_COLUMNS, WAREHOUSE_SCHEMA
+from quoteflow.sources.zones import cluster_by
 
 log = logging.getLogger(__name__)
 
@@ -35,7 +36,7 @@ def _to_storage(df: DataFrame) -> DataFrame:
 
 
 def _write(df: DataFrame, path: str, dynamic: bool) -> None:
-    w = _to_storage(df).repartition(PARTITION).write.mode("overwrite").partitionBy(PARTITION)
+    w = cluster_by(_to_storage(df), [PARTITION]).write.mode("overwrite").partitionBy(PARTITION)
     if dynamic:
         w = w.option("partitionOverwriteMode", "dynamic")
     w.parquet(path)
@@ -61,7 +62,9 @@ def replace_days(
     RECORDED_DATE is one of those days. ``staging`` must be a new folder.
     Returns the counts of the load.
     """
-    keys = replaced_days.select("index_code", F.col("batch_date").alias("RECORDED_DATE")).distinct()
+    # The keys are bounded by the window's days times the indices; they are used
+    # by the staging join, the empty-month check and the counts, so keep them.
+    keys = replaced_days.select("index_code", F.col("batch_date").alias("RECORDED_DATE")).distinct().persist()
     months = keys.select(_month(F.col("RECORDED_DATE")).alias(PARTITION)).distinct()
     current = spark.read.schema(T.StructType(WAREHOUSE_SCHEMA.fields + [T.StructField(PARTITION, T.DateType())])).parquet(path)
     affected = current.join(months, PARTITION, "left_semi")
@@ -78,5 +81,6 @@ def replace_days(
     for m in empty_months:
         spark.createDataFrame([], WAREHOUSE_SCHEMA).write.mode("overwrite").parquet(f"{path}/{PARTITION}={m.isoformat()}")
     counts = {"days_replaced": keys.count(), "months_emptied": len(empty_months)}
+    keys.unpersist()
     log.info("warehouse load into %s: %s", path, counts)
     return counts

@@ -18,9 +18,20 @@ from quoteflow.schemas import CLEANED_ZONE_SCHEMA, RAW_COLUMNS
 CSV_DOUBLE_OPTIONS = {"nanValue": "NaN", "positiveInf": "Infinity", "negativeInf": "-Infinity"}
 
 
+def cluster_by(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Hash-cluster rows on ``cols`` into ``spark.sql.shuffle.partitions`` tasks.
+
+    An explicit count keeps adaptive execution from coalescing a small write into
+    one task that would then create every partition's file alone; each partition
+    value still lands in exactly one task, so it gets one file.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, *cols)
+
+
 def _writer(df: DataFrame, partition_cols: list[str], fmt: str):
     w = (
-        df.repartition(*partition_cols)
+        cluster_by(df, partition_cols)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_cols)
