@@ -214,3 +214,73 @@ def seed_warehouse(history: DataFrame, warehouse_path: str) -> None:
 
 def cleaned_schema() -> T.StructType:
     return CLEANED_ZONE_SCHEMA
+
+
+# -------------------------------------------------------------- daily run
+
+
+def resolve_business_date(pages: DataFrame, zone: str, run_time: dt.datetime | None = None) -> dt.date | None:
+    """The business date of a daily run, resolved once for every stage.
+
+    With ``run_time`` (an aware instant) it is that instant's date in ``zone``.
+    Without it, the run is taken to happen at 17:00 in the zone on the latest
+    date D for which some page was asked the one-day range 'D - D', so the
+    business date is D.
+    """
+    if run_time is not None:
+        import zoneinfo
+
+        return run_time.astimezone(zoneinfo.ZoneInfo(zone)).date()
+    from quoteflow.functions.dates import parse_range_text
+
+    start, end = parse_range_text(F.col("range_text"))
+    row = pages.select(start.alias("s"), end.alias("e")).where(F.col("s") == F.col("e")).agg(F.max("s")).first()
+    return row[0] if row else None
+
+
+def daily_refresh(
+    spark: SparkSession,
+    pages: DataFrame,
+    warehouse_path: str,
+    work_root: str,
+    zone: str = "Asia/Bangkok",
+    run_time: dt.datetime | None = None,
+):
+    """Extract the business day's pages, land, clean and load that day for every index.
+
+    Pages asked for exactly the business date B ('B - B') are used; per index the
+    latest fetch (ties: greatest page id) supplies the day. Its rows are saved as
+    a snapshot and in the raw zone, cleaned into the cleaned zone, and the
+    index's warehouse rows dated B are replaced by the rows dated B (a page with
+    only the placeholder row empties the day). Returns (table read back, row
+    rejects, page rejects, business date).
+    """
+    from quoteflow.functions.dates import site_range_text
+
+    b = resolve_business_date(pages, zone, run_time)
+    if b is None:
+        return warehouse_files.read_table(spark, warehouse_path), None, None, None
+    day = F.lit(b)
+    day_pages = pages.where(F.col("range_text") == site_range_text(day, day))
+    chosen = _latest_source_per_group(day_pages.select("index_code", "fetched_at", "page_id"), ["index_code"], ["fetched_at", "page_id"])
+    chosen_pages = day_pages.join(chosen.select("page_id"), "page_id", "left_semi")
+    write_snapshot(spark, chosen_pages, f"{work_root}/snapshots")
+    rows, rejected_pages, parsed = extract_quotes(chosen_pages, keep=["index_code"])
+    stamp = F.date_format(day, "yyyyMMdd")
+    landed = rows.select(
+        F.concat(F.lit("stg_"), F.lower("index_code"), F.lit("_history/"), stamp, F.lit(".csv")).alias("object_key"),
+        (F.col("row_idx") + 1).alias("line_no"),
+        "index_code",
+        *RAW_COLUMNS,
+        day.alias("batch_date"),
+    )
+    zones.write_raw_zone(landed, f"{work_root}/raw", ["index_code", "batch_date"])
+    cleaned = clean_quotes(landed)
+    zones.write_cleaned_zone(cleaned, f"{work_root}/cleaned")
+    cleaned_back = zones.read_cleaned_zone(spark, f"{work_root}/cleaned", b, b)
+    accepted, row_rejects = split_incoming(cleaned_back)
+    replaced = chosen_pages.select("index_code", day.alias("batch_date")).distinct()
+    warehouse_files.replace_days(spark, warehouse_path, accepted.select(*WAREHOUSE_COLUMNS), replaced, f"{work_root}/staging")
+    parsed.unpersist()
+    log.info("daily refresh for business date %s done", b)
+    return warehouse_files.read_table(spark, warehouse_path), row_rejects, rejected_pages, b

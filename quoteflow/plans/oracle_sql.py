@@ -266,3 +266,31 @@ ORACLE_SQL: dict[str, str] = {
     "request_stamp": "SELECT page_id, replace(left(range_text, 10), '/', '') AS request_stamp FROM quote_pages",
 }
 ORACLE_SQL = {k: v for k, v in ORACLE_SQL.items() if v is not None}
+
+
+def _finite_or_null(c: str) -> str:
+    return f"CASE WHEN isnan({c}) OR isinf({c}) THEN NULL ELSE {c} END AS {c}"
+
+
+# A database without NaN or infinities stores non-finite doubles as NULL.
+_STORED = ", ".join(["index_code", "RECORDED_DATE", *[_finite_or_null(c) for c in VALUES]])
+
+ALL_DAYS_INCOMING = f"SELECT * FROM ({CLEANED_ZONE}) WHERE batch_date IS NOT NULL"
+
+ORACLE_SQL.update(
+    {
+        "stream_clean_landings": ORACLE_SQL["clean_quotes"],
+        "stream_changed_days": f"""
+            SELECT index_code, bd AS batch_date, count(*) AS versions, max(landed_at) AS last_landed
+            FROM (SELECT DISTINCT index_code, object_key, landed_at, {sql_file_date('object_key')} AS bd FROM landed_quotes)
+            WHERE bd IS NOT NULL GROUP BY 1, 2""",
+        "load_on_arrival": f"""
+            SELECT {WH} FROM index_history h
+            WHERE NOT EXISTS (SELECT 1 FROM ({ALL_DAYS_INCOMING}) i WHERE i.index_code = h.index_code AND i.batch_date = h.RECORDED_DATE)
+            UNION ALL
+            SELECT {WH} FROM ({ALL_DAYS_INCOMING}) WHERE RECORDED_DATE = batch_date""",
+        "jdbc_append": f"""
+            SELECT {_STORED} FROM (SELECT {WH} FROM index_history UNION ALL SELECT {WH} FROM ({ALL_DAYS_INCOMING}))""",
+        "replace_dates_jdbc": f"SELECT {_STORED} FROM ({LOAD_CLEANED_DAYS})",
+    }
+)

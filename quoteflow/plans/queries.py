@@ -501,3 +501,9 @@ def load_on_arrival_query(spark, folder):
     work, path = _seeded_warehouse(spark, folder)
     run_until_done(start_load_on_arrival(_stream(spark, folder, "landed_quotes"), path, work, f"{work}/checkpoint"))
     return warehouse_files.read_table(spark, path)
+
+
+def daily_refresh_query(spark, folder):
+    work, path = _seeded_warehouse(spark, folder)
+    out, _, _, _ = jobs.daily_refresh(spark, _t(spark, folder, "quote_pages"), path, work)
+    return out
