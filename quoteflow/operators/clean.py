@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quoteflow.functions.dates import parse_date
 from quoteflow.functions.numbers import change_percent, change_value, parse_double
 from quoteflow.schemas import PLAIN_NUMBER_COLUMNS, RAW_COLUMNS
+from quoteflow.session import spread
 
 
 def cleaned_columns(prefix: str = "") -> list:
@@ -31,4 +32,4 @@ def clean_quotes(raw: DataFrame) -> DataFrame:
     and a placeholder line becomes a row of NULLs rather than being dropped.
     """
     keep = [c for c in raw.columns if c not in RAW_COLUMNS]
-    return raw.select(*keep, *cleaned_columns())
+    return spread(raw).select(*keep, *cleaned_columns())

@@ -22,6 +22,7 @@ from quoteflow.schemas import (
     DEFAULT_TABLE_ID,
     RAW_COLUMNS,
 )
+from quoteflow.session import spread
 
 # Ship the reader with the task closure, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(html_parser)
@@ -45,7 +46,7 @@ PAGE_COLUMNS = ["page_id", "index_code", "fetched_at", "range_text"]
 def read_pages(pages: DataFrame, table_id: str = DEFAULT_TABLE_ID, keep: list[str] | None = None) -> DataFrame:
     """Read every page once: a status row per page and a row per body row of its quote table."""
     keep = [c for c in (keep or PAGE_COLUMNS) if c in pages.columns]
-    narrow = pages.select(*keep, "html")
+    narrow = spread(pages.select(*keep, "html"))
     schema = T.StructType([narrow.schema[c] for c in keep] + _COMPUTED.fields)
     tid = table_id
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import zoneinfo
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +17,7 @@ from quoteflow.functions.dates import business_date, file_batch_date, site_range
 from quoteflow.operators.clean import clean_quotes
 from quoteflow.operators.warehouse import replace_index_days
 from quoteflow.schemas import SITE_DATE_FORMAT, SQL_DATE_FORMAT, STAMP_FORMAT
+from quoteflow.session import broadcast_if_small
 
 # Matches every catalog row when a request names no index.
 ALL_INDICES = "*"
@@ -77,8 +79,8 @@ def catalog_match_keys(catalog: DataFrame) -> DataFrame:
 
 def covered_catalog_indices(resolved: DataFrame, catalog: DataFrame) -> DataFrame:
     """(run, catalog index) pairs: the run's own index if catalogued, or every catalog index."""
-    cat = catalog_match_keys(catalog).select(
-        "match_key", F.col("index_code").alias("cat_index"), "bucket", "raw_prefix"
+    cat = broadcast_if_small(
+        catalog_match_keys(catalog).select("match_key", F.col("index_code").alias("cat_index"), "bucket", "raw_prefix")
     )
     r = resolved.withColumn("match_key", F.coalesce(F.col("index_code"), F.lit(ALL_INDICES)))
     return r.join(cat, "match_key").drop("match_key", "index_code").withColumnRenamed("cat_index", "index_code")
@@ -112,7 +114,7 @@ def _covered_indices_any(resolved: DataFrame, catalog: DataFrame) -> DataFrame:
         resolved.where(F.col("index_code").isNull())
         .drop("index_code")
         .withColumn("match_key", F.lit(ALL_INDICES))
-        .join(catalog.select(F.lit(ALL_INDICES).alias("match_key"), "index_code"), "match_key")
+        .join(broadcast_if_small(catalog.select(F.lit(ALL_INDICES).alias("match_key"), "index_code")), "match_key")
         .drop("match_key")
     )
     return named.unionByName(every)
@@ -145,11 +147,13 @@ def replay_load_runs(
         .withColumn("day", file_batch_date(F.col("object_key")))
         .where(F.col("day").isNotNull())
     )
+    # Requests x days x visible files: used by the final table and the per-run log, so kept.
     visible = (
         run_days.join(versions, ["index_code", "day"])
         .where(F.col("landed_at") <= F.col("requested_at"))
         .groupBy("run_id", "requested_at", "on_missing", "index_code", "day", "object_key")
         .agg(F.max("landed_at").alias("landed_at"))
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
     missing = run_days.join(visible.select("run_id", "index_code", "day").distinct(), ["run_id", "index_code", "day"], "left_anti")
     refused = missing.where(F.col("on_missing") == "fail").select("run_id").distinct()

@@ -6,6 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quoteflow.session import spread
+
 _ENVELOPE = "struct<Records: array<struct<Sns: struct<MessageId: string, Message: string>>>>"
 _MESSAGE = (
     "struct<Records: array<struct<eventName: string, eventTime: string, "
@@ -35,7 +37,7 @@ def parse_notices(notices: DataFrame) -> DataFrame:
             F.from_json(r["Sns"]["Message"], _MESSAGE)["Records"].alias("records"),
         ),
     )
-    parsed = notices.withColumn("msgs", F.when(body_ok, msgs))
+    parsed = spread(notices).withColumn("msgs", F.when(body_ok, msgs))
     bad_msg = F.exists("msgs", lambda m: ~m["ok"] | m["records"].isNull())
     n_records = F.aggregate("msgs", F.lit(0), lambda acc, m: acc + F.coalesce(F.size(m["records"]), F.lit(0)))
     reason = (
@@ -86,9 +88,13 @@ def filter_arrivals(records: DataFrame, catalog: DataFrame, event_name: str = "O
     pipeline's own ``cleaned/`` output never triggers a load. The join is on the
     bucket and the prefix test runs on the few catalog rows of that bucket.
     """
+    from quoteflow.session import broadcast_if_small
+
     cat = catalog.select(F.col("bucket").alias("cat_bucket"), "raw_prefix", F.col("index_code"))
     cand = records.where(F.col("event_name") == event_name)
-    j = cand.join(F.broadcast(cat), (cand["bucket"] == cat["cat_bucket"]) & cand["object_key"].startswith(cat["raw_prefix"]))
+    # A catalog holds one row per index; it is broadcast after a count proves it small.
+    # Without the broadcast all records of one bucket would meet in one shuffle task.
+    j = cand.join(broadcast_if_small(cat), (cand["bucket"] == cat["cat_bucket"]) & cand["object_key"].startswith(cat["raw_prefix"]))
     return j.select(
         "notice_id", "sns_idx", "record_idx", "message_id", "index_code", "bucket", "object_key", "event_time", "received_at"
     )

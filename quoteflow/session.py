@@ -44,3 +44,23 @@ def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster's cores before CPU-heavy per-row work, when they are not already.
+
+    A table stored as one file with one row group is scanned by one task; then
+    every regex, JSON or HTML parse would run on one core. When the plan has fewer
+    partitions than the default parallelism, rows are redistributed round-robin
+    (deterministic on retry). Large inputs already have enough partitions and are
+    left alone, as are streams.
+    """
+    if df.isStreaming:
+        return df
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < target:
+            return df.repartition(target)
+    except (AttributeError, NotImplementedError, TypeError, ValueError):
+        return df
+    return df
