@@ -100,3 +100,45 @@ def test_load_on_arrival_restart_equals_batch_load(spark, data_root):
     )
     got = [tuple(r) for r in warehouse_files.read_table(spark, stream_wh).collect()]
     assert same_multiset(got, want), diff(got, want)
+
+
+def test_arrival_streams_equal_batch(spark, data_root):
+    from pyspark.sql import functions as F
+    from pyspark.sql.types import _parse_datatype_string
+
+    folder = os.path.join(data_root, "sf0.001")
+    an = os.path.join(folder, "arrival_notices.parquet")
+    catalog = spark.read.parquet(os.path.join(folder, "index_catalog.parquet"))
+    records, rejects = notices.unwrap_notifications(spark.read.parquet(an))
+    accepted = notices.filter_arrivals(records, catalog)
+
+    work = _run_in_two_parts(spark, "arrival_notices", an, lambda s, w: sjobs.start_arrivals(s, catalog, f"{w}/sink", f"{w}/cp"))
+    got = [tuple(r) for r in common.read_batches(spark, f"{work}/sink/records", accepted.schema).drop("batch_id").collect()]
+    want = [tuple(r) for r in accepted.collect()]
+    assert same_multiset(got, want), diff(got, want)
+    got = [tuple(r) for r in common.read_batches(spark, f"{work}/sink/rejects", rejects.schema).drop("batch_id").collect()]
+    want = [tuple(r) for r in rejects.collect()]
+    assert same_multiset(got, want), diff(got, want)
+
+    work = _run_in_two_parts(spark, "arrival_notices", an, lambda s, w: sjobs.start_hourly_arrivals(s, catalog, f"{w}/sink", f"{w}/cp"))
+    log = common.read_batches(spark, f"{work}/sink", _parse_datatype_string("index_code string, window_start timestamp, message_id string, records bigint"))
+    per_msg = common.latest_per_key(log, ["index_code", "window_start", "message_id"])
+    got = [tuple(r) for r in per_msg.groupBy("index_code", "window_start").agg(F.sum("records").cast("long"), F.count("*")).collect()]
+    hour = F.date_trunc("hour", "event_time")
+    want = [tuple(r) for r in accepted.groupBy("index_code", hour.alias("w")).agg(F.count("*"), F.count_distinct("message_id")).collect()]
+    assert same_multiset(got, want), diff(got, want)
+
+
+def test_extract_pages_stream_equals_batch(spark, data_root):
+    from quoteflow.operators import html_tables
+
+    qp = os.path.join(data_root, "sf0.001", "quote_pages.parquet")
+    work = _run_in_two_parts(spark, "quote_pages", qp, lambda s, w: sjobs.start_extract_pages(s, f"{w}/sink", f"{w}/cp"))
+    parsed = html_tables.read_pages(spark.read.parquet(qp))
+    rows, rejects = html_tables.extract_rows(parsed), html_tables.page_rejects(parsed)
+    got = [tuple(r) for r in common.read_batches(spark, f"{work}/sink/rows", rows.schema).drop("batch_id").collect()]
+    want = [tuple(r) for r in rows.collect()]
+    assert same_multiset(got, want), diff(got, want)
+    got = [tuple(r) for r in common.read_batches(spark, f"{work}/sink/rejects", rejects.schema).drop("batch_id").collect()]
+    want = [tuple(r) for r in rejects.collect()]
+    assert same_multiset(got, want), diff(got, want)
