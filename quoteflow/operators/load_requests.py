@@ -108,16 +108,18 @@ def missing_day_files(paths: DataFrame, landed: DataFrame) -> DataFrame:
 
 
 def _covered_indices_any(resolved: DataFrame, catalog: DataFrame) -> DataFrame:
-    """(run, index) pairs for replay: the run's own index (catalogued or not), or every catalog index."""
-    named = resolved.where(F.col("index_code").isNotNull())
-    every = (
-        resolved.where(F.col("index_code").isNull())
-        .drop("index_code")
-        .withColumn("match_key", F.lit(ALL_INDICES))
-        .join(broadcast_if_small(catalog.select(F.lit(ALL_INDICES).alias("match_key"), "index_code")), "match_key")
-        .drop("match_key")
-    )
-    return named.unionByName(every)
+    """(run, index) pairs for replay: the run's own index (catalogued or not), or every catalog index.
+
+    Catalogued and all-index runs meet the catalog in one equi join on
+    ``coalesce(index_code, '*')``; runs naming an index outside the catalog are
+    added by an anti join.
+    """
+    cat = broadcast_if_small(catalog_match_keys(catalog).select("match_key", F.col("index_code").alias("cat_index")))
+    r = resolved.withColumn("match_key", F.coalesce(F.col("index_code"), F.lit(ALL_INDICES)))
+    covered = r.join(cat, "match_key").drop("match_key", "index_code").withColumnRenamed("cat_index", "index_code")
+    codes = catalog.select("index_code").distinct()
+    outside = resolved.where(F.col("index_code").isNotNull()).join(codes, "index_code", "left_anti")
+    return covered.unionByName(outside)
 
 
 def replay_load_runs(
