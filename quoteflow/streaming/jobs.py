@@ -17,6 +17,7 @@ from quoteflow.operators.raw_zone import latest_versions
 from quoteflow.operators.warehouse import split_incoming
 from quoteflow.schemas import DEFAULT_TABLE_ID, RAW_COLUMNS, WAREHOUSE_COLUMNS
 from quoteflow.sources import warehouse_files
+from quoteflow.sources.zones import cluster_by
 from quoteflow.streaming.common import write_batch
 
 
@@ -118,7 +119,7 @@ LINE_STORE_SCHEMA = T.StructType(
         T.StructField("index_code", T.StringType()),
     ]
     + [T.StructField(c, T.StringType()) for c in RAW_COLUMNS]
-    + [T.StructField("batch_id", T.LongType()), T.StructField("batch_date", T.DateType())]
+    + [T.StructField("batch_date", T.DateType()), T.StructField("batch_id", T.LongType()), T.StructField("batch_month", T.DateType())]
 )
 
 
@@ -126,7 +127,7 @@ def start_load_on_arrival(lines: DataFrame, warehouse_path: str, work: str, chec
     """Reload whole (index, day) pairs of the warehouse as raw lines land.
 
     Each micro-batch (1) appends its dated lines to a line store partitioned by
-    batch id and file date, (2) finds the (index, day) pairs it touched, (3)
+    batch id and file month, (2) finds the (index, day) pairs it touched, (3)
     rebuilds those days from the current version of every file of the day in
     the store, whatever order versions arrived in, and (4) replaces them in the
     warehouse through staging. Replaying a batch rewrites the same store folder
@@ -136,13 +137,21 @@ def start_load_on_arrival(lines: DataFrame, warehouse_path: str, work: str, chec
 
     def each(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        dated = batch.withColumn("batch_date", file_batch_date(F.col("object_key"))).where(F.col("batch_date").isNotNull())
-        dated.write.mode("overwrite").partitionBy("batch_date").parquet(f"{store}/batch_id={batch_id}")
-        changed = spark.read.parquet(f"{store}/batch_id={batch_id}").select("index_code", "batch_date").distinct()
+        dated = (
+            batch.withColumn("batch_date", file_batch_date(F.col("object_key")))
+            .where(F.col("batch_date").isNotNull())
+            .withColumn("batch_month", F.trunc("batch_date", "month"))
+        )
+        cluster_by(dated, ["batch_month"]).write.mode("overwrite").partitionBy("batch_month").parquet(f"{store}/batch_id={batch_id}")
+        changed = spark.read.parquet(f"{store}/batch_id={batch_id}").select("index_code", "batch_date", "batch_month").distinct()
         if changed.limit(1).count() == 0:
             return
         all_lines = spark.read.schema(LINE_STORE_SCHEMA).parquet(store).drop("batch_id")
-        day_lines = all_lines.join(changed, ["index_code", "batch_date"], "left_semi")
+        # The month semi join prunes the store's partitions; the day join picks the lines.
+        months = changed.select("batch_month").distinct()
+        day_lines = all_lines.join(months, "batch_month", "left_semi").join(
+            changed.drop("batch_month"), ["index_code", "batch_date"], "left_semi"
+        ).drop("batch_month")
         cleaned = clean_quotes(latest_versions(day_lines))
         accepted, _ = split_incoming(cleaned)
         warehouse_files.replace_days(
