@@ -294,3 +294,68 @@ ORACLE_SQL.update(
         "replace_dates_jdbc": f"SELECT {_STORED} FROM ({LOAD_CLEANED_DAYS})",
     }
 )
+
+
+# Arrival notices: envelope Records[i].Sns.Message is a JSON string holding Records[j] object events.
+_NOTICE_PARTS = """
+WITH n AS (
+  SELECT notice_id, received_at,
+         CASE WHEN json_valid(body) AND json_type(json_extract(body, '$.Records')) = 'ARRAY'
+              THEN json_extract(body, '$.Records') END AS recs
+  FROM arrival_notices),
+m AS (
+  SELECT notice_id, received_at, i AS sns_idx,
+         json_extract_string(recs, '$[' || i || '].Sns.MessageId') AS message_id,
+         json_extract_string(recs, '$[' || i || '].Sns.Message') AS msg
+  FROM (SELECT *, unnest(generate_series(0, CAST(json_array_length(recs) AS BIGINT) - 1)) AS i FROM n WHERE recs IS NOT NULL)),
+mm AS (
+  SELECT *, CASE WHEN msg IS NOT NULL AND json_valid(msg) AND json_type(json_extract(msg, '$.Records')) = 'ARRAY'
+                 THEN json_extract(msg, '$.Records') END AS inner_recs
+  FROM m),
+status AS (
+  SELECT n.notice_id, n.received_at,
+         CASE WHEN any_value(n.recs) IS NULL THEN 'bad_body'
+              WHEN bool_or(mm.notice_id IS NOT NULL AND mm.inner_recs IS NULL) THEN 'bad_message'
+              WHEN coalesce(sum(json_array_length(mm.inner_recs)), 0) = 0 THEN 'empty' END AS reason
+  FROM n LEFT JOIN mm ON mm.notice_id = n.notice_id
+  GROUP BY n.notice_id, n.received_at),
+r AS (
+  SELECT x.notice_id, x.received_at, x.sns_idx, x.message_id, x.j AS record_idx,
+         json_extract(x.inner_recs, '$[' || x.j || ']') AS rec
+  FROM (SELECT *, unnest(generate_series(0, CAST(json_array_length(inner_recs) AS BIGINT) - 1)) AS j FROM mm WHERE inner_recs IS NOT NULL) x),
+unwrapped AS (
+  SELECT r.notice_id, r.sns_idx::INTEGER AS sns_idx, r.record_idx::INTEGER AS record_idx, r.message_id,
+         json_extract_string(rec, '$.eventName') AS event_name,
+         json_extract_string(rec, '$.s3.bucket.name') AS bucket,
+         url_decode(replace(json_extract_string(rec, '$.s3.object.key'), '+', ' ')) AS object_key,
+         TRY_CAST(json_extract_string(rec, '$.eventTime') AS TIMESTAMPTZ) AS event_time, r.received_at
+  FROM r JOIN status s ON s.notice_id = r.notice_id WHERE s.reason IS NULL),
+accepted AS (
+  SELECT u.notice_id, u.sns_idx, u.record_idx, u.message_id, c.index_code, u.bucket, u.object_key, u.event_time, u.received_at
+  FROM unwrapped u JOIN index_catalog c ON u.bucket = c.bucket AND starts_with(u.object_key, c.raw_prefix)
+  WHERE u.event_name = 'ObjectCreated:Put')
+"""
+
+_DEDUP = """
+SELECT message_id, min({'r': received_at, 'n': notice_id})['n'] AS first_notice_id,
+       min({'r': received_at, 'n': notice_id})['r'] AS first_received, count(*) AS deliveries
+FROM (SELECT DISTINCT message_id, notice_id, received_at FROM unwrapped) GROUP BY message_id"""
+
+NOTICE_SQL = {
+    "unwrap_notifications": _NOTICE_PARTS + "SELECT * FROM unwrapped",
+    "notice_rejects": _NOTICE_PARTS + "SELECT notice_id, received_at, reason FROM status WHERE reason IS NOT NULL",
+    "filter_arrivals": _NOTICE_PARTS + "SELECT * FROM accepted",
+    "stream_arrivals": _NOTICE_PARTS + "SELECT * FROM accepted",
+    "arrival_dedup": _NOTICE_PARTS + _DEDUP,
+    "stream_dedup_notices": _NOTICE_PARTS + f"SELECT message_id, first_notice_id, first_received FROM ({_DEDUP})",
+    "arrival_trigger": _NOTICE_PARTS
+    + f"""
+        SELECT index_code, bd AS batch_date, min(received_at) AS first_received, max(event_time) AS last_event_time,
+               count(DISTINCT message_id) AS notices
+        FROM (SELECT *, {sql_file_date('object_key')} AS bd FROM accepted) WHERE bd IS NOT NULL GROUP BY 1, 2""",
+    "stream_hourly_arrivals": _NOTICE_PARTS
+    + """
+        SELECT index_code, date_trunc('hour', event_time) AS window_start, count(*) AS records, count(DISTINCT message_id) AS messages
+        FROM accepted GROUP BY 1, 2""",
+}
+ORACLE_SQL.update(NOTICE_SQL)
