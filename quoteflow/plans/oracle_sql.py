@@ -359,3 +359,43 @@ NOTICE_SQL = {
         FROM accepted GROUP BY 1, 2""",
 }
 ORACLE_SQL.update(NOTICE_SQL)
+
+
+# Quote-service payloads: a column-oriented document, possibly encoded once more as a JSON string.
+_PAYLOAD_PARTS = """
+WITH p AS (
+  SELECT payload_id, http_status, payload,
+         CASE WHEN payload IS NOT NULL AND json_valid(payload) THEN
+              CASE WHEN json_type(payload::JSON) = 'VARCHAR' THEN payload::JSON->>'$' ELSE payload END END AS doc_text
+  FROM quote_payloads),
+q AS (SELECT *, CASE WHEN doc_text IS NOT NULL AND json_valid(doc_text) THEN doc_text::JSON END AS doc FROM p),
+cols AS (SELECT q.payload_id, e.key AS col, e.type AS t, e.value AS v FROM q, json_each(q.doc) e WHERE json_type(q.doc) = 'OBJECT'),
+shape AS (
+  SELECT q.payload_id, json_type(q.doc) = 'OBJECT' AND coalesce(bool_and(c.t = 'OBJECT'), true) AS ok
+  FROM q LEFT JOIN cols c ON c.payload_id = q.payload_id WHERE q.doc IS NOT NULL GROUP BY q.payload_id, q.doc),
+row_keys AS (
+  SELECT DISTINCT c.payload_id, k.key AS row_key
+  FROM cols c, json_each(c.v) k
+  WHERE c.t = 'OBJECT' AND regexp_full_match(k.key, '[0-9]+')),
+status AS (
+  SELECT q.payload_id, q.http_status,
+         CASE WHEN q.payload IS NULL THEN 'no_payload'
+              WHEN q.doc IS NULL THEN 'bad_json'
+              WHEN NOT s.ok THEN 'bad_shape'
+              WHEN NOT EXISTS (SELECT 1 FROM row_keys r WHERE r.payload_id = q.payload_id) THEN 'no_rows' END AS reason
+  FROM q LEFT JOIN shape s ON s.payload_id = q.payload_id)
+"""
+
+
+def _payload_cell(c: str) -> str:
+    return f"(SELECT json_extract_string(x.v, '$.\"' || r.row_key || '\"') FROM cols x WHERE x.payload_id = r.payload_id AND x.col = '{c}')"
+
+
+PAYLOAD_SQL = {
+    "payload_rejects": _PAYLOAD_PARTS + "SELECT payload_id, http_status, reason FROM status WHERE reason IS NOT NULL",
+    "decode_column_json": _PAYLOAD_PARTS
+    + "SELECT r.payload_id, CAST(r.row_key AS INTEGER) AS row_idx, "
+    + ", ".join(f"{_payload_cell(c)} AS {c}" for c in RAW)
+    + " FROM row_keys r JOIN status s ON s.payload_id = r.payload_id WHERE s.reason IS NULL",
+}
+ORACLE_SQL.update(PAYLOAD_SQL)
