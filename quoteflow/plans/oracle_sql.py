@@ -399,3 +399,33 @@ PAYLOAD_SQL = {
     + " FROM row_keys r JOIN status s ON s.payload_id = r.payload_id WHERE s.reason IS NULL",
 }
 ORACLE_SQL.update(PAYLOAD_SQL)
+
+
+_DECODED_ROWS = (
+    "SELECT r.payload_id, CAST(r.row_key AS INTEGER) AS row_idx, "
+    + ", ".join(f"{_payload_cell(c)} AS {c}" for c in RAW)
+    + " FROM row_keys r JOIN status s ON s.payload_id = r.payload_id WHERE s.reason IS NULL"
+)
+
+LAND_SQL = {
+    "land_payloads": _PAYLOAD_PARTS
+    + f""",
+    decoded AS ({_DECODED_ROWS}),
+    named AS (
+      SELECT d.payload_id, 'stg_' || lower(qp.index_code) || '_history/'
+             || array_to_string(list_reverse(string_split(d.RECORDED_DATE, '/')), '') || '.csv' AS object_key,
+             qp.requested_at
+      FROM decoded d JOIN quote_payloads qp ON qp.payload_id = d.payload_id
+      WHERE d.row_idx = 0 AND d.RECORDED_DATE IS NOT NULL),
+    winners AS (
+      SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY object_key ORDER BY requested_at DESC, payload_id DESC) AS rn FROM named)
+      WHERE rn = 1)
+    SELECT w.object_key, d.payload_id, qp.index_code, d.row_idx, {', '.join('d.' + c for c in RAW)}
+    FROM winners w JOIN decoded d ON d.payload_id = w.payload_id JOIN quote_payloads qp ON qp.payload_id = d.payload_id""",
+    "land_raw": f"""
+    WITH z AS (SELECT *, {sql_date('RECORDED_DATE')} AS rd FROM ({CURRENT_ZONE})),
+    w AS (SELECT index_code, rd, max({{'l': landed_at, 'k': object_key}}) AS m FROM z WHERE rd IS NOT NULL GROUP BY 1, 2)
+    SELECT z.index_code, z.rd AS batch_date, z.object_key, z.line_no, {', '.join('z.' + c for c in RAW)}
+    FROM z JOIN w ON w.index_code = z.index_code AND w.rd = z.rd AND w.m['l'] = z.landed_at AND w.m['k'] = z.object_key""",
+}
+ORACLE_SQL.update(LAND_SQL)

@@ -14,8 +14,18 @@ from pyspark.sql import types as T
 from quoteflow.operators.warehouse import in_window
 from quoteflow.schemas import CLEANED_ZONE_SCHEMA, RAW_COLUMNS
 
-# CSV spellings of non-finite doubles, the same on write and read so values round-trip.
-CSV_DOUBLE_OPTIONS = {"nanValue": "NaN", "positiveInf": "Infinity", "negativeInf": "-Infinity"}
+# CSV options used on both write and read so text and doubles round-trip unchanged:
+# non-finite doubles are spelled the same both ways, and padding spaces are kept
+# (the writer would trim them by default).
+CSV_OPTIONS = {
+    "header": True,
+    "escape": '"',
+    "nanValue": "NaN",
+    "positiveInf": "Infinity",
+    "negativeInf": "-Infinity",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 
 def cluster_by(df: DataFrame, cols: list[str]) -> DataFrame:
@@ -38,7 +48,7 @@ def _writer(df: DataFrame, partition_cols: list[str], fmt: str):
         .format(fmt)
     )
     if fmt == "csv":
-        w = w.option("header", True).option("escape", '"').options(**CSV_DOUBLE_OPTIONS)
+        w = w.options(**CSV_OPTIONS)
     return w
 
 
@@ -57,7 +67,7 @@ def read_partitioned(
     """Read a partitioned dataset with a declared schema (partition columns included)."""
     r = spark.read.schema(schema).format(fmt)
     if fmt == "csv":
-        r = r.option("header", True).option("enforceSchema", False).option("escape", '"').options(**CSV_DOUBLE_OPTIONS)
+        r = r.options(**CSV_OPTIONS).option("enforceSchema", False)
     return r.load(root)
 
 
