@@ -81,12 +81,15 @@ def unwrap_notifications(notices: DataFrame) -> tuple[DataFrame, DataFrame]:
     return notice_records(parsed), rejects
 
 
-def filter_arrivals(records: DataFrame, catalog: DataFrame, event_name: str = "ObjectCreated:Put") -> DataFrame:
+def filter_arrivals(
+    records: DataFrame, catalog: DataFrame, event_name: str = "ObjectCreated:Put", match: str = "prefix"
+) -> DataFrame:
     """Records announcing a new raw file of a catalogued index in its bucket and folder.
 
     The key must start with the index's raw prefix (case matters), so the
-    pipeline's own ``cleaned/`` output never triggers a load. The join is on the
-    bucket and the prefix test runs on the few catalog rows of that bucket.
+    pipeline's own ``cleaned/`` output never triggers a load. ``match="contains"``
+    accepts any key containing the folder, as the original trigger did. The join
+    is on the bucket and the folder test runs on the few catalog rows of that bucket.
     """
     from quoteflow.session import broadcast_if_small
 
@@ -94,7 +97,8 @@ def filter_arrivals(records: DataFrame, catalog: DataFrame, event_name: str = "O
     cand = records.where(F.col("event_name") == event_name)
     # A catalog holds one row per index; it is broadcast after a count proves it small.
     # Without the broadcast all records of one bucket would meet in one shuffle task.
-    j = cand.join(broadcast_if_small(cat), (cand["bucket"] == cat["cat_bucket"]) & cand["object_key"].startswith(cat["raw_prefix"]))
+    in_folder = cand["object_key"].contains(cat["raw_prefix"]) if match == "contains" else cand["object_key"].startswith(cat["raw_prefix"])
+    j = cand.join(broadcast_if_small(cat), (cand["bucket"] == cat["cat_bucket"]) & in_folder)
     return j.select(
         "notice_id", "sns_idx", "record_idx", "message_id", "index_code", "bucket", "object_key", "event_time", "received_at"
     )

@@ -14,6 +14,23 @@ from pyspark.sql import functions as F
 from quoteflow.schemas import VALUE_COLUMNS, WAREHOUSE_COLUMNS
 
 
+def empty_batch(spark) -> DataFrame:
+    """A warehouse batch with no rows: the neutral element of ``union_batches``."""
+    from quoteflow.schemas import WAREHOUSE_SCHEMA
+
+    return spark.createDataFrame([], WAREHOUSE_SCHEMA)
+
+
+def union_batches(batches: list[DataFrame], spark=None) -> DataFrame:
+    """Concatenate daily batches by column name, keeping repeated rows (no batches: an empty batch)."""
+    if not batches:
+        return empty_batch(spark)
+    out = batches[0].select(*WAREHOUSE_COLUMNS)
+    for b in batches[1:]:
+        out = out.unionByName(b.select(*WAREHOUSE_COLUMNS))
+    return out
+
+
 def _as_date(d) -> Column:
     if isinstance(d, Column):
         return d

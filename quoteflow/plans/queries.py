@@ -507,3 +507,15 @@ def daily_refresh_query(spark, folder):
     work, path = _seeded_warehouse(spark, folder)
     out, _, _, _ = jobs.daily_refresh(spark, _t(spark, folder, "quote_pages"), path, work)
     return out
+
+
+def replay_load_outcomes_query(spark, folder):
+    """Per load request of the replay: applied, applied with skipped days, refused or empty window."""
+    _, outcome = load_requests.replay_load_runs(
+        spark,
+        _t(spark, folder, "load_runs"),
+        _t(spark, folder, "landed_quotes"),
+        _t(spark, folder, "index_history"),
+        _t(spark, folder, "index_catalog"),
+    )
+    return outcome

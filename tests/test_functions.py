@@ -63,3 +63,16 @@ def test_business_date_follows_the_zone(spark):
     )
     got = [r[0] for r in df.select(business_date(F.col("ts"), F.col("tz"))).collect()]
     assert got == [dt.date(2024, 1, 2), dt.date(2023, 12, 31)]
+
+
+def test_change_percent_compat_mode(spark):
+    texts = ["4.25(0.38 %)", "4.25", "4.25(0.38%)", "9(1,200.0 %)", "0(NAN %)", "100(INFINITY %)", "-100(-INFINITY %)", "N/A"]
+    got = _one(spark, lambda c: change_percent(c, compat=True), texts)
+    assert got[:4] == [0.38, 4.25, None, None]
+    assert math.isnan(got[4]) and got[5:] == [None, None, None]
+
+
+def test_union_of_no_batches_is_empty(spark):
+    from quoteflow.operators.warehouse import union_batches
+
+    assert union_batches([], spark).count() == 0

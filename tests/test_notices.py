@@ -100,3 +100,19 @@ def test_filter_dedup_and_trigger(spark, data_root):
     want = [(c, d, min(x[0] for x in v), max((x[1] for x in v if x[1]), default=None), len({x[2] for x in v if x[2] is not None})) for (c, d), v in groups.items()]
     got = [tuple(r) for r in notices.arrival_trigger(notices.filter_arrivals(records, catalog)).collect()]
     assert same_multiset(got, want), diff(got, want)
+
+
+def test_prefix_and_contains_matching(spark):
+    cols = "notice_id long, sns_idx int, record_idx int, message_id string, event_name string, bucket string, object_key string, event_time timestamp, received_at timestamp"
+    recs = spark.createDataFrame(
+        [
+            (1, 0, 0, "m1", "ObjectCreated:Put", "lake", "stg_a_history/20240105.csv", None, None),
+            (2, 0, 0, "m2", "ObjectCreated:Put", "lake", "cleaned/stg_a_history/20240105.csv", None, None),
+            (3, 0, 0, "m3", "ObjectRemoved:Delete", "lake", "stg_a_history/20240105.csv", None, None),
+            (4, 0, 0, "m4", "ObjectCreated:Put", "other", "stg_a_history/20240105.csv", None, None),
+        ],
+        cols,
+    )
+    cat = spark.createDataFrame([("AAAAA", "lake", "stg_a_history/")], "index_code string, bucket string, raw_prefix string")
+    assert sorted(r.notice_id for r in notices.filter_arrivals(recs, cat).collect()) == [1]
+    assert sorted(r.notice_id for r in notices.filter_arrivals(recs, cat, match="contains").collect()) == [1, 2]

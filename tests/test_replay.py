@@ -25,8 +25,9 @@ def _file_day(key):
     return None
 
 
-def sequential_replay(runs, lines, history, catalog_codes):
+def sequential_replay(runs, lines, history, catalog_codes, refused=None):
     table = list(history)
+    refused = refused if refused is not None else set()
     by_key = defaultdict(list)
     for ln in lines:
         by_key[ln["object_key"]].append(ln)
@@ -55,6 +56,7 @@ def sequential_replay(runs, lines, history, catalog_codes):
                     visible[(ln["index_code"], day)].append(ln)
         missing = [(i, d) for i in indices for d in days if (i, d) not in visible]
         if missing and run["on_missing"] == "fail":
+            refused.add(run["run_id"])
             continue
         for (i, d), lns in visible.items():
             table = [r for r in table if not (r[0] == i and r[1] == d)]
@@ -76,11 +78,15 @@ def test_replay_equals_sequential(spark, data_root, scale):
     runs, landed, history, catalog = read("load_runs"), read("landed_quotes"), read("index_history"), read("index_catalog")
     final, outcome = load_requests.replay_load_runs(spark, runs, landed, history, catalog)
     got = [tuple(r) for r in final.collect()]
+    refused = set()
     want = sequential_replay(
         [r.asDict() for r in runs.collect()],
         [r.asDict() for r in clean_quotes(landed).collect()],
         [tuple(r) for r in history.select(*WAREHOUSE_COLUMNS).collect()],
         [r.index_code for r in catalog.collect()],
+        refused,
     )
     assert same_multiset(got, want), diff(got, want)
-    assert outcome.count() == runs.count()
+    outcomes = {r.run_id: r.outcome for r in outcome.collect()}
+    assert len(outcomes) == runs.count()
+    assert {k for k, v in outcomes.items() if v == "refused"} == refused
