@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
-# The ten raw quote columns, in file order. Their spellings are the raw table's contract.
+# The ten raw quote columns, in file order. Their spellings (MACHED, DEALED) are part of the raw file format.
 RAW_COLUMNS = [
     "RECORDED_DATE",
     "CLOSE_PRICE",
