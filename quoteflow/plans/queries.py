@@ -134,10 +134,8 @@ def clean_raw_zone_query(spark, folder):
 
 
 def write_cleaned_query(spark, folder, fmt: str = "csv"):
-    root = fresh_dir(spark, "cleaned-csv")
-    landed = _t(spark, folder, "landed_quotes")
-    jobs.clean_raw_zone(spark, landed, root, fmt=fmt)
-    out, _ = jobs.clean_raw_zone(spark, landed, root, fmt=fmt)
+    """The cleaned zone written as headed CSV (Parquet is the default elsewhere) and read back."""
+    out, _ = jobs.clean_raw_zone(spark, _t(spark, folder, "landed_quotes"), fresh_dir(spark, "cleaned-csv"), fmt=fmt)
     return out
 
 
