@@ -23,10 +23,18 @@ from quoteflow.session import broadcast_if_small
 ALL_INDICES = "*"
 
 
+_ZONE_NAMES: list[str] = []
+
+
 def known_time_zones(spark: SparkSession) -> DataFrame:
-    """IANA zone names (a fixed list of about 600), used to turn unknown names into NULL dates."""
-    names = sorted(z for z in zoneinfo.available_timezones() if z not in ("Factory", "localtime"))
-    return F.broadcast(spark.createDataFrame([(z, True) for z in names], "time_zone string, zone_ok boolean"))
+    """IANA zone names (a fixed list of about 600), used to turn unknown names into NULL dates.
+
+    The list is a literal array exploded on the executors, so no rows travel from Python.
+    """
+    if not _ZONE_NAMES:
+        _ZONE_NAMES.extend(sorted(z for z in zoneinfo.available_timezones() if z not in ("Factory", "localtime")))
+    zones = F.explode(F.array(*[F.lit(z) for z in _ZONE_NAMES])).alias("time_zone")
+    return F.broadcast(spark.range(1).select(zones, F.lit(True).alias("zone_ok")))
 
 
 def with_business_date(spark: SparkSession, runs: DataFrame) -> DataFrame:
