@@ -83,9 +83,8 @@ def write_snapshot(spark: SparkSession, pages: DataFrame, root: str) -> DataFram
     zones.write_partitioned(kept.select(*cols, "index_code", "request_stamp"), root, ["index_code", "request_stamp"], fmt="csv")
     data = T.StructType([T.StructField("page_id", T.LongType()), T.StructField("row_idx", T.IntegerType())] + [T.StructField(c, T.StringType()) for c in RAW_COLUMNS])
     part = T.StructType([T.StructField("index_code", T.StringType()), T.StructField("request_stamp", T.StringType())])
+    # The declared string type keeps stamps such as 05012024 as text, leading zero included.
     back = zones.read_partitioned(spark, root, T.StructType(data.fields + part.fields), fmt="csv")
-    # A partition value that looks like a number must stay text: read it from the path.
-    back = back.withColumn("request_stamp", F.regexp_extract(F.input_file_name(), r"request_stamp=([^/]*)", 1))
     request_date = F.when(F.col("request_stamp").rlike("^[0-9]{8}$"), F.try_to_date(F.col("request_stamp"), "ddMMyyyy"))
     return back.select("index_code", "request_stamp", request_date.alias("request_date"), *cols)
 
