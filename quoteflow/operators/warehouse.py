@@ -185,28 +185,34 @@ def values_match(a: Column, b: Column, rel: float = 1e-9) -> Column:
 
 
 def reconcile(target: DataFrame, latest: DataFrame) -> DataFrame:
-    """Classify each index day as equal, different, only_history or only_landed."""
+    """Classify each index day as equal, different, only_history or only_landed.
+
+    One full outer join of warehouse rows with the latest landed quote per day,
+    then one aggregation per day: the landed side is computed once.
+    """
     hist = target.where(F.col("RECORDED_DATE").isNotNull()).select(
-        "index_code", F.col("RECORDED_DATE").alias("recorded_date"), *[F.col(c).alias(f"h_{c}") for c in VALUE_COLUMNS]
+        "index_code",
+        F.col("RECORDED_DATE").alias("recorded_date"),
+        F.lit(True).alias("in_history"),
+        *[F.col(c).alias(f"h_{c}") for c in VALUE_COLUMNS],
     )
     land = latest.select("index_code", "recorded_date", F.lit(True).alias("landed"), *VALUE_COLUMNS)
-    joined = hist.join(land, ["index_code", "recorded_date"], "left")
+    joined = hist.join(land, ["index_code", "recorded_date"], "full")
     match = F.lit(True)
     for c in VALUE_COLUMNS:
         match = match & values_match(F.col(f"h_{c}"), F.col(c))
     per_day = joined.groupBy("index_code", "recorded_date").agg(
-        F.count(F.lit(1)).alias("history_rows"),
+        F.count("in_history").alias("history_rows"),
         F.max(F.coalesce("landed", F.lit(False))).alias("has_landed"),
-        F.min(F.when(F.col("landed"), match)).alias("all_match"),
+        F.min(F.when(F.col("in_history") & F.col("landed"), match)).alias("all_match"),
     )
-    status = F.when(~F.col("has_landed"), "only_history").when(F.col("all_match"), "equal").otherwise("different")
-    both = per_day.select("index_code", "recorded_date", "history_rows", status.alias("status"))
-    only_landed = (
-        latest.select("index_code", "recorded_date")
-        .join(hist.select("index_code", "recorded_date"), ["index_code", "recorded_date"], "left_anti")
-        .select("index_code", "recorded_date", F.lit(0).cast("long").alias("history_rows"), F.lit("only_landed").alias("status"))
+    status = (
+        F.when(F.col("history_rows") == 0, "only_landed")
+        .when(~F.col("has_landed"), "only_history")
+        .when(F.col("all_match"), "equal")
+        .otherwise("different")
     )
-    return both.unionByName(only_landed)
+    return per_day.select("index_code", "recorded_date", "history_rows", status.alias("status"))
 
 
 def monthly_ohlc(latest: DataFrame) -> DataFrame:
