@@ -81,27 +81,49 @@ def unwrap_notifications(notices: DataFrame) -> tuple[DataFrame, DataFrame]:
     return notice_records(parsed), rejects
 
 
+def _folder_prefixes(key):
+    """Every '/'-terminated prefix of an object key: 'a/b/x.csv' gives ['a/', 'a/b/']."""
+    parts = F.split(key, "/")
+    depth = F.size(parts) - 1
+    steps = F.when(depth > 0, F.sequence(F.lit(1), depth)).otherwise(F.array().cast("array<int>"))
+    return F.transform(steps, lambda i: F.concat(F.array_join(F.slice(parts, 1, i), "/"), F.lit("/")))
+
+
 def filter_arrivals(
-    records: DataFrame, catalog: DataFrame, event_name: str = "ObjectCreated:Put", match: str = "prefix"
+    records: DataFrame,
+    catalog: DataFrame,
+    event_name: str = "ObjectCreated:Put",
+    match: str = "prefix",
+    max_broadcast_rows: int = 1_000_000,
 ) -> DataFrame:
     """Records announcing a new raw file of a catalogued index in its bucket and folder.
 
     The key must start with the index's raw prefix (case matters), so the
     pipeline's own ``cleaned/`` output never triggers a load. ``match="contains"``
-    accepts any key containing the folder, as the original trigger did. The join
-    is on the bucket and the folder test runs on the few catalog rows of that bucket.
+    accepts any key containing the folder, as the original trigger did.
+
+    A catalog (one row per index) is broadcast after a count proves it small. A
+    larger one is joined on (bucket, folder prefix) instead: each key is expanded
+    into its few '/'-terminated prefixes, so no bucket meets in a single task;
+    raw prefixes not ending in '/' are then matched by bucket alone.
     """
     from quoteflow.session import broadcast_if_small
 
     cat = catalog.select(F.col("bucket").alias("cat_bucket"), "raw_prefix", F.col("index_code"))
     cand = records.where(F.col("event_name") == event_name)
-    # A catalog holds one row per index; it is broadcast after a count proves it small.
-    # Without the broadcast all records of one bucket would meet in one shuffle task.
+    out_cols = ["notice_id", "sns_idx", "record_idx", "message_id", "index_code", "bucket", "object_key", "event_time", "received_at"]
     in_folder = cand["object_key"].contains(cat["raw_prefix"]) if match == "contains" else cand["object_key"].startswith(cat["raw_prefix"])
-    j = cand.join(broadcast_if_small(cat), (cand["bucket"] == cat["cat_bucket"]) & in_folder)
-    return j.select(
-        "notice_id", "sns_idx", "record_idx", "message_id", "index_code", "bucket", "object_key", "event_time", "received_at"
-    )
+    small = broadcast_if_small(cat, max_broadcast_rows)
+    if small is not cat or match == "contains":
+        return cand.join(small, (cand["bucket"] == cat["cat_bucket"]) & in_folder).select(*out_cols)
+    folders = cat.where(F.col("raw_prefix").endswith("/"))
+    others = cat.where(~F.col("raw_prefix").endswith("/"))
+    expanded = cand.select("*", F.explode(_folder_prefixes(F.col("object_key"))).alias("folder"))
+    by_folder = expanded.join(
+        folders, (expanded["bucket"] == folders["cat_bucket"]) & (expanded["folder"] == folders["raw_prefix"])
+    ).select(*out_cols)
+    by_bucket = cand.join(others, (cand["bucket"] == others["cat_bucket"]) & cand["object_key"].startswith(others["raw_prefix"])).select(*out_cols)
+    return by_folder.unionByName(by_bucket)
 
 
 def arrival_dedup(records: DataFrame) -> DataFrame:

@@ -116,3 +116,12 @@ def test_prefix_and_contains_matching(spark):
     cat = spark.createDataFrame([("AAAAA", "lake", "stg_a_history/")], "index_code string, bucket string, raw_prefix string")
     assert sorted(r.notice_id for r in notices.filter_arrivals(recs, cat).collect()) == [1]
     assert sorted(r.notice_id for r in notices.filter_arrivals(recs, cat, match="contains").collect()) == [1, 2]
+
+
+def test_large_catalog_join_matches_broadcast_join(spark, data_root):
+    df = spark.read.parquet(os.path.join(data_root, "sf0.01", "arrival_notices.parquet"))
+    catalog = spark.read.parquet(os.path.join(data_root, "sf0.01", "index_catalog.parquet"))
+    records, _ = notices.unwrap_notifications(df)
+    broadcast = [tuple(r) for r in notices.filter_arrivals(records, catalog).collect()]
+    shuffled = [tuple(r) for r in notices.filter_arrivals(records, catalog, max_broadcast_rows=0).collect()]
+    assert same_multiset(shuffled, broadcast), diff(shuffled, broadcast)
