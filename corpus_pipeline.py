@@ -8,7 +8,6 @@ next one, so a lost executor costs at most one stage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quoteflow.llm import lines, mixing, packing, quality, similar
 from quoteflow.session import fresh_dir, read_table
@@ -16,10 +15,7 @@ from quoteflow.session import fresh_dir, read_table
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
-    kept = fresh_dir(spark, "quality-measures")
-    quality.measure(docs).drop("text").write.parquet(kept)
-    cutoffs = quality.safe_cutoffs(spark.read.parquet(kept), read_table(spark, folder, "labels"), "lang")
-    return quality.judge(quality.measure(docs), cutoffs, "lang").where("kept").select(*docs.columns)
+    return quality.keep_good_documents(docs, read_table(spark, folder, "labels"))
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

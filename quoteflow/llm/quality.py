@@ -13,6 +13,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quoteflow.session import fresh_dir
+
 _SPACE = " \t\n\x0b\x0c\r"
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals"]
 #: Each rule rejects documents whose rate is above a cutoff, tried from the strictest on.
@@ -102,3 +104,24 @@ def judge(measured: DataFrame, cutoffs: DataFrame, stratum_col: str) -> DataFram
     for rule, (rate_of, _) in RULES.items():
         over = over | F.coalesce(F.expr(rate_of) > F.col(f"__{rule}"), F.lit(False))
     return joined.withColumn("kept", ~F.col("base_failed") & ~over).drop("__stratum", *(f"__{rule}" for rule in RULES))
+
+
+def judge_documents(docs: DataFrame, labels: DataFrame, stratum_col: str = "lang", id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Measures, ``text_code`` (a hash of the text) and ``kept`` of every document, without texts.
+
+    The measures are written to the work folder first: learning the cutoffs and judging both read
+    them, and a filter on them would otherwise be pushed into their expressions.
+    """
+    path = fresh_dir(docs.sparkSession, "quality-measures")
+    coded = docs.withColumn("text_code", F.xxhash64(f"`{text_col}`"))
+    measure(coded, text_col).drop(text_col).write.parquet(path)
+    measured = docs.sparkSession.read.parquet(path)
+    return judge(measured, safe_cutoffs(measured, labels, stratum_col, id_col), stratum_col)
+
+
+def keep_good_documents(docs: DataFrame, labels: DataFrame, stratum_col: str = "lang", id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The documents that pass the quality rules, with their columns as they were."""
+    judged = judge_documents(docs, labels, stratum_col, id_col, text_col)
+    rejected = judged.where(~F.col("kept")).select(F.col(f"`{id_col}`").alias("__id"), F.col("text_code").alias("__code")).distinct()
+    same = F.col(f"`{id_col}`").eqNullSafe(F.col("__id")) & (F.xxhash64(f"`{text_col}`") == F.col("__code"))
+    return docs.join(rejected, same, "left_anti")

@@ -28,12 +28,8 @@ def token_file_query(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_rules_query(spark: SparkSession, folder: str) -> DataFrame:
     """Measures and verdict of the quality rules for every document."""
-    docs = read_table(spark, folder, "documents")
-    kept = fresh_dir(spark, "quality-measures")
-    quality.measure(docs).drop("text").write.parquet(kept)
-    measured = spark.read.parquet(kept)
-    cutoffs = quality.safe_cutoffs(measured, read_table(spark, folder, "labels"), "lang")
-    return quality.judge(measured, cutoffs, "lang").select(
+    judged = quality.judge_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+    return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
 
 

@@ -51,8 +51,8 @@ def test_similar_documents(spark, monkeypatch, block_rows):
 def test_similar_documents_of_odd_tables(spark):
     rows = [(1, "a b c d e f"), (1, "a b c d e f"), (None, "a b c d e f"), (None, "z z"), (3, "a b c d e f")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    found = sorted((str(r["doc_id"]), r["component_id"]) for r in similar.similar_documents(docs).collect())
-    assert found == [("1", 1), ("1", 1), ("3", 1), ("None", 1), ("None", None)] or found == [("1", 1), ("1", 1), ("3", 1), ("None", None), ("None", 1)]
+    found = sorted((str(r["doc_id"]), str(r["component_id"])) for r in similar.similar_documents(docs).collect())
+    assert found == [("1", "1"), ("1", "1"), ("3", "1"), ("None", "1"), ("None", "None")]
     assert similar.similar_documents(docs.limit(0)).count() == 0
 
 
