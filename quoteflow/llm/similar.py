@@ -101,7 +101,7 @@ def _rare_first(docs: DataFrame, size: int, percent: int, frequent: np.ndarray)
 
 
 def _meetings(keys: DataFrame, partitions: int, percent: int) -> DataFrame:
-    """Rows (meeting, code): sets of similar size that share a key, named by one of them.
+    """Rows (meeting, code, n): sets of similar size that share a key, named by one of them.
 
     Partitions are ranges of (key, code), so a key of many documents spreads over several. The
     first and last key of a partition may continue in another one and name their own meeting.
@@ -121,11 +121,11 @@ def _meetings(keys: DataFrame, partitions: int, percent: int) -> DataFrame:
         run = np.cumsum(begins) - 1
         name = np.where(edge, key, np.minimum.reduceat(code, starts)[run])
         met = edge | (np.diff(np.append(starts, len(key)))[run] > 1)
-        pairs = np.unique(np.stack([name[met], code[met]]), axis=1)
-        yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["meeting", "code"])
+        rows = np.unique(np.stack([name[met], code[met], n[met]]), axis=1)
+        yield pa.RecordBatch.from_arrays([pa.array(row) for row in rows], ["meeting", "code", "n"])
 
     spread = keys.repartitionByRange(partitions, "key", "code").sortWithinPartitions("key", "n", "code")
-    return spread.mapInArrow(meet, "meeting long, code long").distinct()
+    return spread.mapInArrow(meet, "meeting long, code long, n long").distinct()
 
 
 def _in_blocks(members: DataFrame) -> DataFrame:
@@ -253,7 +253,8 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     classes = documents.where("n > 0").groupBy("code").agg(F.min("id").alias("first_id"), F.first("n").alias("n"), F.first("counts").alias("counts"))
     keys = _rare_first(plain, shingle_words, percent, frequent)
     meetings = _meetings(keys, max(16, total // 5000), percent)
-    members = _in_blocks(meetings.join(classes.drop("first_id"), "code"))
+    # Blocks are cut before the wide count vectors join their rows.
+    members = _in_blocks(meetings).join(classes.select("code", "counts"), "code")
 
     def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for run in _runs(batches, ["meeting", "block", "code", "n", "counts"]):
