@@ -25,6 +25,7 @@ from quoteflow.llm.components import connect
 from quoteflow.llm.words import mix, shingle_sets
 from quoteflow.session import fresh_dir
 
+#: Sets under 1024 shingles are counted in so many hash groups, each doubling in size doubles them.
 GROUPS, LEAF = 256, 32
 #: A shingle is frequent if one document in so many has it.
 FREQUENT = 4000
@@ -39,7 +40,8 @@ def set_code(shingles: np.ndarray) -> int:
 
 def count_vector(shingles: np.ndarray) -> bytes:
     """Shingles per hash group; counts beyond 255 stay there, see ``overlap_bound``."""
-    return np.minimum(np.bincount((shingles >> np.uint64(56)).astype(np.int64), minlength=GROUPS), 255).astype(np.uint8).tobytes()
+    bits = max(GROUPS.bit_length() - 1, len(shingles).bit_length() - 2)
+    return np.minimum(np.bincount((shingles >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits), 255).astype(np.uint8).tobytes()
 
 
 def _sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[list, np.ndarray, np.ndarray]]:
@@ -155,40 +157,50 @@ def _runs(batches: Iterator[pa.RecordBatch], columns: list[str]) -> Iterator[pa.
         yield pa.Table.from_batches(held).select(columns).combine_chunks()
 
 
+def fold(vectors: np.ndarray, groups: int) -> np.ndarray:
+    """Count vectors over fewer groups; neighbouring groups are added up."""
+    return vectors.reshape(*vectors.shape[:-1], groups, -1).sum(axis=-1, dtype=np.int32)
+
+
 def overlap_bound(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray) -> np.ndarray:
-    """Largest possible overlap of sets, from count vectors.
+    """Largest possible overlap of sets, from count vectors over the same groups.
 
     It is the sum of the smaller coordinates, written as (n_a + n_b - distance) / 2, which also
     holds where counts were cut off at 255.
     """
-    distance = np.abs(a.astype(np.int16) - b.astype(np.int16)).sum(axis=-1, dtype=np.int64)
-    return (n_a + n_b - distance) // 2
+    return (n_a + n_b - np.abs(a - b).sum(axis=-1, dtype=np.int64)) // 2
 
 
-def near_points(points: np.ndarray, n: np.ndarray, percent: int) -> np.ndarray:
+def near_points(vectors: list[np.ndarray], n: np.ndarray, percent: int) -> np.ndarray:
     """Which points have another one that may be similar, found with a tree over the points.
 
-    The tree packs the points, ordered by set size and position, into leaves that keep the
-    largest coordinates and the range of sizes of their points.
+    The tree packs the points, ordered by set size, into leaves that keep the largest coordinates
+    and the range of sizes of their points.
     """
-    half = points[:, :GROUPS // 2].sum(axis=1, dtype=np.int64)
-    order = np.lexsort((half, n))
-    points, n = points[order], n[order]
+    order = np.argsort(n, kind="stable")
+    n = n[order]
     starts = np.arange(0, len(n), LEAF)
-    top = np.maximum.reduceat(points, starts, axis=0)
-    least, most = n[starts], n[np.minimum(starts + LEAF, len(n)) - 1]
+    leaves = []
+    for start in starts:
+        own = [vectors[i] for i in order[start:start + LEAF]]
+        # The first is the smallest set and has the fewest groups.
+        leaves.append(np.stack([fold(v, len(own[0])) for v in own]))
+    tops = [leaf.max(axis=0) for leaf in leaves]
+    full = [bool((top >= 255).any()) for top in tops]
     found = np.zeros(len(n), bool)
     for i, start in enumerate(starts):
-        own = slice(start, min(start + LEAF, len(n)))
-        later = np.arange(i, np.searchsorted(least, most[i] * 100 // percent, "right"))
-        # Overlap must reach percent / (100 + percent) of both sizes together.
-        reach = np.minimum(top[later], top[i]).sum(axis=1, dtype=np.int64)
-        cut_off = (top[later] == 255).any(axis=1) | (top[i] == 255).any()
-        for j in later[cut_off | ((100 + percent) * reach >= percent * (least[i] + least[later]))]:
-            other = slice(starts[j], min(starts[j] + LEAF, len(n)))
+        own = slice(start, start + LEAF)
+        groups = leaves[i].shape[1]
+        last = np.searchsorted(n[starts], n[own][-1] * 100 // percent, "right")
+        for j in range(i, last):
+            other = slice(starts[j], starts[j] + LEAF)
             if found[own].all() and found[other].all():
                 continue
-            bound = overlap_bound(points[own, None], points[None, other], n[own, None], n[None, other])
+            # Overlap must reach percent / (100 + percent) of both sizes together.
+            reach = np.minimum(tops[i], fold(tops[j], groups)).sum()
+            if not full[i] and not full[j] and (100 + percent) * reach < percent * (n[start] + n[starts[j]]):
+                continue
+            bound = overlap_bound(leaves[i][:, None], fold(leaves[j], groups)[None], n[own, None], n[None, other])
             near = (100 + percent) * bound >= percent * (n[own, None] + n[None, other])
             if i == j:
                 np.fill_diagonal(near, False)
@@ -258,7 +270,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for run in _runs(batches, ["meeting", "block", "code", "n", "counts"]):
-            points = np.frombuffer(b"".join(run.column("counts").to_pylist()), np.uint8).reshape(-1, GROUPS)
+            points = [np.frombuffer(v, np.uint8) for v in run.column("counts").to_pylist()]
             near = pa.array(near_points(points, run.column("n").to_numpy(), percent))
             yield from run.select(["meeting", "block", "code"]).filter(near).to_batches()
 
@@ -279,7 +291,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     wanted = near.select("code").distinct().join(documents.groupBy("code").agg(F.min("id").alias("id")), "code").select("id")
     texts = plain.join(wanted.withColumnRenamed("id", "wanted"), F.col("id").eqNullSafe(F.col("wanted")), "left_semi")
-    sets = texts.mapInArrow(whole_sets, "code long, shingles binary").dropDuplicates(["code"])
+    sets = texts.mapInArrow(whole_sets, "code long, shingles binary")
     together = near.join(sets, "code").repartition("meeting", "block").sortWithinPartitions("meeting", "block")
     together.mapInArrow(compare, "a long, b long").distinct().write.parquet(f"{folder}/links")
 

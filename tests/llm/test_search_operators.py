@@ -62,6 +62,7 @@ def test_bounds_never_fall_short():
     for size in (5, 300, 60_000):
         a, b = np.unique(random.choice(whole, size)), np.unique(random.choice(whole, size))
         points = [np.frombuffer(similar.count_vector(x), np.uint8) for x in (a, b)]
+        points = [similar.fold(x, min(map(len, points))) for x in points]
         assert similar.overlap_bound(*points, len(a), len(b)) >= len(np.intersect1d(a, b))
 
 
