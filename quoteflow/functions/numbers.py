@@ -10,7 +10,7 @@ from quoteflow.functions.text import trim_space
 # Plain or scientific decimal notation with an optional sign.
 _DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # Non-finite values, in any case.
-_SPECIAL = r"(?i)^([+-]?infinity|nan)$"
+_SPECIAL = r"(?i)^(-?infinity|nan)$"
 # '(' spaces, signed number with optional thousands commas and decimals, spaces '%' spaces ')'.
 _PERCENT = r"\(\s*([+-]?[0-9][0-9,]*(?:\.[0-9]+)?)\s*%\s*\)"
 
@@ -31,19 +31,10 @@ def change_value(c: Column) -> Column:
     return F.when(F.instr(c, "(") > 0, parse_double(F.regexp_replace(before, ",", "")))
 
 
-def change_percent(c: Column, compat: bool = False) -> Column:
+def change_percent(c: Column) -> Column:
     """The finite number inside the parentheses of ``4.25(0.38 %)``, not divided by 100.
 
     Non-finite percents such as ``(INFINITY %)`` or ``(NAN %)`` do not match and give NULL.
-
-    With ``compat=True`` the original loader's reading is reproduced instead: the
-    text after the first '(' (the whole text when there is none) loses ``" %)"``
-    and ``INFINITY`` and is cast, so ``4.25`` gives 4.25, ``4.25(0.38%)`` and
-    ``9(1,200.0 %)`` give NULL and ``0(NAN %)`` gives NaN.
     """
-    if compat:
-        after = F.substring(c, F.instr(c, "(") + 1, F.length(c))
-        cleaned = F.replace(F.replace(after, F.lit(" %)"), F.lit("")), F.lit("INFINITY"), F.lit(""))
-        return cleaned.try_cast("double")
     found = F.regexp_extract(c, _PERCENT, 1)
     return F.when(found != "", F.regexp_replace(found, ",", "").try_cast("double"))

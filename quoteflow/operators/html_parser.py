@@ -12,21 +12,21 @@ from __future__ import annotations
 import re
 from html.parser import HTMLParser
 
-# Spans larger than this are treated as this size, so a corrupt attribute cannot
-# make one page produce an unbounded grid.
-MAX_SPAN = 1000
+# A row span ends with the section. A column span beyond this size is cut to it: such a
+# table is rejected for its width either way, and must not fill the memory first.
+MAX_COLUMNS = 100_000
 
 
 class _Stop(Exception):
     """Raised once the quote table has been read, to skip the rest of the page."""
 
 
-def _span(value: str | None) -> int:
+def _span(value: str | None, most: int | None = None) -> int:
     try:
         n = int(str(value).strip())
     except (TypeError, ValueError):
         return 1
-    return min(max(n, 1), MAX_SPAN)
+    return max(n, 1) if most is None else min(max(n, 1), most)
 
 
 class _TableReader(HTMLParser):
@@ -83,7 +83,7 @@ class _TableReader(HTMLParser):
             if self.row is None:
                 self.row = []
             a = dict(attrs)
-            self.cell = (tag, [], _span(a.get("colspan")), _span(a.get("rowspan")))
+            self.cell = (tag, [], _span(a.get("colspan"), MAX_COLUMNS), _span(a.get("rowspan")))
         elif tag == "br" and self.cell is not None:
             self.cell[1].append(" ")
 
@@ -109,7 +109,7 @@ class _TableReader(HTMLParser):
             self.section = "body"
 
     def handle_data(self, data):
-        if self.start is not None and self.cell is not None:
+        if self.start is not None and self.cell is not None and self.cdata_elem is None:
             self.cell[1].append(data)
 
 

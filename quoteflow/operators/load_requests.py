@@ -17,7 +17,6 @@ from quoteflow.functions.dates import business_date, file_batch_date, site_range
 from quoteflow.operators.clean import clean_quotes
 from quoteflow.operators.warehouse import replace_index_days
 from quoteflow.schemas import SITE_DATE_FORMAT, SQL_DATE_FORMAT, STAMP_FORMAT
-from quoteflow.session import broadcast_if_small
 
 # Matches every catalog row when a request names no index.
 ALL_INDICES = "*"
@@ -87,9 +86,7 @@ def catalog_match_keys(catalog: DataFrame) -> DataFrame:
 
 def covered_catalog_indices(resolved: DataFrame, catalog: DataFrame) -> DataFrame:
     """(run, catalog index) pairs: the run's own index if catalogued, or every catalog index."""
-    cat = broadcast_if_small(
-        catalog_match_keys(catalog).select("match_key", F.col("index_code").alias("cat_index"), "bucket", "raw_prefix")
-    )
+    cat = catalog_match_keys(catalog).select("match_key", F.col("index_code").alias("cat_index"), "bucket", "raw_prefix")
     r = resolved.withColumn("match_key", F.coalesce(F.col("index_code"), F.lit(ALL_INDICES)))
     return r.join(cat, "match_key").drop("match_key", "index_code").withColumnRenamed("cat_index", "index_code")
 
@@ -122,7 +119,7 @@ def _covered_indices_any(resolved: DataFrame, catalog: DataFrame) -> DataFrame:
     ``coalesce(index_code, '*')``; runs naming an index outside the catalog are
     added by an anti join.
     """
-    cat = broadcast_if_small(catalog_match_keys(catalog).select("match_key", F.col("index_code").alias("cat_index")))
+    cat = catalog_match_keys(catalog).select("match_key", F.col("index_code").alias("cat_index"))
     r = resolved.withColumn("match_key", F.coalesce(F.col("index_code"), F.lit(ALL_INDICES)))
     covered = r.join(cat, "match_key").drop("match_key", "index_code").withColumnRenamed("cat_index", "index_code")
     codes = catalog.select("index_code").distinct()

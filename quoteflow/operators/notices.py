@@ -6,7 +6,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quoteflow.session import spread
 
 _ENVELOPE = "struct<Records: array<struct<Sns: struct<MessageId: string, Message: string>>>>"
 _MESSAGE = (
@@ -37,7 +36,7 @@ def parse_notices(notices: DataFrame) -> DataFrame:
             F.from_json(r["Sns"]["Message"], _MESSAGE)["Records"].alias("records"),
         ),
     )
-    parsed = spread(notices).withColumn("msgs", F.when(body_ok, msgs))
+    parsed = notices.withColumn("msgs", F.when(body_ok, msgs))
     bad_msg = F.exists("msgs", lambda m: ~m["ok"] | m["records"].isNull())
     n_records = F.aggregate("msgs", F.lit(0), lambda acc, m: acc + F.coalesce(F.size(m["records"]), F.lit(0)))
     reason = (
@@ -94,7 +93,6 @@ def filter_arrivals(
     catalog: DataFrame,
     event_name: str = "ObjectCreated:Put",
     match: str = "prefix",
-    max_broadcast_rows: int = 1_000_000,
 ) -> DataFrame:
     """Records announcing a new raw file of a catalogued index in its bucket and folder.
 
@@ -102,20 +100,16 @@ def filter_arrivals(
     pipeline's own ``cleaned/`` output never triggers a load. ``match="contains"``
     accepts any key containing the folder, as the original trigger did.
 
-    A catalog (one row per index) is broadcast after a count proves it small. A
-    larger one is joined on (bucket, folder prefix) instead: each key is expanded
-    into its few '/'-terminated prefixes, so no bucket meets in a single task;
-    raw prefixes not ending in '/' are then matched by bucket alone.
+    The join is on (bucket, folder prefix): each key is expanded into its few
+    '/'-terminated prefixes, so no bucket meets in a single task. Raw prefixes not
+    ending in '/' are matched by bucket alone.
     """
-    from quoteflow.session import broadcast_if_small
-
     cat = catalog.select(F.col("bucket").alias("cat_bucket"), "raw_prefix", F.col("index_code"))
     cand = records.where(F.col("event_name") == event_name)
     out_cols = ["notice_id", "sns_idx", "record_idx", "message_id", "index_code", "bucket", "object_key", "event_time", "received_at"]
     in_folder = cand["object_key"].contains(cat["raw_prefix"]) if match == "contains" else cand["object_key"].startswith(cat["raw_prefix"])
-    small = broadcast_if_small(cat, max_broadcast_rows)
-    if small is not cat or match == "contains":
-        return cand.join(small, (cand["bucket"] == cat["cat_bucket"]) & in_folder).select(*out_cols)
+    if match == "contains":
+        return cand.join(cat, (cand["bucket"] == cat["cat_bucket"]) & in_folder).select(*out_cols)
     folders = cat.where(F.col("raw_prefix").endswith("/"))
     others = cat.where(~F.col("raw_prefix").endswith("/"))
     expanded = cand.select("*", F.explode(_folder_prefixes(F.col("object_key"))).alias("folder"))

@@ -179,8 +179,9 @@ def warehouse_gaps(target: DataFrame, max_days: int = 4) -> DataFrame:
 
 
 def values_match(a: Column, b: Column, rel: float = 1e-9) -> Column:
-    """Both NULL, both NaN, equal, or within a relative tolerance."""
-    close = F.abs(a - b) <= F.lit(rel) * F.greatest(F.abs(a), F.abs(b))
+    """Both NULL, both NaN, equal, or finite and within a relative tolerance."""
+    finite = (F.abs(a) < float("inf")) & (F.abs(b) < float("inf"))
+    close = finite & (F.abs(a - b) <= F.lit(rel) * F.greatest(F.abs(a), F.abs(b)))
     return F.coalesce((a.isNull() & b.isNull()) | (F.isnan(a) & F.isnan(b)) | (a == b) | close, F.lit(False))
 
 

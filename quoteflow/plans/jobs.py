@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -179,27 +180,27 @@ def load_cleaned_days(
 ):
     """Clean the window's raw files and replace their (index, day) pairs in the warehouse.
 
-    Order of work: clean the window's current raw files (and, with
-    ``write_cleaned_zone``, write them to the cleaned zone and load from there);
-    check missing days (``on_missing='fail'`` raises before any warehouse
-    write); split accepted rows from rows whose record date is not their batch
+    Order of work: check missing days (``on_missing='fail'`` raises before any
+    write); clean the window's current raw files (and, with ``write_cleaned_zone``,
+    write them to the cleaned zone and load from there); split accepted rows from rows whose record date is not their batch
     date; stage the new month partitions; only then overwrite them in the table.
     Returns (table read back, rejects, counts).
     """
+    cur = current_raw_zone(landed)
+    window = cur.where(F.col("batch_date").isNotNull() & in_window(F.col("batch_date"), start, end))
+    if on_missing == "fail":
+        missing = _check_missing_days(window, start, end)
+        if missing.limit(1).count() > 0:
+            raise MissingDaysError(f"days without a raw file in {start}..{end}; nothing was written")
     if write_cleaned_zone:
         cleaned, _ = clean_raw_zone(spark, landed, f"{work_root}/cleaned", start=start, end=end)
     else:
-        cur = current_raw_zone(landed)
-        cleaned = clean_quotes(cur.where(F.col("batch_date").isNotNull() & in_window(F.col("batch_date"), start, end)))
-    # Used for the missing-day check, the accepted rows and the replaced keys: computed once.
+        cleaned = clean_quotes(window)
+    # Used for the accepted rows and the replaced keys: computed once.
     cleaned = cleaned.persist(StorageLevel.MEMORY_AND_DISK)
-    if on_missing == "fail":
-        missing = _check_missing_days(cleaned, start, end)
-        if missing.limit(1).count() > 0:
-            raise MissingDaysError(f"days without a raw file in {start}..{end}; nothing was written")
     accepted, rejects = split_incoming(cleaned)
     replaced = cleaned.select("index_code", "batch_date").distinct()
-    counts = warehouse_files.replace_days(spark, warehouse_path, accepted.select(*WAREHOUSE_COLUMNS), replaced, f"{work_root}/staging")
+    counts = warehouse_files.replace_days(spark, warehouse_path, accepted.select(*WAREHOUSE_COLUMNS), replaced, f"{work_root}/staging-{uuid.uuid4().hex[:12]}")
     log.info("loaded window %s..%s: %s", start, end, counts)
     return warehouse_files.read_table(spark, warehouse_path), rejects, counts
 
@@ -277,7 +278,7 @@ def daily_refresh(
     cleaned_back = zones.read_cleaned_zone(spark, f"{work_root}/cleaned", b, b)
     accepted, row_rejects = split_incoming(cleaned_back)
     replaced = chosen_pages.select("index_code", day.alias("batch_date")).distinct()
-    warehouse_files.replace_days(spark, warehouse_path, accepted.select(*WAREHOUSE_COLUMNS), replaced, f"{work_root}/staging")
+    warehouse_files.replace_days(spark, warehouse_path, accepted.select(*WAREHOUSE_COLUMNS), replaced, f"{work_root}/staging-{uuid.uuid4().hex[:12]}")
     parsed.unpersist()
     log.info("daily refresh for business date %s done", b)
     return warehouse_files.read_table(spark, warehouse_path), row_rejects, rejected_pages, b

@@ -44,7 +44,7 @@ def sql_double(x: str) -> str:
     t = f"regexp_replace({x}, '^\\s+|\\s+$', '', 'g')"
     return (
         f"(CASE WHEN regexp_full_match({t}, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST({t} AS DOUBLE)"
-        f" WHEN lower({t}) IN ('infinity', '+infinity') THEN 'inf'::DOUBLE"
+        f" WHEN lower({t}) = 'infinity' THEN 'inf'::DOUBLE"
         f" WHEN lower({t}) = '-infinity' THEN '-inf'::DOUBLE"
         f" WHEN lower({t}) = 'nan' THEN 'nan'::DOUBLE END)"
     )
@@ -139,7 +139,7 @@ FROM ({SPINE}) p JOIN index_catalog c ON (p.index_code = c.index_code OR p.index
 def _nan_eq(a: str, b: str) -> str:
     return (
         f"(({a} IS NULL AND {b} IS NULL) OR (isnan({a}) AND isnan({b})) OR {a} = {b}"
-        f" OR abs({a} - {b}) <= 1e-9 * greatest(abs({a}), abs({b})))"
+        f" OR (isfinite({a}) AND isfinite({b}) AND abs({a} - {b}) <= 1e-9 * greatest(abs({a}), abs({b}))))"
     )
 
 

@@ -1,4 +1,4 @@
-"""Session helpers: table access, the shared work folder, and size-checked broadcasts."""
+"""Session helpers: table access and the shared work folder."""
 
 from __future__ import annotations
 
@@ -7,7 +7,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -19,12 +18,14 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder for staging, zones and stream checkpoints.
 
     It is ``spark.checkpoint.dir`` as the cluster sets it. Only when the session has
-    none (a local run or a test) is a fresh local folder created and registered.
+    none, and runs in one process, is a fresh local folder created and registered.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="quoteflow-")
         spark.conf.set("spark.checkpoint.dir", root)
         spark.sparkContext.setCheckpointDir(root)
@@ -34,33 +35,3 @@ def work_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder name under the work root, one per run."""
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """Broadcast ``df`` only when a count proves it holds at most ``max_rows`` rows.
-
-    Otherwise the join is left to the planner (sort-merge, or a runtime broadcast
-    that adaptive execution chooses from measured sizes).
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster's cores before CPU-heavy per-row work, when they are not already.
-
-    A table stored as one file with one row group is scanned by one task; then
-    every regex, JSON or HTML parse would run on one core. When the plan has fewer
-    partitions than the default parallelism, rows are redistributed round-robin
-    (deterministic on retry). Large inputs already have enough partitions and are
-    left alone, as are streams.
-    """
-    if df.isStreaming:
-        return df
-    try:
-        target = df.sparkSession.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < target:
-            return df.repartition(target)
-    except (AttributeError, NotImplementedError, TypeError, ValueError):
-        return df
-    return df

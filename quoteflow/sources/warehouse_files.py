@@ -37,9 +37,8 @@ def _to_storage(df: DataFrame) -> DataFrame:
 
 def _write(df: DataFrame, path: str, dynamic: bool) -> None:
     w = cluster_by(_to_storage(df), [PARTITION]).write.mode("overwrite").partitionBy(PARTITION)
-    if dynamic:
-        w = w.option("partitionOverwriteMode", "dynamic")
-    w.parquet(path)
+    # Set either way: the session may have another default.
+    w.option("partitionOverwriteMode", "dynamic" if dynamic else "static").parquet(path)
 
 
 def write_table(df: DataFrame, path: str) -> None:

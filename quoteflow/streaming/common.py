@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,10 +14,11 @@ def table_stream(spark: SparkSession, folder: str, table: str, schema: StructTyp
 
     New files dropped into the folder later become new micro-batches.
     """
-    r = spark.readStream.schema(schema).option("pathGlobFilter", f"{table}*.parquet")
+    r = spark.readStream.schema(schema)
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", max_files_per_trigger)
-    return r.parquet(folder)
+    # A pattern reads single files as well as the parts of a folder.
+    return r.parquet(f"{folder}/{{{table}*.parquet}}")
 
 
 def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
@@ -31,7 +33,9 @@ def read_batches(spark: SparkSession, root: str, schema: StructType) -> DataFram
     full = StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
     try:
         return spark.read.schema(full).parquet(root)
-    except Exception:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], full)
 
 

@@ -130,7 +130,8 @@ def start_load_on_arrival(lines: DataFrame, warehouse_path: str, work: str, chec
     batch id and file month, (2) finds the (index, day) pairs it touched, (3)
     rebuilds those days from the current version of every file of the day in
     the store, whatever order versions arrived in, and (4) replaces them in the
-    warehouse through staging. Replaying a batch rewrites the same store folder
+    warehouse through staging; lines of another day than their file go to
+    ``{work}/rejects``. Replaying a batch rewrites the same store folder
     and the same days, so the result does not change.
     """
     store = f"{work}/lines"
@@ -143,7 +144,7 @@ def start_load_on_arrival(lines: DataFrame, warehouse_path: str, work: str, chec
             .withColumn("batch_month", F.trunc("batch_date", "month"))
         )
         cluster_by(dated, ["batch_month"]).write.mode("overwrite").partitionBy("batch_month").parquet(f"{store}/batch_id={batch_id}")
-        changed = spark.read.parquet(f"{store}/batch_id={batch_id}").select("index_code", "batch_date", "batch_month").distinct()
+        changed = spark.read.schema(LINE_STORE_SCHEMA).parquet(f"{store}/batch_id={batch_id}").select("index_code", "batch_date", "batch_month").distinct()
         if changed.limit(1).count() == 0:
             return
         all_lines = spark.read.schema(LINE_STORE_SCHEMA).parquet(store).drop("batch_id")
@@ -153,7 +154,8 @@ def start_load_on_arrival(lines: DataFrame, warehouse_path: str, work: str, chec
             changed.drop("batch_month"), ["index_code", "batch_date"], "left_semi"
         ).drop("batch_month")
         cleaned = clean_quotes(latest_versions(day_lines))
-        accepted, _ = split_incoming(cleaned)
+        accepted, rejects = split_incoming(cleaned)
+        rejects.write.mode("overwrite").parquet(f"{work}/rejects/batch_id={batch_id}")
         warehouse_files.replace_days(
             spark, warehouse_path, accepted.select(*WAREHOUSE_COLUMNS), changed, f"{work}/staging/{batch_id}-{uuid.uuid4().hex[:8]}"
         )

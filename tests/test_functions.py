@@ -29,11 +29,11 @@ def test_parse_date_is_strict(spark):
 
 
 def test_parse_double(spark):
-    got = _one(spark, parse_double, ["1E3", "+3", " 12.5 ", "1,234.5", "-", "", "INFINITY", "-infinity", "NaN", "abc", "1.", ".5"])
+    got = _one(spark, parse_double, ["1E3", "+3", " 12.5 ", "1,234.5", "-", "", "INFINITY", "-infinity", "NaN", "abc", "1.", ".5", "+INFINITY"])
     assert got[:3] == [1000.0, 3.0, 12.5]
     assert got[3:6] == [None, None, None]
     assert got[6] == math.inf and got[7] == -math.inf and math.isnan(got[8])
-    assert got[9:] == [None, 1.0, 0.5]
+    assert got[9:] == [None, 1.0, 0.5, None]
 
 
 def test_change_value_and_percent(spark):
@@ -65,13 +65,6 @@ def test_business_date_follows_the_zone(spark):
     assert got == [dt.date(2024, 1, 2), dt.date(2023, 12, 31)]
 
 
-def test_change_percent_compat_mode(spark):
-    texts = ["4.25(0.38 %)", "4.25", "4.25(0.38%)", "9(1,200.0 %)", "0(NAN %)", "100(INFINITY %)", "-100(-INFINITY %)", "N/A"]
-    got = _one(spark, lambda c: change_percent(c, compat=True), texts)
-    assert got[:4] == [0.38, 4.25, None, None]
-    assert math.isnan(got[4]) and got[5:] == [None, None, None]
-
-
 def test_union_of_no_batches_is_empty(spark):
     from quoteflow.operators.warehouse import union_batches
 

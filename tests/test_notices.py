@@ -118,10 +118,13 @@ def test_prefix_and_contains_matching(spark):
     assert sorted(r.notice_id for r in notices.filter_arrivals(recs, cat, match="contains").collect()) == [1, 2]
 
 
-def test_large_catalog_join_matches_broadcast_join(spark, data_root):
+def test_folder_join_matches_prefix_comparison(spark, data_root):
     df = spark.read.parquet(os.path.join(data_root, "sf0.01", "arrival_notices.parquet"))
     catalog = spark.read.parquet(os.path.join(data_root, "sf0.01", "index_catalog.parquet"))
     records, _ = notices.unwrap_notifications(df)
-    broadcast = [tuple(r) for r in notices.filter_arrivals(records, catalog).collect()]
-    shuffled = [tuple(r) for r in notices.filter_arrivals(records, catalog, max_broadcast_rows=0).collect()]
-    assert same_multiset(shuffled, broadcast), diff(shuffled, broadcast)
+    put = records.where("event_name = 'ObjectCreated:Put'")
+    rule = (put.bucket == catalog.bucket) & put.object_key.startswith(catalog.raw_prefix)
+    accepted = notices.filter_arrivals(records, catalog)
+    expected = [tuple(r) for r in put.join(catalog, rule).select(*[catalog[c] if c == "index_code" else put[c] for c in accepted.columns]).collect()]
+    found = [tuple(r) for r in accepted.collect()]
+    assert found and same_multiset(found, expected), diff(found, expected)

@@ -16,7 +16,7 @@ ALPHABET = "0123456789.,-+eE ()%/\tINFTYAna"
 
 def py_double(s):
     t = s.strip(JAVA_SPACE)
-    if re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", t) or re.fullmatch(r"[+-]?infinity|nan", t, re.I):
+    if re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", t) or re.fullmatch(r"-?infinity|nan", t, re.I):
         return float(t)
     return None
 
