@@ -33,9 +33,11 @@ FREQUENT = 4000
 BLOCK_ROWS, BLOCK_SHINGLES = 2048, 4_000_000
 
 
-def set_code(shingles: np.ndarray) -> int:
-    """A 64-bit name of a set, the same for equal sets."""
-    return int(mix(np.array([mix(shingles ^ np.uint64(0xA5A5A5A5A5A5A5A5)).sum(dtype=np.uint64) + np.uint64(len(shingles))]))[0].view(np.int64))
+def set_codes(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """A 64-bit name of each of the sets that lie behind each other, the same for equal sets."""
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(hashes ^ np.uint64(0xA5A5A5A5A5A5A5A5)), dtype=np.uint64)])
+    ends = np.cumsum(counts)
+    return mix(sums[ends] - sums[ends - counts] + counts.astype(np.uint64)).view(np.int64)
 
 
 def count_vector(shingles: np.ndarray) -> bytes:
@@ -68,7 +70,7 @@ def _describe(docs: DataFrame, size: int) -> DataFrame:
 
         for ids, hashes, counts in _sets(batches, size):
             own = np.split(hashes, np.cumsum(counts)[:-1])
-            yield rows(ids, counts, [set_code(s) for s in own], [count_vector(s) for s in own], False)
+            yield rows(ids, counts, set_codes(hashes, counts), [count_vector(s) for s in own], False)
             held.append(hashes)
             seen += len(ids)
             if sum(map(len, held)) > 8_000_000:
@@ -86,18 +88,27 @@ def _rare_first(docs: DataFrame, size: int, percent: int, frequent: np.ndarray)
 
     def lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         often = shared.value
+        seen: set[int] = set()
         for _, hashes, counts in _sets(batches, size):
+            codes = set_codes(hashes, counts)
+            # Of equal sets in a task, the first one speaks for all.
+            fresh = np.zeros(len(codes), bool)
+            for i, code in enumerate(codes.tolist()):
+                if counts[i] and code not in seen:
+                    seen.add(code)
+                    fresh[i] = True
+            hashes, codes, counts = hashes[np.repeat(fresh, counts)], codes[fresh], counts[fresh]
             at = np.minimum(np.searchsorted(often, hashes), max(len(often) - 1, 0))
             late = often[at] == hashes if len(often) else np.zeros(len(hashes), bool)
-            keys, codes, sizes = [np.zeros(0, np.uint64)], [], []
-            for own, own_late in zip(np.split(hashes, np.cumsum(counts)[:-1]), np.split(late, np.cumsum(counts)[:-1]), strict=True):
-                if len(own):
-                    keys.append(np.concatenate([own[~own_late], own[own_late]])[:len(own) - (percent * len(own) + 99) // 100 + 1])
-                    codes.append(set_code(own))
-                    sizes.append(len(own))
-            lengths = [len(k) for k in keys[1:]]
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.repeat(np.array(codes, np.int64), lengths)),
-                                              pa.array(np.repeat(np.array(sizes, np.int32), lengths))], ["key", "code", "n"])
+            # Place of every shingle in its set, the frequent ones after all others.
+            starts = np.cumsum(counts) - counts
+            early_before = np.concatenate([[0], np.cumsum(~late)])
+            own_early = early_before[:-1] - np.repeat(early_before[starts], counts)
+            n_early = early_before[starts + counts] - early_before[starts]
+            place = np.where(late, np.repeat(n_early, counts) + np.arange(len(hashes)) - np.repeat(starts, counts) - own_early, own_early)
+            leading = place < np.repeat(counts - (percent * counts + 99) // 100 + 1, counts)
+            yield pa.RecordBatch.from_arrays([pa.array(hashes[leading].view(np.int64)), pa.array(np.repeat(codes, counts)[leading]),
+                                              pa.array(np.repeat(counts, counts)[leading].astype(np.int32))], ["key", "code", "n"])
 
     return docs.mapInArrow(lead, "key long, code long, n int")
 
@@ -264,9 +275,10 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     classes = documents.where("n > 0").groupBy("code").agg(F.min("id").alias("first_id"), F.first("n").alias("n"), F.first("counts").alias("counts"))
     keys = _rare_first(plain, shingle_words, percent, frequent)
-    meetings = _meetings(keys, max(16, total // 5000), percent)
+    # Written, since their sizes and their rows are both read.
+    _meetings(keys, max(16, total // 5000), percent).write.parquet(f"{folder}/meetings")
     # Blocks are cut before the wide count vectors join their rows.
-    members = _in_blocks(meetings).join(classes.select("code", "counts"), "code")
+    members = _in_blocks(spark.read.parquet(f"{folder}/meetings")).join(classes.select("code", "counts"), "code")
 
     def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for run in _runs(batches, ["meeting", "block", "code", "n", "counts"]):
@@ -281,7 +293,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, hashes, counts in _sets(batches, shingle_words):
             own = np.split(hashes, np.cumsum(counts)[:-1])
-            yield pa.RecordBatch.from_arrays([pa.array([set_code(s) for s in own], pa.int64()), pa.array([s.tobytes() for s in own], pa.binary())], ["code", "shingles"])
+            yield pa.RecordBatch.from_arrays([pa.array(set_codes(hashes, counts)), pa.array([s.tobytes() for s in own], pa.binary())], ["code", "shingles"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for run in _runs(batches, ["code", "shingles"]):

@@ -7,12 +7,13 @@ carriage return; A-Z count as a-z. Both are ASCII rules, so they hold byte by by
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 
 #: Texts are hashed in slices of about so many bytes, which bounds the temporary arrays.
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 18
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -33,12 +34,22 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(33))
 
 
-def _powers(base: int, count: int) -> np.ndarray:
+@lru_cache(maxsize=2)
+def _slice_powers(base: int) -> np.ndarray:
+    return _make_powers(base, SLICE_BYTES + 1)
+
+
+def _make_powers(base: int, count: int) -> np.ndarray:
     out = np.full(count, base, dtype=np.uint64)
     out[:1] = 1
     return np.cumprod(out, dtype=np.uint64)
 
 
+def _powers(base: int, count: int) -> np.ndarray:
+    """Powers 0 to ``count`` - 1; only a text longer than a slice needs more than are kept."""
+    return _slice_powers(base)[:count] if count <= SLICE_BYTES + 1 else _make_powers(base, count)
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """UTF-8 bytes of all texts and the offsets of each; a null text has no bytes."""
     if isinstance(texts, pa.ChunkedArray):
@@ -99,6 +110,10 @@ def shingle_sets(texts: pa.Array, size: int = 5) -> Iterator[tuple[int, np.ndarr
             total[start] = (own * _POSITION[:len(own)]).sum(dtype=np.uint64) + np.uint64(len(own))
             keep[start] = True
         hashes = mix(total[keep])
-        cuts = np.cumsum(np.bincount(owner[keep], minlength=len(counts)))
-        sets = [np.unique(own) for own in np.split(hashes, cuts[:-1])]
-        yield first, np.concatenate(sets), np.array([len(s) for s in sets])
+        owner = owner[keep]
+        cuts = np.searchsorted(owner, np.arange(len(counts) + 1))
+        for start, end in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True):
+            hashes[start:end].sort()
+        fresh = np.ones(len(hashes), bool)
+        fresh[1:] = (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1])
+        yield first, hashes[fresh], np.bincount(owner[fresh], minlength=len(counts))
