@@ -388,7 +388,7 @@ def _derby_table(spark, folder) -> tuple[str, str]:
 
     url = f"jdbc:derby:memory:quoteflow_{uuid.uuid4().hex[:12]};create=true"
     table = "WAREHOUSE"
-    jdbc.create_table(jdbc.driver_connection_factory(spark, url), table)
+    jdbc.create_table(jdbc.driver_connection_factory(spark, url), url, table)
     jdbc.append(_t(spark, folder, "index_history"), url, table)
     return url, table
 

@@ -111,7 +111,7 @@ def test_jdbc_replace_rolls_back_on_failure(spark):
 
     url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
     connect = jdbc.driver_connection_factory(spark, url)
-    jdbc.create_table(connect, "WH")
+    jdbc.create_table(connect, url, "WH")
     jdbc.append(_target(spark), url, "WH")
     before = _rows(jdbc.read(spark, url, "WH"))
 
@@ -140,3 +140,8 @@ def test_jdbc_replace_rolls_back_on_failure(spark):
     want = [("A", D1, 1.0), ("A", None, 9.0), ("B", D2, 5.0), ("A", D2, 50.0)]
     got = _rows(jdbc.read(spark, url, "WH"))
     assert same_multiset(got, want), diff(got, want)
+
+
+def test_names_are_quoted_as_the_database_does():
+    assert jdbc.quote('a"b', "jdbc:derby:memory:x") == '"a""b"'
+    assert jdbc.quote("a`b", "jdbc:mysql://host/db") == "`a``b`"
