@@ -1,12 +1,11 @@
-"""Approximate nearest neighbours with a graph built by NN-descent.
+"""Nearest neighbours by comparing every query with every vector.
 
-The graph links every vector to its nearest ones known so far. It starts from vectors that lie
-next to each other in random orders, and improves by joining each vector's neighbours with one
-another, since a neighbour of a neighbour is likely one as well. A query walks the graph greedily:
-it looks at the neighbours of the nearest vectors found until that brings nothing nearer.
+Vectors are packed into blocks and each block of queries meets each block of vectors, so one
+matrix product gives about a million distances. The work grows with the number of queries times
+the number of vectors, and no neighbour is missed at any size.
 
-Equal vectors are one node of the graph, so a vector with very many copies costs no more than
-another. Distances are Euclidean, in double precision.
+Equal vectors are compared once, so a vector with very many copies costs no more than another.
+Distances are Euclidean, in double precision.
 """
 
 from __future__ import annotations
@@ -20,9 +19,12 @@ from pyspark.sql import functions as F
 
 from quoteflow.session import fresh_dir
 
-EDGES = "a long, b long, distance double"
-#: Vectors next to each other in an order are compared in blocks of so many.
+#: Vectors in a block.
 BLOCK = 1024
+#: Exact distances are computed for so many pairs at a time.
+PAIRS = 65_536
+#: A task holds the results of at most so many blocks of queries before it passes them on.
+HELD = 64
 
 
 def _stored(df: DataFrame, path: str) -> DataFrame:
@@ -45,117 +47,78 @@ def _nearest(edges: DataFrame, count: int, by: str = "a", other: str = "b") -> D
     return edges.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count).drop("rank")
 
 
-def _matrix(column: pa.Array) -> np.ndarray:
-    flat = column.flatten().to_numpy(zero_copy_only=False)
-    return flat.reshape(len(column), -1).astype(np.float32)
-
-
-def _best_pairs(ids: np.ndarray, points: np.ndarray, count: int, bound: np.ndarray | None = None) -> pa.RecordBatch:
-    """Each point's ``count`` nearest among the others, nearer than its ``bound``."""
-    squares = (points * points).sum(axis=1)
-    distance = squares[:, None] + squares - 2 * (points @ points.T)
-    np.fill_diagonal(distance, np.inf)
-    count = min(count, len(ids) - 1)
-    near = np.argpartition(distance, count - 1, axis=1)[:, :count] if count else np.zeros((len(ids), 0), np.int64)
-    found = np.sqrt(np.maximum(np.take_along_axis(distance, near, axis=1), 0)).astype(np.float64)
-    good = found < bound[:, None] if bound is not None else np.isfinite(found)
-    a = np.repeat(ids, near.shape[1]).reshape(near.shape)
-    return pa.RecordBatch.from_arrays([pa.array(a[good]), pa.array(ids[near][good]), pa.array(found[good])], ["a", "b", "distance"])
-
-
-def _blocks(count: int):
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []
-        rows = 0
+def _blocks(rows: DataFrame) -> DataFrame:
+    """(ids, vectors) of up to ``BLOCK`` rows (id, vector) each, as bytes of long and double numbers."""
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first in range(0, batch.num_rows, BLOCK):
-                held.append(batch.slice(first, BLOCK))
-                rows += held[-1].num_rows
-                if rows >= BLOCK:
-                    table = pa.Table.from_batches(held).combine_chunks()
-                    yield _best_pairs(table["id"].to_numpy(), _matrix(table["vector"].combine_chunks()), count)
-                    held, rows = [], 0
-        if held:
-            table = pa.Table.from_batches(held).combine_chunks()
-            yield _best_pairs(table["id"].to_numpy(), _matrix(table["vector"].combine_chunks()), count)
-    return compare
-
-
-def _meet(count: int):
-    """Compares the neighbours of one node with each other."""
-    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []
-        at = None
-
-        def compared() -> pa.RecordBatch:
-            table = pa.Table.from_batches(held).combine_chunks()
-            return _best_pairs(table["id"].to_numpy(), _matrix(table["vector"].combine_chunks()), count, table["reach"].to_numpy())
-
+                part = batch.slice(first, BLOCK)
+                vectors = part.column("vector").flatten().to_numpy(zero_copy_only=False).astype(np.float64)
+                yield pa.RecordBatch.from_arrays([pa.array([part.column("id").to_numpy().tobytes()], pa.binary()), pa.array([vectors.tobytes()], pa.binary())], ["ids", "vectors"])
+
+    return rows.select("id", "vector").mapInArrow(pack, "ids binary, vectors binary")
+
+
+class _Best:
+    """The nearest vectors seen so far for a block of queries; ties go to the smaller id."""
+
+    def __init__(self, ids: np.ndarray, queries: np.ndarray, count: int):
+        self.ids, self.queries, self.count, self.seen = ids, queries, count, 0
+        self.squares = (queries * queries).sum(axis=1)
+        self.distance = np.full((len(ids), count), np.inf)
+        self.near = np.full((len(ids), count), np.iinfo(np.int64).max)
+
+    def add(self, ids: np.ndarray, points: np.ndarray) -> None:
+        squares = (points * points).sum(axis=1)
+        rough = self.squares[:, None] + squares - 2 * (self.queries @ points.T)
+        # What rounding can add to or take from a rough square.
+        slack = 4 * (points.shape[1] + 4) * np.finfo(np.float64).eps * (self.squares + squares.max())
+        limit = self.distance[:, -1] ** 2
+        if self.seen < self.count < len(ids):
+            limit = np.partition(rough, self.count - 1, axis=1)[:, self.count - 1] + slack
+        query, point = np.nonzero(~(rough > (limit + slack)[:, None]))
+        exact = np.empty(len(query))
+        for first in range(0, len(query), PAIRS):
+            apart = self.queries[query[first:first + PAIRS]] - points[point[first:first + PAIRS]]
+            exact[first:first + PAIRS] = np.sqrt((apart * apart).sum(axis=1))
+        query = np.concatenate([np.repeat(np.arange(len(self.ids)), self.count), query])
+        distance, near = np.concatenate([self.distance.ravel(), exact]), np.concatenate([self.near.ravel(), ids[point]])
+        order = np.lexsort((near, distance, query))
+        first = np.searchsorted(query[order], np.arange(len(self.ids)))
+        kept = order[first[:, None] + np.arange(self.count)]
+        self.distance, self.near, self.seen = distance[kept], near[kept], self.seen + len(ids)
+
+    def edges(self) -> pa.RecordBatch:
+        width = min(self.count, self.seen)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(np.repeat(self.ids, width)), pa.array(self.near[:, :width].ravel()), pa.array(self.distance[:, :width].ravel())], ["a", "b", "distance"])
+
+
+def nearest_nodes(queries: DataFrame, nodes: DataFrame, folder: str, count: int) -> DataFrame:
+    """Edges (a, b, distance) from every query to its ``count`` nearest nodes; both are (id, vector)."""
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[bytes, _Best] = {}
         for batch in batches:
-            hub = batch.column("hub").to_numpy()
-            cuts = np.flatnonzero(hub[1:] != hub[:-1]) + 1
-            for first, last in zip([0, *cuts], [*cuts, len(hub)], strict=True):
-                if first < last:
-                    if held and hub[first] != at:
-                        yield compared()
-                        held = []
-                    at = hub[first]
-                    held.append(batch.slice(first, last - first))
-        if held:
-            yield compared()
-    return join
-
-
-def build_graph(nodes: DataFrame, folder: str, neighbours: int = 28, orders: int = 4, rounds: int = 3) -> DataFrame:
-    """Edges (a, b, distance) from every node (id, vector) to its ``neighbours`` nearest found."""
-    total = nodes.count()
-    length = len((nodes.first() or {"vector": []})["vector"])
-    partitions = max(1, min(total // (8 * BLOCK), 100_000))
-    random = np.random.default_rng(5)
-    edges = None
-    for k in range(orders):
-        # A few signs group vectors that point the same way; a projection orders those in a group.
-        planes = [F.array(*(F.lit(float(x)) for x in random.normal(size=length))) for _ in range(5)]
-        value: list[Column] = [F.aggregate(F.zip_with("vector", p, lambda x, y: x * y), F.lit(0.0), lambda s, x: s + x) for p in planes]
-        code = sum(((v > 0).cast("int") * (1 << i) for i, v in enumerate(value[1:])), F.lit(0))
-        ordered = nodes.withColumns({"code": code, "place": value[0]}).repartitionByRange(partitions, "code", "place").sortWithinPartitions("code", "place")
-        found = ordered.select("id", "vector").mapInArrow(_blocks(neighbours), EDGES)
-        edges = found if edges is None else edges.unionByName(found)
-    edges = _stored(_nearest(edges.dropDuplicates(["a", "b"]), neighbours), f"{folder}/graph-0")
-    for number in range(1, rounds + 1):
-        reach = edges.groupBy("a").agg(F.max("distance").alias("reach"))
-        points = nodes.join(reach, F.col("id") == F.col("a")).select("id", "vector", "reach")
-        back = _nearest(edges, neighbours, by="b", other="a").select(F.col("b").alias("hub"), F.col("a").alias("id"))
-        around = edges.select(F.col("a").alias("hub"), F.col("b").alias("id")).unionByName(back).distinct()
-        met = around.join(points, "id").repartition("hub").sortWithinPartitions("hub").select("hub", "id", "vector", "reach")
-        better = met.mapInArrow(_meet(neighbours // 2), EDGES)
-        edges = _stored(_nearest(edges.unionByName(better).groupBy("a", "b").agg(F.min("distance").alias("distance")), neighbours), f"{folder}/graph-{number}")
-    return edges
-
-
-def _distance(a: str, b: str) -> Column:
-    return F.sqrt(F.aggregate(F.zip_with(a, b, lambda x, y: (x.cast("double") - y.cast("double")) * (x.cast("double") - y.cast("double"))), F.lit(0.0), lambda s, x: s + x))
-
-
-def search_graph(queries: DataFrame, nodes: DataFrame, edges: DataFrame, folder: str, beam: int = 256, rounds: int = 6) -> DataFrame:
-    """Greedy search for nodes near the ``queries`` (a, query): edges (a, b, distance), ``beam`` each.
-
-    A query starts at its own node ``a``. Each round looks at the neighbours of the best nodes
-    that it hasn't looked at before; the last rounds bring nothing new for most queries.
-    """
-    found = queries.select("a", F.col("a").alias("b"), F.lit(0.0).alias("distance"), F.lit(False).alias("seen"))
-    for number in range(rounds):
-        fresh = found.where("not seen").select("a", F.col("b").alias("via"))
-        steps = fresh.join(edges.select(F.col("a").alias("via"), "b"), "via").select("a", "b").distinct()
-        steps = steps.join(found.select("a", "b"), ["a", "b"], "left_anti")
-        measured = (steps.join(nodes.select(F.col("id").alias("b"), F.col("vector").alias("there")), "b").join(queries, "a")
-                    .select("a", "b", _distance("query", "there").alias("distance"), F.lit(False).alias("seen")))
-        found = _stored(_nearest(found.withColumn("seen", F.lit(True)).unionByName(measured), beam), f"{folder}/search-{number}")
-    return found.select("a", "b", "distance")
+            for asked, wanted, ids, vectors in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+                if asked not in held:
+                    if len(held) == HELD:
+                        yield held.pop(next(iter(held))).edges()
+                    own = np.frombuffer(asked, np.int64)
+                    held[asked] = _Best(own, np.frombuffer(wanted, np.float64).reshape(len(own), -1), count)
+                own = np.frombuffer(ids, np.int64)
+                held[asked].add(own, np.frombuffer(vectors, np.float64).reshape(len(own), -1))
+        for best in held.values():
+            yield best.edges()
+
+    parts = max(1, min(nodes.count() // (8 * BLOCK), 100_000))
+    points = _stored(_blocks(nodes.repartition(parts)), f"{folder}/node-blocks")
+    asked = _stored(_blocks(queries), f"{folder}/query-blocks").toDF("asked", "wanted")
+    found = asked.crossJoin(points).mapInArrow(scan, "a long, b long, distance double")
+    return _nearest(found, count)
 
 
 def nearest_vectors(table: DataFrame, is_query: Column, count: int = 10, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
-    """The ``count`` nearest other rows found for every row with ``is_query``.
+    """The ``count`` nearest other rows of every row with ``is_query``.
 
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score`` (the distance); ties go to the
     smaller id. ``is_query`` is a condition on ``id``. Vectors that are null or zero, hold null or
@@ -171,11 +134,9 @@ def nearest_vectors(table: DataFrame, is_query: Column, count: int = 10, id_col:
     nodes = _stored(first.where("copy = 1").select("id", "vector"), f"{folder}/nodes")
     members = first.join(nodes.select(F.col("id").alias("node"), "vector"), "vector").select("node", "id")
 
-    edges = build_graph(nodes, folder)
     asked = vectors.where(is_query).select(F.col("id").alias("query_id"), "vector").join(nodes.select(F.col("id").alias("a"), "vector"), "vector")
-    asked = _stored(asked.select("query_id", "a", F.col("vector").alias("query")), f"{folder}/asked")
-    starts = asked.select("a", "query").dropDuplicates(["a"])
-    near = _nearest(search_graph(starts, nodes, edges, folder), count + 1)
+    asked = _stored(asked.select("query_id", "a"), f"{folder}/asked")
+    near = nearest_nodes(nodes.join(asked, F.col("id") == F.col("a"), "left_semi"), nodes, folder, count + 1)
     # Copies of a query vector share one answer, less the query itself.
     answers = near.join(members, F.col("b") == F.col("node")).select("a", "id", "distance")
     answers = _nearest(answers, count + 1, other="id")

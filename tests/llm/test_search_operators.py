@@ -4,6 +4,7 @@ import re
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -96,6 +97,20 @@ def test_nearest_vectors(spark):
     assert neighbours.nearest_vectors(table.limit(0), F.col("id") == 0).count() == 0
 
 
+def test_nearest_vectors_misses_none_without_clusters(spark):
+    random = np.random.default_rng(9)
+    points = random.normal(size=(20_000, 64)).astype(np.float32)
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    table = spark.createDataFrame(pa.table({"vec_id": np.arange(len(points)), "embedding": pa.array(list(points))}))
+    found = defaultdict(set)
+    for r in neighbours.nearest_vectors(table, F.col("id") % 200 == 0).collect():
+        found[r["query_id"]].add(r["vec_id"])
+    exact = points.astype(np.float64)
+    for query in range(0, len(points), 200):
+        distance = ((exact - exact[query]) ** 2).sum(axis=1)
+        assert found[query] == set(np.argsort(distance)[1:11].tolist())
+
+
 def test_url_rules_and_classifier(spark):
     # Addresses made up for this test.
     rules = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block"}
