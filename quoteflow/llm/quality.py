@@ -1,9 +1,10 @@
 """Quality rules whose cutoffs keep wrongly rejected documents under a set share.
 
-Documents that people labelled good show how many of them a cutoff would reject. A cutoff is used
-only if an exact binomial test shows, for its stratum, that its true rate of false rejections is
-at most the allowed one; dividing the error level by the number of tests makes that hold for all
-cutoffs of all strata at once. All steps are built-in column expressions.
+Documents that people labelled good show how many of them a set of cutoffs would reject. Each
+stratum tightens its cutoffs one step at a time, in a fixed order from loose to strict, as long as
+an exact binomial test shows that all of them together reject few enough good documents. Since
+the order is fixed, the steps don't have to share the error level. All steps are built-in column
+expressions.
 """
 
 from __future__ import annotations
@@ -59,7 +60,7 @@ def measure(docs: DataFrame, text_col: str = "text") -> DataFrame:
     return counted.select(*kept, *MEASURES, failed.alias("base_failed"))
 
 
-def _binomial_tail(rejected: str, total: str, rate: float) -> Column:
+def _binomial_tail_sql(rejected: str, total: str, rate: float) -> str:
     """Probability of at most ``rejected`` successes in ``total`` trials of the given rate."""
     odds = math.log(rate / (1 - rate))
     step = f"""aggregate(sequence(1, {rejected}), struct({total} * {math.log1p(-rate)!r}D as term, {total} * {math.log1p(-rate)!r}D as total),
@@ -67,32 +68,63 @@ def _binomial_tail(rejected: str, total: str, rate: float) -> Column:
             greatest(s.total, s.term + ln(({total} - i + 1) / i) + {odds!r}D)
             + log1p(exp(-abs(s.total - s.term - ln(({total} - i + 1) / i) - {odds!r}D))) as total), s -> exp(s.total))"""
     # More rejections than expected at that rate can't pass any test.
-    return F.expr(f"case when {rejected} = 0 then exp({total} * {math.log1p(-rate)!r}D) when {rejected} >= {total} * {rate!r}D then 1D else {step} end")
+    return f"case when {rejected} = 0 then exp({total} * {math.log1p(-rate)!r}D) when {rejected} >= {total} * {rate!r}D then 1D else {step} end"
+
+
+def _binomial_tail(rejected: str, total: str, rate: float) -> Column:
+    return F.expr(_binomial_tail_sql(rejected, total, rate))
+
+
+def _error_levels(error_level: float, steps: int) -> list[float]:
+    """Error level of a test after 0, 1, 2, ... failed ones.
+
+    As long as no test has failed, only the first unsafe set in the order can be accepted wrongly,
+    so each test may use nearly the whole level. After failures there is one such set for every
+    choice of the failed steps, and these share the rest.
+    """
+    later = len(RULES) - 1
+    return [0.9 * error_level, *(0.1 * error_level / later / math.comb(steps, k) for k in range(1, later + 1))]
 
 
 def safe_cutoffs(measured: DataFrame, labels: DataFrame, stratum_col: str, id_col: str = "doc_id", label_col: str = "quality",
                  max_false_rejection: float = 0.02, error_level: float = 0.05) -> DataFrame:
     """For every stratum and rule, the strictest cutoff that is proven safe.
 
-    Returns (stratum, rule, cutoff, n_good, n_rejected). The allowed rate is shared out over the
-    rules, so all rules together reject at most ``max_false_rejection`` of a stratum's good
-    documents, except with probability ``error_level`` over all strata. Only documents that pass
-    the base rules and whose label is 1 count. Strata with too few of them get no cutoff.
+    Returns (stratum, rule, cutoff, n_good, n_rejected); ``n_rejected`` of the stratum's good
+    documents fail at least one of its cutoffs. All rules together reject at most
+    ``max_false_rejection`` of a stratum's good documents, except with probability
+    ``error_level`` over all strata. A rule whose next cutoff isn't proven stays as it is, and the
+    others go on. Only documents that pass the base rules and whose label is 1 count. Strata
+    with too few of them get no cutoff.
     """
-    tests = sum(len(cutoffs) for _, cutoffs in RULES.values())
-    rate = max_false_rejection / len(RULES)
+    loosest_first = [sorted(cutoffs, reverse=True) for _, cutoffs in RULES.values()]
+    steps = [(k, level) for level in range(1, max(map(len, loosest_first)) + 1) for k, own in enumerate(loosest_first) if level <= len(own)]
     good = labels.where(F.col(label_col) == 1).select(F.col(id_col).alias("__id")).distinct()
     held = measured.where(~F.col("base_failed")).join(good, F.col(f"`{id_col}`") == F.col("__id"), "left_semi")
-    rejections = [F.sum(F.when(F.expr(rate_of) > cutoff, 1).otherwise(0)) for rate_of, cutoffs in RULES.values() for cutoff in cutoffs]
-    grid = [(rule, cutoff) for rule, (_, cutoffs) in RULES.items() for cutoff in cutoffs]
-    counts = held.groupBy(F.col(f"`{stratum_col}`").alias("stratum")).agg(F.count("*").alias("n_good"), F.array(*rejections).alias("__all"))
-    strata = counts.agg(F.count("*").alias("__strata"))
-    cases = F.array(*(F.struct(F.lit(rule).alias("rule"), F.lit(cutoff).alias("cutoff"), F.col("__all")[k].alias("n_rejected")) for k, (rule, cutoff) in enumerate(grid)))
+    # How many of each rule's cutoffs a document fails says which levels reject it.
+    failed = [sum((F.when(F.expr(rate_of) > cutoff, 1).otherwise(0) for cutoff in cutoffs), F.lit(0)).alias(f"f{k}") for k, (rate_of, cutoffs) in enumerate(RULES.values())]
+    names = [f"f{k}" for k in range(len(RULES))]
+    cells = held.select(F.col(f"`{stratum_col}`").alias("stratum"), *failed).groupBy("stratum", *names).agg(F.count("*").alias("n"))
+    # A stratum has at most as many cells as there are combinations of cutoffs.
+    counts = cells.groupBy("stratum").agg(F.sum("n").alias("n_good"), F.collect_list(F.struct(*names, "n")).alias("__cells"))
+    strata = cells.agg(F.count_distinct(F.struct("stratum")).alias("__strata"))
+
+    rejects = " or ".join(f"c.f{k} + tried[{k}] > {len(own)}" for k, own in enumerate(loosest_first))
+    levels = ", ".join(f"{x!r}D" for x in _error_levels(error_level, len(steps)))
+    walk = f"""aggregate(array({", ".join(f"named_struct('rule', {k}, 'level', {level})" for k, level in steps)}),
+        named_struct('levels', array_repeat(0, {len(RULES)}), 'open', array_repeat(true, {len(RULES)}), 'failures', 0, 'n_rejected', 0L),
+        (w, step) -> case when not w.open[step.rule] then w else transform(
+            transform(array(transform(w.levels, (l, k) -> if(k = step.rule, step.level, l))), tried ->
+                named_struct('levels', tried, 'n_rejected', aggregate(__cells, 0L, (n, c) -> n + if({rejects}, c.n, 0L)))),
+            t -> if({_binomial_tail_sql("t.n_rejected", "n_good", max_false_rejection)} <= array({levels})[w.failures] / __strata,
+                named_struct('levels', t.levels, 'open', w.open, 'failures', w.failures, 'n_rejected', t.n_rejected),
+                named_struct('levels', w.levels, 'open', transform(w.open, (o, k) -> o and k <> step.rule), 'failures', w.failures + 1, 'n_rejected', w.n_rejected)))[0] end)"""
     # One row with the number of strata.
-    tested = counts.join(F.broadcast(strata)).select("stratum", "n_good", "__strata", F.inline(cases))
-    proven = tested.where(_binomial_tail("n_rejected", "n_good", rate) <= error_level / (tests * F.col("__strata")))
-    return (proven.groupBy("stratum", "rule").agg(F.min(F.struct("cutoff", "n_good", "n_rejected")).alias("best"))
-            .select("stratum", "rule", "best.*"))
+    walked = counts.join(F.broadcast(strata)).select("stratum", "n_good", F.expr(walk).alias("__end"))
+    chosen = F.array(*(F.struct(F.lit(rule).alias("rule"), F.get(F.array(*map(F.lit, own)), F.col("__end.levels")[k] - 1).alias("cutoff"))
+                       for k, (rule, own) in enumerate(zip(RULES, loosest_first, strict=True))))
+    return (walked.select("stratum", "n_good", F.col("__end.n_rejected").alias("n_rejected"), F.inline(chosen)).where("cutoff is not null")
+            .select("stratum", "rule", "cutoff", "n_good", "n_rejected"))
 
 
 def judge(measured: DataFrame, cutoffs: DataFrame, stratum_col: str) -> DataFrame:

@@ -139,6 +139,20 @@ def test_cutoffs_reject_junk_and_spare_good_documents(spark):
     measured.unpersist()
 
 
+def test_cutoffs_of_small_strata(spark):
+    good = " ".join(f"w{i}" for i in range(60))
+    junk = " ".join(f"w{i}$" if i % 3 == 0 else f"w{i}" for i in range(60))
+    rows = [(i, junk if i % 11 == 0 else good, "abcd"[i % 4]) for i in range(1100)]
+    # Good documents of this language are all in capitals, so that rule can't be used there.
+    rows += [(i, (junk if i % 11 == 0 else good).upper(), "loud") for i in range(1100, 2200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    labels = docs.selectExpr("doc_id", "cast(doc_id % 11 != 0 as int) as quality")
+    measured = quality.measure(docs).drop("text").cache()
+    judged = quality.judge(measured, quality.safe_cutoffs(measured, labels, "lang"), "lang")
+    assert judged.where("kept = (doc_id % 11 = 0)").count() == 0
+    measured.unpersist()
+
+
 def test_token_files(spark, docs, tmp_path):
     tokenizers = pytest.importorskip("tokenizers")
     path = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
