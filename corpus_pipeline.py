@@ -8,6 +8,7 @@ next one, so a lost executor costs at most one stage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quoteflow.llm import lines, mixing, packing, quality, similar
 from quoteflow.session import fresh_dir, read_table
@@ -36,8 +37,16 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pack the documents into training sequences."""
-    return packing.pack_documents(docs)
+    """Pack the documents into training sequences, in the order of the files that hold them.
+
+    Spark reads large files first, so the order is restored from file names and row numbers.
+    Sorting the sequences by ``position`` gives the order of the corpus.
+    """
+    # Names have at least five digits, so their text sorts wrongly from 100,000 files on.
+    number = F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).try_cast("long")
+    placed = docs.select("*", number.alias("__file"), F.col("_metadata.file_name").alias("__name"), F.col("_metadata.row_index").alias("__row"))
+    ordered = placed.repartitionByRange("__file", "__name", "__row").sortWithinPartitions("__file", "__name", "__row")
+    return packing.pack_documents(ordered).withColumn("position", F.monotonically_increasing_id())
 
 
 STAGES = [

@@ -115,7 +115,8 @@ def pack_documents(docs: DataFrame, capacities: Sequence[int] = (2048, 4096, 819
             yield from packed(parts)
 
     def packed(parts: list[tuple[int | None, int, bytes, bytes]]) -> Iterator[pa.RecordBatch]:
-        bins = best_fit([len(p[2]) + len(p[3]) for p in parts], capacities)
+        # A sequence takes the place of its longest part, which comes first in it.
+        bins = sorted(best_fit([len(p[2]) + len(p[3]) for p in parts], capacities), key=lambda b: b[1][0])
         texts = [b"".join(parts[i][2] + parts[i][3] for i in own) for _, own in bins]
         spans = [[{"doc_id": parts[i][0], "start": parts[i][1], "length": len(parts[i][2])} for i in own] for _, own in bins]
         kind = pa.list_(pa.struct([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64())]))
