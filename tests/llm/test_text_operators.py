@@ -69,6 +69,16 @@ def test_mix_keeps_every_row_and_its_shares(spark):
     assert mixing.mix_sources(docs.limit(0), shares).count() == 0
 
 
+def test_mix_weighs_every_one_of_many_sources(spark):
+    # 800 sources of 8 documents and 800 of 2, so 8 ** 0.7 to 2 ** 0.7 while both last.
+    docs = spark.range(8000).selectExpr("id as doc_id", "repeat('t', 999) as text", "if(id < 6400, concat('big', id % 800), concat('small', id % 800)) as source")
+    mixed = mixing.mix_sources(docs, mixing.tempered_shares(docs), block_chars=1000).orderBy("mix_slot", "mix_offset").collect()
+    assert sorted(r["doc_id"] for r in mixed) == list(range(8000))
+    for first in (0, 1000, 2000, 3000):
+        big = sum(r["source"].startswith("big") for r in mixed[first:first + 1000])
+        assert big / 1000 == pytest.approx(4**0.7 / (1 + 4**0.7), abs=0.06)
+
+
 def test_mix_of_odd_rows(docs):
     assert mixing.mix_sources(docs, mixing.tempered_shares(docs)).count() == len(ROWS)
 
