@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quoteflow.llm import languages, lines, mixing, neighbours, packing, quality, similar, token_files, urls
+from quoteflow.llm import importance, languages, lines, mixing, neighbours, packing, quality, similar, token_files, urls
 from quoteflow.session import fresh_dir, read_table
 
 
@@ -66,3 +66,10 @@ def url_filter_query(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors_query(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest vectors of every hundredth one."""
     return neighbours.nearest_vectors(read_table(spark, folder, "embeddings"), F.col("id") % 100 == 0)
+
+
+def drawn_documents_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Weight, score and rank of every document in a draw that resembles the benchmark texts."""
+    docs, target = read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")
+    drawn = importance.draw_documents(docs, target, percent=10, min_words=20, seed=2024, keep=["doc_id"])
+    return drawn.select("doc_id", "n_features", "weight", "score", F.col("rank").cast("long").alias("rank"))
