@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quoteflow.llm import importance, languages, lines, mixing, neighbours, packing, quality, similar, token_files, urls
+from quoteflow.llm import importance, languages, lines, mixing, neighbours, packing, quality, similar, token_files, urls, warc
 from quoteflow.session import fresh_dir, read_table
 
 
@@ -73,3 +73,14 @@ def drawn_documents_query(spark: SparkSession, folder: str) -> DataFrame:
     docs, target = read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")
     drawn = importance.draw_documents(docs, target, percent=10, min_words=20, seed=2024, keep=["doc_id"])
     return drawn.select("doc_id", "n_features", "weight", "score", F.col("rank").cast("long").alias("rank"))
+
+
+def archived_pages_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages as WARC archives and return per page what the archives hold."""
+    out = fresh_dir(spark, "archives")
+    warc.write_archives(read_table(spark, folder, "pages"), out, min_bytes=0)
+    captures = warc.assemble_captures(warc.read_records(spark, out, payloads=False))
+    about = F.col("metadata")[0]["fields"]
+    return captures.select(
+        about["page-id"].cast("long").alias("page_id"), "response.payload_bytes", "response.payload_digest",
+        F.col("response.type").alias("record_type"), about["refers-to-page"].cast("long").alias("refers_to"))

@@ -33,7 +33,7 @@ _ENTRY = np.dtype([("packed", "<u4"), ("size", "<u4"), ("check", "<u4")])
 NO_ID = -(1 << 63)
 
 
-def _filesystem(path: str) -> tuple[fs.FileSystem, str]:
+def filesystem(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(path if "://" in path or path.startswith("file:") else f"file://{path}")
 
 
@@ -105,7 +105,7 @@ def write_token_files(docs: DataFrame, out: str, tokenizer_path: str, end_id: in
     files = max(1, -(-docs.count() // documents_per_file))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, folder = _filesystem(out)
+        store, folder = filesystem(out)
         number = TaskContext.get().partitionId()
         path, writer, total = f"{folder}/{number:06d}-{uuid.uuid4().hex}.zst", None, 0
         partial = f"{path}.partial"
@@ -154,7 +154,7 @@ def _scan(spark: SparkSession, out: str, value, kind, columns: str) -> DataFrame
     files = manifest.withColumn("base", F.coalesce(F.sum("n_tokens").over(before), F.lit(0))).select("path", "base")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, folder = _filesystem(out)
+        store, folder = filesystem(out)
         for path, base in ((p, b) for batch in batches for p, b in zip(*(c.to_pylist() for c in batch.columns), strict=True)):
             with store.open_input_file(f"{folder}/{path}") as source:
                 file = TokenFile(source)
@@ -176,7 +176,7 @@ def _scan(spark: SparkSession, out: str, value, kind, columns: str) -> DataFrame
 
 def read_documents(path: str, positions: list[int]) -> list[np.ndarray]:
     """Token ids of single documents of one file, decompressing nothing else."""
-    store, name = _filesystem(path)
+    store, name = filesystem(path)
     with store.open_input_file(name) as source:
         file = TokenFile(source)
         return [file.tokens(k) for k in positions]
