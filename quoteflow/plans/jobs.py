@@ -22,7 +22,7 @@ from quoteflow.operators.html_tables import extract_rows, page_rejects, read_pag
 from quoteflow.operators.payloads import decode_documents, document_rows
 from quoteflow.operators.raw_zone import current_raw_zone
 from quoteflow.operators.warehouse import in_window, split_incoming
-from quoteflow.schemas import CLEANED_ZONE_SCHEMA, RAW_COLUMNS, WAREHOUSE_COLUMNS
+from quoteflow.schemas import RAW_COLUMNS, WAREHOUSE_COLUMNS
 from quoteflow.sources import warehouse_files, zones
 
 log = logging.getLogger(__name__)
@@ -39,6 +39,11 @@ def _latest_source_per_group(rows: DataFrame, group: list[str], rank: list[str])
     return rows.join(best, group + rank, "left_semi")
 
 
+def latest_page_rows(rows: DataFrame, group: list[str]) -> DataFrame:
+    """Extracted rows of each group's latest fetched page that has any (ties: greatest page id)."""
+    return _latest_source_per_group(rows, group, ["fetched_at", "page_id"])
+
+
 # ---------------------------------------------------------------- extraction
 
 
@@ -77,7 +82,11 @@ def write_snapshot(spark: SparkSession, pages: DataFrame, root: str) -> DataFram
     Per (index_code, request_stamp) the latest fetch wins, as a rerun overwrites
     the snapshot. Returns the snapshot read back.
     """
-    rows, _, _ = extract_quotes(pages, keep=["index_code", "fetched_at", "range_text"])
+    return snapshot_rows(spark, extract_rows(read_pages(pages), keep=["index_code", "fetched_at", "range_text"]), root)
+
+
+def snapshot_rows(spark: SparkSession, rows: DataFrame, root: str) -> DataFrame:
+    """Write extracted rows (with index_code, fetched_at and range_text) as ``write_snapshot`` does."""
     stamped = rows.withColumn("request_stamp", request_stamp(F.col("range_text")))
     kept = _latest_source_per_group(stamped, ["index_code", "request_stamp"], ["fetched_at", "page_id"])
     cols = ["page_id", "row_idx", *RAW_COLUMNS]
@@ -183,7 +192,7 @@ def load_cleaned_days(
     Order of work: check missing days (``on_missing='fail'`` raises before any
     write); clean the window's current raw files (and, with ``write_cleaned_zone``,
     write them to the cleaned zone and load from there); split accepted rows from rows whose record date is not their batch
-    date; stage the new month partitions; only then overwrite them in the table.
+    date; write the touched months anew; only then switch the table to them.
     Returns (table read back, rejects, counts).
     """
     cur = current_raw_zone(landed)
@@ -200,7 +209,7 @@ def load_cleaned_days(
     cleaned = cleaned.persist(StorageLevel.MEMORY_AND_DISK)
     accepted, rejects = split_incoming(cleaned)
     replaced = cleaned.select("index_code", "batch_date").distinct()
-    counts = warehouse_files.replace_days(spark, warehouse_path, accepted.select(*WAREHOUSE_COLUMNS), replaced, f"{work_root}/staging-{uuid.uuid4().hex[:12]}")
+    counts = warehouse_files.replace_days(spark, warehouse_path, accepted, replaced)
     log.info("loaded window %s..%s: %s", start, end, counts)
     return warehouse_files.read_table(spark, warehouse_path), rejects, counts
 
@@ -210,10 +219,6 @@ def seed_warehouse(history: DataFrame, warehouse_path: str) -> None:
     warehouse_files.write_table(history.select(*WAREHOUSE_COLUMNS), warehouse_path)
 
 
-def cleaned_schema() -> T.StructType:
-    return CLEANED_ZONE_SCHEMA
-
-
 # -------------------------------------------------------------- daily run
 
 
@@ -246,12 +251,12 @@ def daily_refresh(
 ):
     """Extract the business day's pages, land, clean and load that day for every index.
 
-    Pages asked for exactly the business date B ('B - B') are used; per index the
-    latest fetch (ties: greatest page id) supplies the day. Its rows are saved as
-    a snapshot and in the raw zone, cleaned into the cleaned zone, and the
-    index's warehouse rows dated B are replaced by the rows dated B (a page with
-    only the placeholder row empties the day). Returns (table read back, row
-    rejects, page rejects, business date).
+    Pages asked for exactly the business date B ('B - B') are read once. Those without rows are
+    rejects: they neither empty a day nor hide an earlier page. Per index the latest fetched of the
+    others (ties: greatest page id) supplies the day. Its rows are saved as a snapshot and in the
+    raw zone, cleaned into the cleaned zone, and the index's warehouse rows dated B are replaced by
+    the rows dated B (a page with only the placeholder row empties the day). Returns (table read
+    back, row rejects, page rejects, business date).
     """
     from quoteflow.functions.dates import site_range_text
 
@@ -259,11 +264,11 @@ def daily_refresh(
     if b is None:
         return warehouse_files.read_table(spark, warehouse_path), None, None, None
     day = F.lit(b)
-    day_pages = pages.where(F.col("range_text") == site_range_text(day, day))
-    chosen = _latest_source_per_group(day_pages.select("index_code", "fetched_at", "page_id"), ["index_code"], ["fetched_at", "page_id"])
-    chosen_pages = day_pages.join(chosen.select("page_id"), "page_id", "left_semi")
-    write_snapshot(spark, chosen_pages, f"{work_root}/snapshots")
-    rows, rejected_pages, parsed = extract_quotes(chosen_pages, keep=["index_code"])
+    parsed_path = f"{work_root}/pages-{uuid.uuid4().hex[:12]}"
+    read_pages(pages.where(F.col("range_text") == site_range_text(day, day))).write.parquet(parsed_path)
+    parsed = spark.read.parquet(parsed_path)
+    rows = latest_page_rows(extract_rows(parsed, keep=["index_code", "fetched_at", "range_text"]), ["index_code"])
+    snapshot_rows(spark, rows, f"{work_root}/snapshots")
     stamp = F.date_format(day, "yyyyMMdd")
     landed = rows.select(
         F.concat(F.lit("stg_"), F.lower("index_code"), F.lit("_history/"), stamp, F.lit(".csv")).alias("object_key"),
@@ -273,12 +278,9 @@ def daily_refresh(
         day.alias("batch_date"),
     )
     zones.write_raw_zone(landed, f"{work_root}/raw", ["index_code", "batch_date"])
-    cleaned = clean_quotes(landed)
-    zones.write_cleaned_zone(cleaned, f"{work_root}/cleaned")
+    zones.write_cleaned_zone(clean_quotes(landed), f"{work_root}/cleaned")
     cleaned_back = zones.read_cleaned_zone(spark, f"{work_root}/cleaned", b, b)
     accepted, row_rejects = split_incoming(cleaned_back)
-    replaced = chosen_pages.select("index_code", day.alias("batch_date")).distinct()
-    warehouse_files.replace_days(spark, warehouse_path, accepted.select(*WAREHOUSE_COLUMNS), replaced, f"{work_root}/staging-{uuid.uuid4().hex[:12]}")
-    parsed.unpersist()
+    warehouse_files.replace_days(spark, warehouse_path, accepted, rows.select("index_code", day.alias("batch_date")))
     log.info("daily refresh for business date %s done", b)
-    return warehouse_files.read_table(spark, warehouse_path), row_rejects, rejected_pages, b
+    return warehouse_files.read_table(spark, warehouse_path), row_rejects, page_rejects(parsed), b

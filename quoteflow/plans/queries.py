@@ -373,10 +373,6 @@ def land_raw_query(spark, folder):
     return out
 
 
-def warehouse_table(spark, path) -> DataFrame:
-    return warehouse_files.read_table(spark, path)
-
-
 # ------------------------------------------------------------------- JDBC
 
 

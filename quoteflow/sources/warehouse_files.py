@@ -1,20 +1,21 @@
-"""The warehouse table as a Parquet dataset partitioned by the month of RECORDED_DATE.
+"""The warehouse table as Parquet files, one folder per month of RECORDED_DATE, in versions.
 
-Month partitions keep files large for a daily series (one row per index and
-day) while still letting a load rewrite only the months it touches.
+``{path}/versions`` has one row per version of the table: the folder that holds each month. A load
+writes the months it touches into new folders, and only then adds a version that names them next to
+the untouched ones. Files of a version are never changed, so a load that fails at any point leaves
+the table as it was, and readers see either the old or the new version. Earlier versions stay
+readable; nothing deletes their files. Loads into one table must not overlap.
 
-Whole (index, day) pairs are replaced in two phases: the new content of every
-affected month partition is first staged in a folder of its own (if anything
-fails there, the table is untouched), then copied over the table with dynamic
-partition overwrite. A month left with no rows at all is overwritten with an
-empty file set. NULL-dated rows live in the default partition and are never
-touched.
+Months keep files large for a daily series (one row per index and day), and a load reads and writes
+only those it touches. Rows without a date have a folder of their own.
 """
 
 from __future__ import annotations
 
 import logging
+import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,62 +25,85 @@ from quoteflow.sources.zones import cluster_by
 
 log = logging.getLogger(__name__)
 
-PARTITION = "load_month"
+_MONTH = "load_month"
+#: The month of rows without a date.
+_UNDATED = "none"
+_VERSIONS = "version long, folders map<string,string>"
 
 
 def _month(c):
-    return F.trunc(c, "month")
+    return F.coalesce(F.date_format(c, "yyyy-MM"), F.lit(_UNDATED))
 
 
-def _to_storage(df: DataFrame) -> DataFrame:
-    return df.select(*WAREHOUSE_COLUMNS, _month(F.col("RECORDED_DATE")).alias(PARTITION))
+def _version(spark: SparkSession, path: str, number: int | None = None) -> tuple[int, dict[str, str]]:
+    """Number and month folders of the newest version, or of the given one; (0, {}) if there is none."""
+    try:
+        versions = spark.read.schema(_VERSIONS).parquet(f"{path}/versions")
+        wanted = versions if number is None else versions.where(F.col("version") == number)
+        row = wanted.orderBy(F.desc("version")).first()
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        row = None
+    return (row["version"], row["folders"]) if row else (0, {})
 
 
-def _write(df: DataFrame, path: str, dynamic: bool) -> None:
-    w = cluster_by(_to_storage(df), [PARTITION]).write.mode("overwrite").partitionBy(PARTITION)
-    # Set either way: the session may have another default.
-    w.option("partitionOverwriteMode", "dynamic" if dynamic else "static").parquet(path)
+def _publish(spark: SparkSession, path: str, version: int, folders: dict[str, str]) -> None:
+    """Add a version. Its single file appears in one step, which is what switches readers over."""
+    row = spark.createDataFrame([(version, folders)], _VERSIONS)
+    row.coalesce(1).write.mode("append").parquet(f"{path}/versions")
+
+
+def _write_months(df: DataFrame, path: str) -> dict[str, str]:
+    """Write rows into a new folder per month and return the folders by month."""
+    root = f"data/{uuid.uuid4().hex}"
+    rows = df.select(*WAREHOUSE_COLUMNS, _month(F.col("RECORDED_DATE")).alias(_MONTH))
+    cluster_by(rows, [_MONTH]).write.partitionBy(_MONTH).parquet(f"{path}/{root}")
+    schema = T.StructType([*WAREHOUSE_SCHEMA.fields, T.StructField(_MONTH, T.StringType())])
+    # There are as many months as the window or the table has, so the driver may hold them.
+    months = df.sparkSession.read.schema(schema).parquet(f"{path}/{root}").select(_MONTH).distinct().collect()
+    return {m: f"{root}/{_MONTH}={m}" for (m,) in months}
+
+
+def _read_folders(spark: SparkSession, path: str, folders: list[str]) -> DataFrame:
+    if not folders:
+        return spark.createDataFrame([], WAREHOUSE_SCHEMA)
+    return spark.read.schema(WAREHOUSE_SCHEMA).parquet(*[f"{path}/{f}" for f in folders])
 
 
 def write_table(df: DataFrame, path: str) -> None:
-    """Write warehouse rows as a new table at ``path`` (one folder per month)."""
-    _write(df, path, dynamic=False)
+    """Make ``df`` the whole content of the table at ``path``, creating the table if need be."""
+    number, _ = _version(df.sparkSession, path)
+    _publish(df.sparkSession, path, number + 1, _write_months(df, path))
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read the warehouse table with its declared schema, columns in table order."""
-    schema = T.StructType(WAREHOUSE_SCHEMA.fields + [T.StructField(PARTITION, T.DateType())])
-    return spark.read.schema(schema).parquet(path).select(*WAREHOUSE_COLUMNS)
+def read_table(spark: SparkSession, path: str, version: int | None = None) -> DataFrame:
+    """The newest version of the table, or an earlier one, with columns in table order."""
+    number, folders = _version(spark, path, version)
+    if not number:
+        raise ValueError(f"no such table or version: {path}, {version or 'newest'}")
+    return _read_folders(spark, path, sorted(folders.values()))
 
 
-def replace_days(
-    spark: SparkSession, path: str, accepted: DataFrame, replaced_days: DataFrame, staging: str
-) -> dict:
+def replace_days(spark: SparkSession, path: str, accepted: DataFrame, replaced_days: DataFrame) -> dict[str, int]:
     """Replace (index_code, batch_date) pairs of the table with ``accepted`` rows.
 
-    ``replaced_days`` lists the pairs; ``accepted`` holds warehouse rows whose
-    RECORDED_DATE is one of those days. ``staging`` must be a new folder.
-    Returns the counts of the load.
+    ``replaced_days`` lists the pairs; ``accepted`` holds warehouse rows whose RECORDED_DATE is one
+    of those days. Returns how many days were replaced and how many rows were appended.
     """
-    # The keys are bounded by the window's days times the indices; they are used
-    # by the staging join, the empty-month check and the counts, so keep them.
+    # The keys are bounded by the window's days times the indices. They are used several times.
     keys = replaced_days.select("index_code", F.col("batch_date").alias("RECORDED_DATE")).distinct().persist()
-    months = keys.select(_month(F.col("RECORDED_DATE")).alias(PARTITION)).distinct()
-    current = spark.read.schema(T.StructType(WAREHOUSE_SCHEMA.fields + [T.StructField(PARTITION, T.DateType())])).parquet(path)
-    affected = current.join(months, PARTITION, "left_semi")
-    kept = affected.join(keys, ["index_code", "RECORDED_DATE"], "left_anti")
-    staged = kept.select(*WAREHOUSE_COLUMNS).unionByName(accepted.select(*WAREHOUSE_COLUMNS))
-    # Phase 1: stage. The table is only read here.
-    _write(staged, staging, dynamic=False)
-    staged_back = read_table(spark, staging)
-    # Phase 2: commit the staged month partitions over the table.
-    _write(staged_back, path, dynamic=True)
-    # Months whose every row was removed (rare): overwrite their folders with no rows.
-    emptied = months.join(_to_storage(staged_back).select(PARTITION).distinct(), PARTITION, "left_anti")
-    empty_months = [r[PARTITION] for r in emptied.collect()]
-    for m in empty_months:
-        spark.createDataFrame([], WAREHOUSE_SCHEMA).write.mode("overwrite").parquet(f"{path}/{PARTITION}={m.isoformat()}")
-    counts = {"days_replaced": keys.count(), "months_emptied": len(empty_months)}
-    keys.unpersist()
+    try:
+        touched = {r["month"]: r["n"] for r in keys.groupBy(_month(F.col("RECORDED_DATE")).alias("month")).agg(F.count(F.lit(1)).alias("n")).collect()}
+        number, folders = _version(spark, path)
+        stored = _read_folders(spark, path, [folders[m] for m in sorted(touched) if m in folders])
+        kept = stored.join(keys, ["index_code", "RECORDED_DATE"], "left_anti").select(*WAREHOUSE_COLUMNS)
+        written = _write_months(kept.unionByName(accepted.select(*WAREHOUSE_COLUMNS)), path) if touched else {}
+        if touched:
+            _publish(spark, path, number + 1, {m: f for m, f in folders.items() if m not in touched} | written)
+        appended = _read_folders(spark, path, sorted(written.values())).join(keys, ["index_code", "RECORDED_DATE"], "left_semi")
+        counts = {"days_replaced": sum(touched.values()), "rows_appended": appended.count()}
+    finally:
+        keys.unpersist()
     log.info("warehouse load into %s: %s", path, counts)
     return counts

@@ -130,7 +130,7 @@ def start_load_on_arrival(lines: DataFrame, warehouse_path: str, work: str, chec
     batch id and file month, (2) finds the (index, day) pairs it touched, (3)
     rebuilds those days from the current version of every file of the day in
     the store, whatever order versions arrived in, and (4) replaces them in the
-    warehouse through staging; lines of another day than their file go to
+    warehouse; lines of another day than their file go to
     ``{work}/rejects``. Replaying a batch rewrites the same store folder
     and the same days, so the result does not change.
     """
@@ -156,8 +156,6 @@ def start_load_on_arrival(lines: DataFrame, warehouse_path: str, work: str, chec
         cleaned = clean_quotes(latest_versions(day_lines))
         accepted, rejects = split_incoming(cleaned)
         rejects.write.mode("overwrite").parquet(f"{work}/rejects/batch_id={batch_id}")
-        warehouse_files.replace_days(
-            spark, warehouse_path, accepted.select(*WAREHOUSE_COLUMNS), changed, f"{work}/staging/{batch_id}-{uuid.uuid4().hex[:8]}"
-        )
+        warehouse_files.replace_days(spark, warehouse_path, accepted, changed)
 
     return _available_now(lines.writeStream.foreachBatch(each), checkpoint).start()

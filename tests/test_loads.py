@@ -93,6 +93,40 @@ def test_fail_mode_leaves_target_unchanged(spark):
     assert same_multiset(got, want), diff(got, want)
 
 
+@pytest.mark.parametrize("step", ["_write_months", "_publish"])
+def test_failed_load_leaves_the_old_version(spark, tmp_path, monkeypatch, step):
+    path = f"{tmp_path}/wh"
+    warehouse_files.write_table(_target(spark), path)
+    real = getattr(warehouse_files, step)
+
+    def failing(*args):
+        # Writing months fails after its files are there, publishing before.
+        if step == "_write_months":
+            real(*args)
+        raise RuntimeError("failed on purpose")
+
+    accepted, days = _wh(spark, [("A", D2, 50.0)]), spark.createDataFrame([("A", D2), ("C", D3)], "index_code string, batch_date date")
+    monkeypatch.setattr(warehouse_files, step, failing)
+    with pytest.raises(RuntimeError):
+        warehouse_files.replace_days(spark, path, accepted, days)
+    assert same_multiset(_rows(warehouse_files.read_table(spark, path)), _rows(_target(spark)))
+    monkeypatch.setattr(warehouse_files, step, real)
+    assert warehouse_files.replace_days(spark, path, accepted, days) == {"days_replaced": 2, "rows_appended": 1}
+    assert same_multiset(_rows(warehouse_files.read_table(spark, path)), [("A", D1, 1.0), ("A", None, 9.0), ("B", D2, 5.0), ("A", D2, 50.0)])
+    assert same_multiset(_rows(warehouse_files.read_table(spark, path, version=1)), _rows(_target(spark)))
+
+
+def test_load_reads_and_writes_only_its_months(spark, tmp_path):
+    path, may = f"{tmp_path}/wh", dt.date(2024, 5, 2)
+    warehouse_files.write_table(_wh(spark, [("A", D1, 1.0), ("A", may, 2.0), ("A", None, 3.0)]), path)
+    _, before = warehouse_files._version(spark, path)
+    warehouse_files.replace_days(spark, path, _wh(spark, []), spark.createDataFrame([("A", may)], "index_code string, batch_date date"))
+    _, after = warehouse_files._version(spark, path)
+    assert after == {m: f for m, f in before.items() if m != "2024-05"} and len(after) == 2
+    with pytest.raises(ValueError):
+        warehouse_files.read_table(spark, f"{tmp_path}/none")
+
+
 def test_cleaned_zone_csv_round_trip_keeps_non_finite_values(spark):
     root = tempfile.mkdtemp(prefix="zone-") + "/cleaned"
     vals = [math.nan, math.inf, -math.inf, 1.2345678901234e13, None, 0.1]
