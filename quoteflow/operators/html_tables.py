@@ -20,6 +20,7 @@ from quoteflow.schemas import (
     ADJUSTED_PRICE_HEADER,
     BLANK_HEADER_POSITIONS,
     DEFAULT_TABLE_ID,
+    PLACEHOLDER_TEXT,
     RAW_COLUMNS,
 )
 
@@ -162,3 +163,44 @@ def filter_date_range(rows: DataFrame) -> DataFrame:
         & (F.col("range_start") <= F.col("range_end"))
         & F.col("recorded_date").between(F.col("range_start"), F.col("range_end"))
     )
+
+
+def page_layouts(parsed: DataFrame) -> DataFrame:
+    """Distinct header layouts of the fetched quote tables, and whether extraction can read them.
+
+    A layout is the upper-cased header with the number of cells in a row. ``first_page_id`` is its
+    earliest fetched page (ties: least id).
+    """
+    header = F.transform("header", lambda lvl: F.transform(lvl, upper_text))
+    pages = page_status(parsed).where(F.col("n_rows") > 0).select("page_id", "index_code", "fetched_at", header.alias("header"), "width")
+    grouped = pages.groupBy("header", "width").agg(
+        F.count(F.lit(1)).alias("pages"), F.count_distinct("index_code").alias("indices"),
+        F.min(F.struct("fetched_at", "page_id")).alias("first"), F.max("fetched_at").alias("last_fetched"))
+    readable = F.size(kept_positions(F.col("header"), F.col("width"))) == len(RAW_COLUMNS)
+    return grouped.select(
+        F.col("first.page_id").alias("first_page_id"), "header", "width", readable.alias("readable"), "pages", "indices",
+        F.col("first.fetched_at").alias("first_fetched"), "last_fetched")
+
+
+def refresh_report(parsed: DataFrame) -> DataFrame:
+    """What the daily refresh does with every index and scheduled day, and why it fails.
+
+    A page belongs to day D if it was asked for 'D - D'. The latest fetched page with rows decides:
+    ``loaded`` when it has rows dated D, ``no_trading`` when all its rows are the placeholder,
+    ``wrong_date`` otherwise. Without such a page the day is ``failed``, for the reason of its latest
+    page. ``parsed`` is read twice, so pass pages that are written or cached.
+    """
+    keys = ["index_code", "page_id", "fetched_at", "range_text"]
+    start, end = parse_range_text(F.col("range_text"))
+    asked = parsed.where(start == end)
+    date = F.col("RECORDED_DATE")
+    rows = extract_rows(asked, keep=["index_code", "fetched_at", "range_text"]).select(
+        *keys, F.lit(1).alias("row"), (parse_date(date) == start).alias("accepted"), date.eqNullSafe(F.lit(PLACEHOLDER_TEXT)).alias("placeholder"))
+    pages = status_with_width(asked).select(*keys, "reason")
+    per_page = pages.unionByName(rows, allowMissingColumns=True).groupBy(*keys).agg(
+        F.max("reason").alias("reason"), F.count("row").alias("rows"), F.count_if("accepted").alias("accepted"), F.min("placeholder").alias("closed"))
+    best = F.max_by(F.struct("reason", "rows", "accepted", "closed"), F.struct(F.col("rows") > 0, "fetched_at", "page_id"))
+    days = per_page.groupBy("index_code", start.alias("business_date")).agg(F.count(F.lit(1)).alias("pages"), best.alias("p"))
+    outcome = F.when(F.col("p.rows") == 0, "failed").when(F.col("p.accepted") > 0, "loaded").when(F.col("p.closed"), "no_trading").otherwise("wrong_date")
+    return days.select("index_code", "business_date", "pages", outcome.alias("outcome"), F.col("p.accepted").alias("rows_loaded"),
+                       F.when(F.col("p.rows") == 0, F.col("p.reason")).alias("reason"))

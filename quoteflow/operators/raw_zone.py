@@ -58,8 +58,8 @@ def first_row_value(zone: DataFrame) -> DataFrame:
     )
 
 
-def landing_rejects(cleaned_zone: DataFrame) -> DataFrame:
-    """Current-zone lines a load refuses, with the first reason that applies."""
+def landing_rejects(cleaned_zone: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Current-zone lines a load refuses, with the first reason that applies and the ``keep`` columns."""
     reason = (
         F.when(F.col("batch_date").isNull(), "bad_batch_date")
         .when(F.col("RECORDED_DATE").isNull(), "no_record_date")
@@ -73,6 +73,7 @@ def landing_rejects(cleaned_zone: DataFrame) -> DataFrame:
             "batch_date",
             F.col("RECORDED_DATE").alias("recorded_date"),
             reason.alias("reason"),
+            *(keep or []),
         )
         .where(F.col("reason").isNotNull())
     )
@@ -144,24 +145,3 @@ def quote_revisions(landed: DataFrame) -> DataFrame:
         )
         .where(F.col("distinct_scores") > 1)
     )
-
-
-def land_by_record_date(zone: DataFrame, rank_cols: list[str]) -> tuple[DataFrame, DataFrame]:
-    """Split raw rows by their own record date, the latest source winning per (index, day).
-
-    ``zone`` has index_code, the raw columns and the columns named in ``rank_cols``
-    (compared in order, greatest wins). Returns (kept rows with ``batch_date``,
-    rejected rows without a strict record date).
-    """
-    from quoteflow.functions.dates import parse_date
-
-    dated = zone.withColumn("batch_date", parse_date(F.col("RECORDED_DATE")))
-    rejects = dated.where(F.col("batch_date").isNull())
-    good = dated.where(F.col("batch_date").isNotNull())
-    winner = good.groupBy("index_code", "batch_date").agg(F.max(F.struct(*rank_cols)).alias("w"))
-    kept = good.join(
-        winner.select("index_code", "batch_date", *[F.col(f"w.{c}").alias(c) for c in rank_cols]),
-        ["index_code", "batch_date", *rank_cols],
-        "left_semi",
-    )
-    return kept, rejects

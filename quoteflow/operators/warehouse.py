@@ -270,3 +270,34 @@ def out_of_listing_rows(latest: DataFrame, catalog: DataFrame) -> DataFrame:
         F.col("delisted_on").isNotNull() & (F.col("recorded_date") > F.col("delisted_on")), "after_delisting"
     )
     return j.select("index_code", "recorded_date", "listed_on", "delisted_on", side.alias("side")).where(F.col("side").isNotNull())
+
+
+def repair_days(target: DataFrame, latest: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Warehouse rows mended from the latest landed quotes, and a report of the days that change.
+
+    A day that ever landed gets that quote as its only row. Other days keep every distinct row once,
+    so conflicting ones stay. Rows without a date stay once each unless all their values are NULL.
+    NULL equals NULL and NaN equals NaN. The report has index_code, recorded_date, the day's old
+    ``history_rows`` and an ``action``: ``added``, ``corrected``, ``collapsed`` (repeated rows
+    became one) or ``conflict`` (different rows that no landed quote settles).
+    """
+    landed = latest.select("index_code", F.col("recorded_date").alias("RECORDED_DATE"), *VALUE_COLUMNS)
+    distinct = target.groupBy(*WAREHOUSE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    empty = F.col("RECORDED_DATE").isNull() & F.forall(F.array(*VALUE_COLUMNS), lambda v: v.isNull())
+    kept = distinct.where(~empty).join(landed.select("index_code", "RECORDED_DATE"), ["index_code", "RECORDED_DATE"], "left_anti")
+    repaired = kept.select(*WAREHOUSE_COLUMNS).unionByName(landed)
+
+    # One aggregation of both sides' rows per day; a third of all rows in one index spread over its days.
+    values = F.struct(*VALUE_COLUMNS)
+    old = distinct.where(F.col("RECORDED_DATE").isNotNull()).select("index_code", "RECORDED_DATE", "copies", values.alias("old"))
+    new = landed.select("index_code", "RECORDED_DATE", values.alias("new"))
+    days = old.unionByName(new, allowMissingColumns=True).groupBy("index_code", F.col("RECORDED_DATE").alias("recorded_date")).agg(
+        F.coalesce(F.sum("copies"), F.lit(0)).alias("history_rows"), F.count("old").alias("kinds"),
+        F.max("old").alias("old"), F.max("new").alias("new"))
+    action = (
+        F.when(F.col("history_rows") == 0, "added")
+        .when(F.col("new").isNull() & (F.col("kinds") > 1), "conflict")
+        .when(F.col("new").isNotNull() & ((F.col("kinds") > 1) | ~F.col("old").eqNullSafe(F.col("new"))), "corrected")
+        .when(F.col("history_rows") > 1, "collapsed"))
+    report = days.select("index_code", "recorded_date", "history_rows", action.alias("action")).where(F.col("action").isNotNull())
+    return repaired, report

@@ -19,9 +19,10 @@ from pyspark.sql import types as T
 from quoteflow.functions.dates import landing_stamp, parse_date, request_stamp
 from quoteflow.operators.clean import clean_quotes
 from quoteflow.operators.html_tables import extract_rows, page_rejects, read_pages
+from quoteflow.operators.notices import filter_arrivals, unwrap_notifications
 from quoteflow.operators.payloads import decode_documents, document_rows
-from quoteflow.operators.raw_zone import current_raw_zone
-from quoteflow.operators.warehouse import in_window, split_incoming
+from quoteflow.operators.raw_zone import current_raw_zone, latest_landed_quotes
+from quoteflow.operators.warehouse import in_window, repair_days, split_incoming
 from quoteflow.schemas import RAW_COLUMNS, WAREHOUSE_COLUMNS
 from quoteflow.sources import warehouse_files, zones
 
@@ -214,6 +215,72 @@ def load_cleaned_days(
     return warehouse_files.read_table(spark, warehouse_path), rejects, counts
 
 
+def load_announced_files(
+    spark: SparkSession, landed: DataFrame, notices: DataFrame, catalog: DataFrame, warehouse_path: str
+) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Load exactly the raw files that arrival notices announce.
+
+    Whole (index, day) pairs of the announced files are replaced with their accepted rows. Announced
+    keys without a current, dated file change nothing, and repeated notices make no difference.
+    Returns the table read back and what was left out: ``bad_notices``, ``unannounced_files`` (dated
+    files without an accepted notice), ``absent_files`` (announced keys without a file) and
+    ``rejected_lines`` (dated another day than their file).
+    """
+    records, bad_notices = unwrap_notifications(notices)
+    announced = filter_arrivals(records, catalog).select("object_key").distinct()
+    zone = current_raw_zone(landed)
+    dated = zone.where(F.col("batch_date").isNotNull())
+    cleaned = clean_quotes(dated.join(announced, "object_key", "left_semi"))
+    accepted, rejected = split_incoming(cleaned)
+    warehouse_files.replace_days(spark, warehouse_path, accepted, cleaned.select("index_code", "batch_date"))
+    left_out = {
+        "bad_notices": bad_notices,
+        "unannounced_files": dated.select("object_key", "index_code", "batch_date").distinct().join(announced, "object_key", "left_anti"),
+        "absent_files": announced.join(zone.select("object_key").distinct(), "object_key", "left_anti"),
+        "rejected_lines": rejected,
+    }
+    return warehouse_files.read_table(spark, warehouse_path), left_out
+
+
+def repair_warehouse(spark: SparkSession, landed: DataFrame, warehouse_path: str) -> tuple[DataFrame, DataFrame]:
+    """Mend the whole warehouse from the landed files and switch to the result once it is written.
+
+    Returns the table read back and the report of ``warehouse.repair_days``, which compares the
+    landed quotes with the version before the repair. Repairing again changes nothing.
+    """
+    repaired, report = repair_days(warehouse_files.read_table(spark, warehouse_path), latest_landed_quotes(landed))
+    warehouse_files.write_table(repaired, warehouse_path)
+    return warehouse_files.read_table(spark, warehouse_path), report
+
+
+def recover_lost_days(
+    spark: SparkSession, landed: DataFrame, payloads: DataFrame, pages: DataFrame, warehouse_path: str, work_root: str
+) -> tuple[DataFrame, DataFrame]:
+    """Fill every day that the warehouse lacks from the first stage that still has it.
+
+    Landed files come first (the latest quote), then service payloads, then fetched pages (all rows
+    of the latest one that has the day; ties: greatest id). Days that the warehouse has stay as they
+    are. Returns the table read back and the filled days with the ``stage`` that supplied them.
+    """
+    latest = latest_landed_quotes(landed).withColumnRenamed("recorded_date", "RECORDED_DATE")
+    documents = document_rows(decode_documents(payloads), ["index_code", "requested_at", "payload_id"])
+    rows = extract_rows(read_pages(pages), keep=["index_code", "fetched_at"])
+    none = F.lit(0).cast("long")
+    sources = [(3, "file", latest, F.col("landed_at"), none), (2, "payload", clean_quotes(documents), F.col("requested_at"), F.col("payload_id")),
+               (1, "page", clean_quotes(rows), F.col("fetched_at"), F.col("page_id"))]
+    offers = [df.select(*WAREHOUSE_COLUMNS, F.lit(rank).alias("rank"), F.lit(stage).alias("stage"), at.alias("at"), source.alias("source")) for rank, stage, df, at, source in sources]
+    offered = offers[0].unionByName(offers[1]).unionByName(offers[2]).where(F.col("RECORDED_DATE").isNotNull())
+    stored = warehouse_files.read_table(spark, warehouse_path).select("index_code", "RECORDED_DATE").distinct()
+    lost = offered.join(stored, ["index_code", "RECORDED_DATE"], "left_anti")
+    # Kept apart from the warehouse: the report and the load use it, and the days it holds are lost no more after that.
+    path = f"{work_root}/recovered-{uuid.uuid4().hex[:12]}"
+    _latest_source_per_group(lost, ["index_code", "RECORDED_DATE"], ["rank", "at", "source"]).write.parquet(path)
+    found = spark.read.parquet(path)
+    warehouse_files.replace_days(spark, warehouse_path, found, found.select("index_code", F.col("RECORDED_DATE").alias("batch_date")))
+    filled = found.select("index_code", F.col("RECORDED_DATE").alias("recorded_date"), "stage").distinct()
+    return warehouse_files.read_table(spark, warehouse_path), filled
+
+
 def seed_warehouse(history: DataFrame, warehouse_path: str) -> None:
     """Create a warehouse table at ``warehouse_path`` holding ``history``'s rows."""
     warehouse_files.write_table(history.select(*WAREHOUSE_COLUMNS), warehouse_path)

@@ -429,3 +429,105 @@ LAND_SQL = {
     FROM z JOIN w ON w.index_code = z.index_code AND w.rd = z.rd AND w.m['l'] = z.landed_at AND w.m['k'] = z.object_key""",
 }
 ORACLE_SQL.update(LAND_SQL)
+
+
+# Series and audits of days. Landed quotes are found here by comparing every landing with all earlier ones.
+_LINES = f"(SELECT object_key, landed_at, line_no, index_code, {sql_clean()} FROM landed_quotes)"
+_QUOTE = "{" + ", ".join(f"'{c}': c.{c}" for c in VALUES) + "}"
+
+QUOTE_TIMELINE = f"""
+WITH c AS (SELECT * FROM {_LINES} WHERE RECORDED_DATE IS NOT NULL),
+landings AS (SELECT DISTINCT index_code, RECORDED_DATE, landed_at AS t FROM c),
+known AS (
+  SELECT l.index_code, l.RECORDED_DATE, l.t, arg_max({_QUOTE}, {{'l': c.landed_at, 'k': c.object_key, 'n': -c.line_no}}) AS q
+  FROM landings l JOIN c ON c.index_code = l.index_code AND c.RECORDED_DATE = l.RECORDED_DATE AND c.landed_at <= l.t GROUP BY 1, 2, 3),
+marked AS (
+  SELECT *, lag(q) OVER w AS before, row_number() OVER w AS n FROM known WINDOW w AS (PARTITION BY index_code, RECORDED_DATE ORDER BY t))
+SELECT index_code, RECORDED_DATE AS recorded_date, t AS valid_from,
+       lead(t) OVER (PARTITION BY index_code, RECORDED_DATE ORDER BY t) AS valid_to, {', '.join(f"q['{c}'] AS {c}" for c in VALUES)}
+FROM marked WHERE n = 1 OR q IS DISTINCT FROM before"""
+
+INDEX_INDICATORS = f"""
+WITH c AS (SELECT index_code, recorded_date, INDEX_SCORE AS close FROM ({LATEST_LANDED}) WHERE isfinite(INDEX_SCORE) AND INDEX_SCORE > 0),
+r AS (SELECT *, close / lag(close) OVER (PARTITION BY index_code ORDER BY recorded_date) - 1 AS daily_return,
+             row_number() OVER (PARTITION BY index_code ORDER BY recorded_date) AS n FROM c)
+SELECT index_code, recorded_date, close, daily_return, CASE WHEN n >= 20 THEN avg(close) OVER w END AS average_20,
+       CASE WHEN n >= 21 THEN stddev_samp(daily_return) OVER w END AS volatility_20,
+       close / max(close) OVER (PARTITION BY index_code ORDER BY recorded_date) - 1 AS drawdown
+FROM r WINDOW w AS (PARTITION BY index_code ORDER BY recorded_date ROWS 19 PRECEDING)"""
+
+MARKET_BETA = f"""
+WITH q AS (SELECT index_code, recorded_date, INDEX_CHANGE_PERCENT AS p FROM ({LATEST_LANDED}) WHERE INDEX_CHANGE_PERCENT IS NOT NULL),
+pairs AS (SELECT o.index_code, m.p AS x, o.p AS y FROM q o JOIN q m ON m.recorded_date = o.recorded_date
+          WHERE m.index_code = 'MKTALL' AND o.index_code <> 'MKTALL')
+SELECT index_code, count(*) AS days, CASE WHEN count(DISTINCT x) > 1 AND count(DISTINCT y) > 1 THEN covar_pop(y, x) / var_pop(x) END AS beta,
+       CASE WHEN count(DISTINCT x) > 1 AND count(DISTINCT y) > 1 THEN covar_pop(y, x) / sqrt(var_pop(x) * var_pop(y)) END AS correlation
+FROM pairs GROUP BY index_code"""
+
+BOARD_COMPOSITES = f"""
+WITH d AS (
+  SELECT c.board, q.recorded_date, count(*) AS members, count(*) FILTER (INDEX_CHANGE_PERCENT > 0) AS advancers,
+         count(*) FILTER (INDEX_CHANGE_PERCENT < 0) AS decliners, sum(MACHED_AMOUNT) FILTER (isfinite(MACHED_AMOUNT)) AS matched_amount,
+         coalesce(avg(INDEX_CHANGE_PERCENT), 0) AS change
+  FROM ({LATEST_LANDED}) q JOIN index_catalog c ON c.index_code = q.index_code GROUP BY 1, 2)
+SELECT board, recorded_date, members, advancers, decliners, matched_amount,
+       100 * product(1 + change / 100) OVER (PARTITION BY board ORDER BY recorded_date) AS level FROM d"""
+
+WAREHOUSE_GAP_FILL = f"""
+WITH trading AS (SELECT RECORDED_DATE AS d FROM index_history WHERE RECORDED_DATE IS NOT NULL
+                 UNION SELECT recorded_date FROM ({LATEST_LANDED})),
+stored AS (SELECT index_code, min(RECORDED_DATE) AS s, max(RECORDED_DATE) AS e FROM index_history GROUP BY 1)
+SELECT s.index_code, t.d AS missing_date,
+       EXISTS (SELECT 1 FROM ({CURRENT_ZONE}) z WHERE z.index_code = s.index_code AND z.batch_date = t.d) AS has_file
+FROM stored s JOIN trading t ON t.d BETWEEN s.s AND s.e
+WHERE NOT EXISTS (SELECT 1 FROM index_history h WHERE h.index_code = s.index_code AND h.RECORDED_DATE = t.d)"""
+
+PAGE_FETCH_GAPS = f"""
+WITH p AS (SELECT index_code, {sql_date('left(range_text, 10)')} AS s, {sql_date('substr(range_text, 14)')} AS e
+           FROM quote_pages WHERE html IS NOT NULL AND regexp_full_match(range_text, '.{{10}} - .{{10}}')),
+last AS (SELECT CAST(max(fetched_at) AS DATE) AS today FROM quote_pages),
+days AS (
+  SELECT index_code, CAST(g.d AS DATE) AS d
+  FROM index_catalog, last, generate_series(listed_on, least(coalesce(delisted_on, today), today), INTERVAL 1 DAY) AS g(d))
+SELECT index_code, d AS missing_date FROM days
+WHERE isodow(d) < 6 AND NOT EXISTS (SELECT 1 FROM p WHERE p.index_code = days.index_code AND days.d BETWEEN p.s AND p.e)"""
+
+LOAD_REJECTS_BY_REASON = f"""
+WITH windows AS (
+  SELECT DISTINCT c.index_code, r.s, r.e FROM ({RESOLVED_RUNS}) r JOIN index_catalog c ON r.index_code IS NULL OR r.index_code = c.index_code
+  WHERE r.s <= r.e),
+lines AS (
+  SELECT index_code, coalesce(batch_date, CAST(landed_at AS DATE)) AS d,
+         CASE WHEN batch_date IS NULL THEN 'bad_batch_date' WHEN {sql_date('RECORDED_DATE')} IS NULL THEN 'no_record_date'
+              WHEN {sql_date('RECORDED_DATE')} <> batch_date THEN 'date_mismatch' END AS reason
+  FROM ({CURRENT_ZONE}))
+SELECT w.index_code, w.s AS window_start, w.e AS window_end, l.reason, count(*) AS lines
+FROM windows w JOIN lines l ON l.index_code = w.index_code AND l.d BETWEEN w.s AND w.e WHERE l.reason IS NOT NULL GROUP BY ALL"""
+
+LOAD_ANNOUNCED_FILES = f"""{_NOTICE_PARTS},
+incoming AS (SELECT * FROM ({ALL_DAYS_INCOMING}) WHERE object_key IN (SELECT object_key FROM accepted))
+SELECT {WH} FROM index_history h
+WHERE NOT EXISTS (SELECT 1 FROM incoming i WHERE i.index_code = h.index_code AND i.batch_date = h.RECORDED_DATE)
+UNION ALL SELECT {WH} FROM incoming WHERE RECORDED_DATE = batch_date"""
+
+REPAIR_WAREHOUSE = f"""
+WITH latest AS ({LATEST_LANDED})
+SELECT index_code, recorded_date AS RECORDED_DATE, {', '.join(VALUES)} FROM latest
+UNION ALL
+SELECT DISTINCT {WH} FROM index_history h
+WHERE NOT EXISTS (SELECT 1 FROM latest l WHERE l.index_code = h.index_code AND l.recorded_date = h.RECORDED_DATE)
+  AND (RECORDED_DATE IS NOT NULL OR coalesce({', '.join(VALUES)}) IS NOT NULL)"""
+
+ORACLE_SQL.update(
+    {
+        "quote_timeline": QUOTE_TIMELINE,
+        "index_indicators": INDEX_INDICATORS,
+        "market_beta": MARKET_BETA,
+        "board_composites": BOARD_COMPOSITES,
+        "warehouse_gap_fill": WAREHOUSE_GAP_FILL,
+        "page_fetch_gaps": PAGE_FETCH_GAPS,
+        "load_rejects_by_reason": LOAD_REJECTS_BY_REASON,
+        "load_announced_files": LOAD_ANNOUNCED_FILES,
+        "repair_warehouse": REPAIR_WAREHOUSE,
+    }
+)

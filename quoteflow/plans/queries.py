@@ -16,17 +16,20 @@ from quoteflow.functions.numbers import change_percent as change_percent_fn
 from quoteflow.functions.numbers import change_value as change_value_fn
 from quoteflow.functions.numbers import parse_double as parse_double_fn
 from quoteflow.functions.text import normalize_cell as normalize_cell_fn
-from quoteflow.operators import html_tables, load_requests, notices, payloads, raw_zone, warehouse
+from quoteflow.operators import day_audits, html_tables, load_requests, notices, payloads, quote_series, raw_zone, warehouse
 from quoteflow.operators.clean import clean_quotes as clean_quotes_op
 from quoteflow.plans import jobs
 from quoteflow.schemas import PLAIN_NUMBER_COLUMNS, RAW_COLUMNS, WAREHOUSE_COLUMNS
 from quoteflow.session import fresh_dir, read_table
-from quoteflow.sources import warehouse_files
+from quoteflow.sources import mysql_script, warehouse_files
 
 # The load window of the warehouse queries, both ends included.
 WINDOW_START = "2020-01-01"
 WINDOW_END = "2022-12-31"
 
+# The index that others are compared with.
+MAIN_INDEX = "MKTALL"
+
 
 def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_table(spark, folder, name)
@@ -513,3 +516,90 @@ def replay_load_outcomes_query(spark, folder):
         _t(spark, folder, "index_catalog"),
     )
     return outcome
+
+
+# ------------------------------------------------------- series and day audits
+
+
+def _latest(spark, folder) -> DataFrame:
+    return raw_zone.latest_landed_quotes(_t(spark, folder, "landed_quotes"))
+
+
+def quote_timeline_query(spark, folder):
+    return quote_series.quote_timeline(_t(spark, folder, "landed_quotes"))
+
+
+def index_indicators_query(spark, folder):
+    return quote_series.index_indicators(_latest(spark, folder))
+
+
+def market_beta_query(spark, folder):
+    return quote_series.market_beta(_latest(spark, folder), MAIN_INDEX)
+
+
+def board_composites_query(spark, folder):
+    return quote_series.board_composites(_latest(spark, folder), _t(spark, folder, "index_catalog"))
+
+
+def trace_days_query(spark, folder):
+    """Index days by stage: fetched pages, service payloads, landed files and the warehouse."""
+    sent = payloads.document_rows(payloads.decode_documents(_t(spark, folder, "quote_payloads")), ["index_code"])
+    rows = html_tables.extract_rows(_parsed_pages(spark, folder), keep=["index_code"])
+    return day_audits.trace_days(
+        *(df.select("index_code", parse_date(F.col("RECORDED_DATE")).alias("RECORDED_DATE")) for df in (rows, sent, _t(spark, folder, "landed_quotes"))),
+        _t(spark, folder, "index_history"))
+
+
+def warehouse_gap_fill_query(spark, folder):
+    landed = _t(spark, folder, "landed_quotes")
+    dates = landed.select(parse_date(F.col("RECORDED_DATE")).alias("recorded_date")).where(F.col("recorded_date").isNotNull())
+    return day_audits.warehouse_gap_fill(_t(spark, folder, "index_history"), dates, raw_zone.current_raw_zone(landed))
+
+
+def page_fetch_gaps_query(spark, folder):
+    return day_audits.page_fetch_gaps(_t(spark, folder, "index_catalog"), _t(spark, folder, "quote_pages"))
+
+
+def load_rejects_by_reason_query(spark, folder):
+    zone = clean_quotes_op(raw_zone.current_raw_zone(_t(spark, folder, "landed_quotes"), with_version=True))
+    rejects = raw_zone.landing_rejects(zone, keep=["landed_at"])
+    return day_audits.load_rejects_by_reason(_resolved_runs(spark, folder), _t(spark, folder, "index_catalog"), rejects)
+
+
+def page_layouts_query(spark, folder):
+    return html_tables.page_layouts(_parsed_pages(spark, folder))
+
+
+def refresh_report_query(spark, folder):
+    path = fresh_dir(spark, "parsed-pages")
+    _parsed_pages(spark, folder).drop("table_html").write.parquet(path)
+    return html_tables.refresh_report(spark.read.parquet(path))
+
+
+def mysql_load_script_query(spark, folder):
+    incoming = _incoming(spark, folder)
+    accepted, _ = warehouse.split_incoming(incoming)
+    return mysql_script.load_script(accepted, incoming)
+
+
+# ------------------------------------------------------------ warehouse repair
+
+
+def load_announced_files_query(spark, folder):
+    _, path = _seeded_warehouse(spark, folder)
+    landed, arrived = _t(spark, folder, "landed_quotes"), _t(spark, folder, "arrival_notices")
+    out, _ = jobs.load_announced_files(spark, landed, arrived, _t(spark, folder, "index_catalog"), path)
+    return out
+
+
+def repair_warehouse_query(spark, folder):
+    _, path = _seeded_warehouse(spark, folder)
+    out, _ = jobs.repair_warehouse(spark, _t(spark, folder, "landed_quotes"), path)
+    return out
+
+
+def recover_lost_days_query(spark, folder):
+    work, path = _seeded_warehouse(spark, folder)
+    tables = (_t(spark, folder, name) for name in ("landed_quotes", "quote_payloads", "quote_pages"))
+    out, _ = jobs.recover_lost_days(spark, *tables, path, work)
+    return out

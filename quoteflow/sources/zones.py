@@ -15,11 +15,13 @@ from quoteflow.operators.warehouse import in_window
 from quoteflow.schemas import CLEANED_ZONE_SCHEMA, RAW_COLUMNS
 
 # CSV options used on both write and read so text and doubles round-trip unchanged:
-# non-finite doubles are spelled the same both ways, and padding spaces are kept
-# (the writer would trim them by default).
+# non-finite doubles are spelled the same both ways, padding spaces are kept (the
+# writer would trim them by default), and quoted text may hold line breaks.
 CSV_OPTIONS = {
     "header": True,
     "escape": '"',
+    "multiLine": True,
+    "lineSep": "\n",
     "nanValue": "NaN",
     "positiveInf": "Infinity",
     "negativeInf": "-Infinity",
@@ -71,11 +73,6 @@ def read_partitioned(
     return r.load(root)
 
 
-RAW_ZONE_SCHEMA = T.StructType(
-    [T.StructField(c, T.StringType(), True) for c in ["object_key", "line_no_text"] + RAW_COLUMNS]
-)
-
-
 def write_raw_zone(rows: DataFrame, root: str, partition_cols: list[str]) -> None:
     """Land raw text rows as headed CSV, one folder per partition value, all columns as text."""
     write_partitioned(rows, root, partition_cols, fmt="csv")
