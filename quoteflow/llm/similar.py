@@ -2,7 +2,8 @@
 
 Two sets of similarity t share a shingle among the first (1 - t) of each in any fixed order, so
 documents that share one there are the only ones to compare. Shingles that many documents have
-come last in that order, which keeps unrelated documents apart.
+come last in that order, which keeps unrelated documents apart. How many have a shingle is estimated
+with a count sketch of fixed size; a wrong estimate costs time, not links.
 
 The documents around a shared shingle are then searched with a tree over count vectors: shingles
 are hashed into groups, and the number in each group are the coordinates of a document. The sum
@@ -27,8 +28,8 @@ from quoteflow.session import fresh_dir
 
 #: Sets under 1024 shingles are counted in so many hash groups, each doubling in size doubles them.
 GROUPS, LEAF = 256, 32
-#: A shingle is frequent if one document in so many has it.
-FREQUENT = 4000
+#: Counters of the sketch, in parts of so many. Each counts the shingles that hash to it.
+COUNTERS, PART = 1 << 22, 1 << 16
 #: Documents around a shingle are compared in blocks of about so many rows and shingles.
 BLOCK_ROWS, BLOCK_SHINGLES = 2048, 4_000_000
 
@@ -54,40 +55,64 @@ def _sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[list,
 
 
 def _describe(docs: DataFrame, size: int) -> DataFrame:
-    """Per document: id, n, code, counts; and rows with n and code of shingles frequent in a task."""
+    """Per document: id, n, code, counts; and per task the parts of its sketch, numbered by ``part``."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, seen = [], 0
+        sketch, held = np.zeros(COUNTERS, np.int32), []
 
-        def frequent() -> pa.RecordBatch:
-            found, counts = np.unique(np.concatenate(held), return_counts=True)
-            often = counts >= max(2, seen // FREQUENT)
-            return rows([None] * int(often.sum()), counts[often], found[often].view(np.int64), [None] * int(often.sum()), True)
-
-        def rows(ids, n, codes, vectors, is_shingle) -> pa.RecordBatch:
+        def rows(ids, n, codes, vectors, parts) -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(n, pa.int64()), pa.array(codes, pa.int64()),
-                                               pa.array(vectors, pa.binary()), pa.array([is_shingle] * len(ids), pa.bool_())],
-                                              ["id", "n", "code", "counts", "is_shingle"])
+                                               pa.array(vectors, pa.binary()), pa.array(parts, pa.int32())], ["id", "n", "code", "counts", "part"])
+
+        def count() -> None:
+            nonlocal held
+            sketch[:] += np.bincount(np.concatenate([np.zeros(0, np.int64), *held]), minlength=COUNTERS).astype(np.int32)
+            held = []
 
         for ids, hashes, counts in _sets(batches, size):
             own = np.split(hashes, np.cumsum(counts)[:-1])
-            yield rows(ids, counts, set_codes(hashes, counts), [count_vector(s) for s in own], False)
-            held.append(hashes)
-            seen += len(ids)
-            if sum(map(len, held)) > 8_000_000:
-                yield frequent()
-                held, seen = [], 0
-        if held:
-            yield frequent()
+            yield rows(ids, counts, set_codes(hashes, counts), [count_vector(s) for s in own], [None] * len(ids))
+            held.append(_counter(hashes))
+            if sum(map(len, held)) > 4_000_000:
+                count()
+        count()
+        parts = np.minimum(sketch, 255).astype(np.uint8).reshape(-1, PART)
+        none = [None] * len(parts)
+        yield rows(none, none, none, [part.tobytes() for part in parts], range(len(parts)))
+
+    return docs.mapInArrow(describe, "id long, n long, code long, counts binary, part int")
+
+
+def _counter(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(64 - (COUNTERS.bit_length() - 1))).astype(np.int64)
+
+
+def _frequency_levels(sketches: DataFrame, total: int) -> np.ndarray:
+    """For every counter how far it is from an even spread of ``total`` shingles, in steps of 1/16 deviation.
+
+    A shingle of a few documents already stands out, since leading ones come from the least counters.
+    The sketches of all tasks are added up part by part; only one byte per counter reaches the driver.
+    """
+    usual = total / COUNTERS
+    step = max(usual, 1) ** 0.5 / 16
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part, counts in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                sums[part] = sums.get(part, 0) + np.frombuffer(counts, np.uint8).astype(np.int64)
+        for part, counts in sums.items():
+            level = np.clip((counts - usual) / step + 64, 0, 255).astype(np.uint8)
+            yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([level.tobytes()], pa.binary())], ["part", "levels"])
 
-    return docs.mapInArrow(describe, "id long, n long, code long, counts binary, is_shingle boolean")
+    found = sketches.select("part", "counts").repartition("part").mapInArrow(add, "part int, levels binary").collect()
+    return np.frombuffer(b"".join(bytes(r["levels"]) for r in sorted(found, key=lambda r: r["part"])), np.uint8)
 
 
-def _rare_first(docs: DataFrame, size: int, percent: int, frequent: np.ndarray) -> DataFrame:
-    """Rows (key, code, n): the leading shingles of every set."""
-    shared = docs.sparkSession.sparkContext.broadcast(frequent)
+def _rare_first(docs: DataFrame, size: int, percent: int, levels: np.ndarray) -> DataFrame:
+    """Rows (key, code, n): the leading shingles of every set, in order of frequency level and hash."""
+    shared = docs.sparkSession.sparkContext.broadcast(levels)
 
     def lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        often = shared.value
         seen: set[int] = set()
         for _, hashes, counts in _sets(batches, size):
             codes = set_codes(hashes, counts)
@@ -98,17 +123,13 @@ def _rare_first(docs: DataFrame, size: int, percent: int, frequent: np.ndarray)
                     seen.add(code)
                     fresh[i] = True
             hashes, codes, counts = hashes[np.repeat(fresh, counts)], codes[fresh], counts[fresh]
-            at = np.minimum(np.searchsorted(often, hashes), max(len(often) - 1, 0))
-            late = often[at] == hashes if len(often) else np.zeros(len(hashes), bool)
-            # Place of every shingle in its set, the frequent ones after all others.
-            starts = np.cumsum(counts) - counts
-            early_before = np.concatenate([[0], np.cumsum(~late)])
-            own_early = early_before[:-1] - np.repeat(early_before[starts], counts)
-            n_early = early_before[starts + counts] - early_before[starts]
-            place = np.where(late, np.repeat(n_early, counts) + np.arange(len(hashes)) - np.repeat(starts, counts) - own_early, own_early)
+            # The hashes of a set are sorted already, and a stable sort by level keeps that order.
+            owner = np.repeat(np.arange(len(counts)), counts)
+            hashes = hashes[np.argsort(owner * 256 + shared.value[_counter(hashes)], kind="stable")]
+            place = np.arange(len(hashes)) - np.repeat(np.cumsum(counts) - counts, counts)
             leading = place < np.repeat(counts - (percent * counts + 99) // 100 + 1, counts)
-            yield pa.RecordBatch.from_arrays([pa.array(hashes[leading].view(np.int64)), pa.array(np.repeat(codes, counts)[leading]),
-                                              pa.array(np.repeat(counts, counts)[leading].astype(np.int32))], ["key", "code", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array(hashes[leading].view(np.int64)), pa.array(codes[owner][leading]),
+                                              pa.array(counts[owner][leading].astype(np.int32))], ["key", "code", "n"])
 
     return docs.mapInArrow(lead, "key long, code long, n int")
 
@@ -266,15 +287,12 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     folder = fresh_dir(spark, "similar-documents")
     _describe(plain, shingle_words).write.parquet(f"{folder}/described")
     described = spark.read.parquet(f"{folder}/described")
-    documents = described.where("not is_shingle")
-    total = documents.count()
-    # At most FREQUENT times the average set size, whatever the number of documents.
-    often = (described.where("is_shingle").groupBy("code").agg(F.sum("n").alias("n")).where(F.col("n") >= max(4, total // FREQUENT))
-             .select("code").toArrow().column("code").to_numpy())
-    frequent = np.sort(often.astype(np.int64).view(np.uint64))
+    documents = described.where("part is null")
+    total, shingles = documents.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
+    levels = _frequency_levels(described.where("part is not null"), shingles)
 
     classes = documents.where("n > 0").groupBy("code").agg(F.min("id").alias("first_id"), F.first("n").alias("n"), F.first("counts").alias("counts"))
-    keys = _rare_first(plain, shingle_words, percent, frequent)
+    keys = _rare_first(plain, shingle_words, percent, levels)
     # Written, since their sizes and their rows are both read.
     _meetings(keys, max(16, total // 5000), percent).write.parquet(f"{folder}/meetings")
     # Blocks are cut before the wide count vectors join their rows.
