@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quoteflow.functions.json import JSON_OPTIONS, is_json
 
 _ENVELOPE = "struct<Records: array<struct<Sns: struct<MessageId: string, Message: string>>>>"
 _MESSAGE = (
@@ -25,18 +26,17 @@ def parse_notices(notices: DataFrame) -> DataFrame:
     Reasons: bad_body (not JSON, or no Records array), bad_message (a message
     missing, not JSON, or without Records) and empty (no record in any message).
     """
-    body_ok = F.try_parse_json("body").isNotNull()
-    env = F.from_json("body", _ENVELOPE)
+    env = F.from_json("body", _ENVELOPE, JSON_OPTIONS)
     msgs = F.transform(
         env["Records"],
         lambda r, i: F.struct(
             i.alias("sns_idx"),
             r["Sns"]["MessageId"].alias("message_id"),
-            F.try_parse_json(r["Sns"]["Message"]).isNotNull().alias("ok"),
-            F.from_json(r["Sns"]["Message"], _MESSAGE)["Records"].alias("records"),
+            is_json(r["Sns"]["Message"]).alias("ok"),
+            F.from_json(r["Sns"]["Message"], _MESSAGE, JSON_OPTIONS)["Records"].alias("records"),
         ),
     )
-    parsed = notices.withColumn("msgs", F.when(body_ok, msgs))
+    parsed = notices.withColumn("msgs", F.when(is_json(F.col("body")), msgs))
     bad_msg = F.exists("msgs", lambda m: ~m["ok"] | m["records"].isNull())
     n_records = F.aggregate("msgs", F.lit(0), lambda acc, m: acc + F.coalesce(F.size(m["records"]), F.lit(0)))
     reason = (
