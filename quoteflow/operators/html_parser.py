@@ -181,12 +181,12 @@ COMPUTED_FIELDS = [
 ]
 
 
-def read_page_batches(batches, table_id: str, keep: list):
+def read_page_batches(batches, table_id: str, keep: list, markup: bool = False):
     """``mapInArrow`` body over (``keep`` columns..., ``html``).
 
     Emits one status row per page (``row_idx`` NULL, with the page's header and
     table width) and one row per body row. The ``keep`` columns are carried over
-    from the page unchanged.
+    from the page unchanged; ``table_html`` is filled only with ``markup``.
     """
     import pyarrow as pa
 
@@ -212,7 +212,7 @@ def read_page_batches(batches, table_id: str, keep: list):
         for i, html in enumerate(htmls):
             found, table_html, header, body = read_quote_table(html, table_id)
             width = len(body[0]) if body else (len(header[0]) if header else 0)
-            emit(i, html is not None, found, table_html, len(body), width if found else None, None, header if found else None, None)
+            emit(i, html is not None, found, table_html if markup else None, len(body), width if found else None, None, header if found else None, None)
             for r, cells in enumerate(body):
                 emit(i, True, True, None, None, len(cells), r, header, cells)
         index = pa.array(take, type=pa.int64())

@@ -43,15 +43,18 @@ _COMPUTED = T.StructType(
 PAGE_COLUMNS = ["page_id", "index_code", "fetched_at", "range_text"]
 
 
-def read_pages(pages: DataFrame, table_id: str = DEFAULT_TABLE_ID, keep: list[str] | None = None) -> DataFrame:
-    """Read every page once: a status row per page and a row per body row of its quote table."""
+def read_pages(pages: DataFrame, table_id: str = DEFAULT_TABLE_ID, keep: list[str] | None = None, markup: bool = False) -> DataFrame:
+    """Read every page once: a status row per page and a row per body row of its quote table.
+
+    The table's own HTML comes with the status row only if ``markup`` is set.
+    """
     keep = [c for c in (keep or PAGE_COLUMNS) if c in pages.columns]
     narrow = pages.select(*keep, "html")
     schema = T.StructType([narrow.schema[c] for c in keep] + _COMPUTED.fields)
     tid = table_id
 
     def run(batches):
-        return html_parser.read_page_batches(batches, tid, keep)
+        return html_parser.read_page_batches(batches, tid, keep, markup)
 
     return narrow.mapInArrow(run, schema)
 
@@ -65,7 +68,7 @@ def body_rows(parsed: DataFrame) -> DataFrame:
 
 
 def html_find_table(parsed: DataFrame) -> DataFrame:
-    """(page_id, found, table_html) for every page."""
+    """(page_id, found, table_html) for every page, read with ``markup``."""
     return page_status(parsed).select("page_id", F.coalesce("found", F.lit(False)).alias("found"), "table_html")
 
 

@@ -324,7 +324,7 @@ def _parsed_pages(spark, folder):
 
 
 def html_find_table_query(spark, folder):
-    return html_tables.html_find_table(_parsed_pages(spark, folder))
+    return html_tables.html_find_table(html_tables.read_pages(_t(spark, folder, "quote_pages"), markup=True))
 
 
 def html_table_rows_query(spark, folder):
@@ -572,7 +572,7 @@ def page_layouts_query(spark, folder):
 
 def refresh_report_query(spark, folder):
     path = fresh_dir(spark, "parsed-pages")
-    _parsed_pages(spark, folder).drop("table_html").write.parquet(path)
+    _parsed_pages(spark, folder).write.parquet(path)
     return html_tables.refresh_report(spark.read.parquet(path))
 
 

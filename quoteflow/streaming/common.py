@@ -10,15 +10,16 @@ from pyspark.sql.types import StructType
 
 
 def table_stream(spark: SparkSession, folder: str, table: str, schema: StructType, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files of ``table`` (``{table}.parquet`` or a folder of parts) in ``folder``.
+    """Stream the Parquet files of ``table`` in ``folder``.
 
-    New files dropped into the folder later become new micro-batches.
+    These are ``{table}.parquet``, a file or a folder of parts, and numbered files such as
+    ``{table}-001.parquet``. New ones become new micro-batches.
     """
     r = spark.readStream.schema(schema)
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", max_files_per_trigger)
     # A pattern reads single files as well as the parts of a folder.
-    return r.parquet(f"{folder}/{{{table}*.parquet}}")
+    return r.parquet(f"{folder}/{{{table}.parquet,{table}-[0-9]*.parquet}}")
 
 
 def write_batch(df: DataFrame, root: str, batch_id: int) -> None:

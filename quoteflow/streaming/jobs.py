@@ -3,11 +3,8 @@ de-duplicate notices, count hourly arrivals and reload days on arrival."""
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from quoteflow.functions.dates import file_batch_date
@@ -15,9 +12,8 @@ from quoteflow.operators import html_tables, notices
 from quoteflow.operators.clean import clean_quotes
 from quoteflow.operators.raw_zone import latest_versions
 from quoteflow.operators.warehouse import split_incoming
-from quoteflow.schemas import DEFAULT_TABLE_ID, RAW_COLUMNS, WAREHOUSE_COLUMNS
+from quoteflow.schemas import DEFAULT_TABLE_ID, RAW_COLUMNS
 from quoteflow.sources import warehouse_files
-from quoteflow.sources.zones import cluster_by
 from quoteflow.streaming.common import write_batch
 
 
@@ -111,51 +107,29 @@ def start_hourly_arrivals(notice_stream: DataFrame, catalog: DataFrame, sink: st
     return _available_now(per_msg.writeStream.outputMode("update").foreachBatch(_changelog(sink)), checkpoint).start()
 
 
-LINE_STORE_SCHEMA = T.StructType(
-    [
-        T.StructField("object_key", T.StringType()),
-        T.StructField("landed_at", T.TimestampType()),
-        T.StructField("line_no", T.IntegerType()),
-        T.StructField("index_code", T.StringType()),
-    ]
-    + [T.StructField(c, T.StringType()) for c in RAW_COLUMNS]
-    + [T.StructField("batch_date", T.DateType()), T.StructField("batch_id", T.LongType()), T.StructField("batch_month", T.DateType())]
-)
-
-
 def start_load_on_arrival(lines: DataFrame, warehouse_path: str, work: str, checkpoint: str) -> StreamingQuery:
     """Reload whole (index, day) pairs of the warehouse as raw lines land.
 
-    Each micro-batch (1) appends its dated lines to a line store partitioned by
-    batch id and file month, (2) finds the (index, day) pairs it touched, (3)
-    rebuilds those days from the current version of every file of the day in
-    the store, whatever order versions arrived in, and (4) replaces them in the
-    warehouse; lines of another day than their file go to
-    ``{work}/rejects``. Replaying a batch rewrites the same store folder
-    and the same days, so the result does not change.
+    The query's state holds, per (index, day), the lines of every version of the day's files, so the
+    checkpoint is all that a restart needs. Each micro-batch gets the pairs it touched with all their
+    lines, takes the current version of every file, whatever order versions arrived in, and replaces
+    the pairs in the warehouse. Lines of another day than their file go to ``{work}/rejects``.
+    Replaying a batch replaces the same pairs with the same rows. A pair's lines are one row of
+    state: they are as many as the files of one index and day hold, times their versions.
     """
-    store = f"{work}/lines"
+    line = ["object_key", "landed_at", "line_no", *RAW_COLUMNS]
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        dated = (
-            batch.withColumn("batch_date", file_batch_date(F.col("object_key")))
-            .where(F.col("batch_date").isNotNull())
-            .withColumn("batch_month", F.trunc("batch_date", "month"))
-        )
-        cluster_by(dated, ["batch_month"]).write.mode("overwrite").partitionBy("batch_month").parquet(f"{store}/batch_id={batch_id}")
-        changed = spark.read.schema(LINE_STORE_SCHEMA).parquet(f"{store}/batch_id={batch_id}").select("index_code", "batch_date", "batch_month").distinct()
-        if changed.limit(1).count() == 0:
-            return
-        all_lines = spark.read.schema(LINE_STORE_SCHEMA).parquet(store).drop("batch_id")
-        # The month semi join prunes the store's partitions; the day join picks the lines.
-        months = changed.select("batch_month").distinct()
-        day_lines = all_lines.join(months, "batch_month", "left_semi").join(
-            changed.drop("batch_month"), ["index_code", "batch_date"], "left_semi"
-        ).drop("batch_month")
-        cleaned = clean_quotes(latest_versions(day_lines))
-        accepted, rejects = split_incoming(cleaned)
-        rejects.write.mode("overwrite").parquet(f"{work}/rejects/batch_id={batch_id}")
-        warehouse_files.replace_days(spark, warehouse_path, accepted, changed)
-
-    return _available_now(lines.writeStream.foreachBatch(each), checkpoint).start()
+        # Used for the replaced days, their new rows and the rejects.
+        batch = batch.persist()
+        try:
+            cleaned = clean_quotes(latest_versions(batch.select("index_code", "batch_date", F.inline("lines"))))
+            accepted, rejects = split_incoming(cleaned)
+            rejects.write.mode("overwrite").parquet(f"{work}/rejects/batch_id={batch_id}")
+            warehouse_files.replace_days(batch.sparkSession, warehouse_path, accepted, batch)
+        finally:
+            batch.unpersist()
+
+    dated = lines.withColumn("batch_date", file_batch_date(F.col("object_key"))).where(F.col("batch_date").isNotNull())
+    days = dated.groupBy("index_code", "batch_date").agg(F.collect_list(F.struct(*line)).alias("lines"))
+    return _available_now(days.writeStream.outputMode("update").foreachBatch(each), checkpoint).start()

@@ -1,8 +1,10 @@
 """Quote-table extraction on hand-made pages, one odd case per page (markup invented for the test)."""
 
+import datetime as dt
 import os
 
 from quoteflow.operators import html_tables
+from quoteflow.plans import jobs
 from quoteflow.schemas import PLACEHOLDER_TEXT
 
 TOP = (
@@ -60,14 +62,14 @@ def _pages(spark):
 
 
 def test_find_table(spark):
-    parsed = html_tables.read_pages(_pages(spark))
+    parsed = html_tables.read_pages(_pages(spark), markup=True)
     found = {r.page_id: (r.found, r.table_html) for r in html_tables.html_find_table(parsed).collect()}
     assert found[1][1] == table(row("05/01/2024"))
     assert found[4] == (False, None) and found[5] == (False, None)
     assert found[9][1] == table(row("06/01/2024"))
     assert found[2][1].startswith('<table id="owner-contents-table"><tr><th rowspan="2">')
     unclosed = spark.createDataFrame([(1, '<p><table id="owner-contents-table"><tr><td>x')], "page_id long, html string")
-    (r,) = html_tables.html_find_table(html_tables.read_pages(unclosed, keep=["page_id"])).collect()
+    (r,) = html_tables.html_find_table(html_tables.read_pages(unclosed, keep=["page_id"], markup=True)).collect()
     assert r.found and r.table_html == '<table id="owner-contents-table"><tr><td>x'
 
 
@@ -95,3 +97,44 @@ def test_rows_and_rejects_cover_every_page(spark, data_root):
     rejected = {r.page_id for r in html_tables.page_rejects(parsed).collect()}
     all_ids = {r.page_id for r in pages.select("page_id").collect()}
     assert with_rows | rejected == all_ids and not (with_rows & rejected)
+
+
+def test_columns_are_dropped_by_header_and_named_by_position(spark):
+    rows = html_tables.upper_table(html_tables.html_table_rows(html_tables.read_pages(_pages(spark))))
+    dropped = html_tables.drop_by_header(rows)
+    found = {(r["page_id"], r["row_idx"]): (r["width"], r["cells"]) for r in dropped.collect()}
+    # The adjusted price (third) and the two blank-headed columns go; a column beyond them stays.
+    assert found[1, 0] == (10, ["05/01/2024", "1,154.68", "4.25(0.38 %)", "750,000,000", "15,000", "40", "900", "1,150.43", "1,156.20", "1,149.10"])
+    assert found[6, 0] == (11, [*found[1, 0][1], "EXTRA"])
+    named, rejects = html_tables.name_by_position(dropped)
+    good = {(r["page_id"], r["row_idx"]): list(r)[2:] for r in named.collect()}
+    assert good[1, 0] == EXPECTED_ROW and {k for k, v in found.items() if v[0] == 10} == good.keys()
+    assert [tuple(r) for r in rejects.collect()] == [(6, "bad_width")]
+
+
+def test_upper_cells_keeps_each_text_once(spark):
+    found = html_tables.upper_cells(html_tables.html_table_rows(html_tables.read_pages(_pages(spark)))).collect()
+    texts = {r["text"]: r["upper_text"] for r in found}
+    assert len(texts) == len(found) and all(v == k.upper() for k, v in texts.items())
+    assert texts["Giá (nghìn VNĐ)"] == "GIÁ (NGHÌN VNĐ)" and texts["Không có kết quả phù hợp"] == PLACEHOLDER_TEXT
+
+
+def test_rows_outside_the_requested_range_are_left_out(spark):
+    ranges = {1: "05/01/2024 - 05/01/2024", 2: "06/01/2024 - 09/01/2024", 3: "09/01/2024 - 01/01/2024", 4: "no range", 5: None}
+    body = row("05/01/2024") + row("06/01/2024") + row("31/02/2024")
+    pages = spark.createDataFrame([(k, v, table(body)) for k, v in ranges.items()], "page_id long, range_text string, html string")
+    rows = html_tables.extract_rows(html_tables.read_pages(pages), keep=["range_text"])
+    found = [(r["page_id"], r["row_idx"], r["recorded_date"]) for r in html_tables.filter_date_range(rows).collect()]
+    assert sorted(found) == [(1, 0, dt.date(2024, 1, 5)), (2, 1, dt.date(2024, 1, 6))]
+
+
+def test_snapshots_are_named_for_the_requested_date(spark, tmp_path):
+    nothing = '<tr><td colspan="13">Không có kết quả phù hợp</td></tr>'
+    scrapes = [(1, 9, "07/10/2023", row("07/10/2023")), (2, 12, "07/10/2023", nothing), (3, 9, "09/10/2023", row("05/01/2024"))]
+    rows = [(k, "IDX", dt.datetime(2023, 10, 9, hour), f"{day} - {day}", table(body)) for k, hour, day, body in scrapes]
+    pages = spark.createDataFrame(rows, "page_id long, index_code string, fetched_at timestamp, range_text string, html string")
+    for _ in range(2):
+        saved = jobs.write_snapshot(spark, pages, f"{tmp_path}/snapshots").collect()
+        # The later fetch of a date replaces the earlier one, even without data.
+        assert sorted((r["request_stamp"], r["request_date"], r["page_id"], r["RECORDED_DATE"]) for r in saved) == [
+            ("07102023", dt.date(2023, 10, 7), 2, PLACEHOLDER_TEXT), ("09102023", dt.date(2023, 10, 9), 3, "05/01/2024")]

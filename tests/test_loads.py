@@ -179,3 +179,24 @@ def test_jdbc_replace_rolls_back_on_failure(spark):
 def test_names_are_quoted_as_the_database_does():
     assert jdbc.quote('a"b', "jdbc:derby:memory:x") == '"a""b"'
     assert jdbc.quote("a`b", "jdbc:mysql://host/db") == "`a``b`"
+
+
+def test_only_announced_files_are_loaded(spark, tmp_path):
+    import json
+
+    def notice(n, *keys):
+        """An arrival notice made up for this test."""
+        records = [{"eventName": "ObjectCreated:Put", "s3": {"bucket": {"name": "b"}, "object": {"key": k}}} for k in keys]
+        return (n, dt.datetime(2024, 1, 8), json.dumps({"Records": [{"Sns": {"MessageId": str(n), "Message": json.dumps({"Records": records})}}]}))
+
+    notices = [notice(1, "a/20240105.csv", "a/20240109.csv"), notice(2, "a/20240105.csv"), (3, dt.datetime(2024, 1, 8), "{")]
+    arrived = spark.createDataFrame(notices, "notice_id long, received_at timestamp, body string")
+    catalog = spark.createDataFrame([("A", "b", "a/")], "index_code string, bucket string, raw_prefix string")
+    jobs.seed_warehouse(_target(spark), f"{tmp_path}/wh")
+    for _ in range(2):
+        out, left_out = jobs.load_announced_files(spark, _landed(spark), arrived, catalog, f"{tmp_path}/wh")
+        assert same_multiset(_rows(out), _expected()), diff(_rows(out), _expected())
+    assert [r["notice_id"] for r in left_out["bad_notices"].collect()] == [3]
+    assert [r["object_key"] for r in left_out["unannounced_files"].collect()] == ["a/20240106.csv"]
+    assert [r["object_key"] for r in left_out["absent_files"].collect()] == ["a/20240109.csv"]
+    assert [r["RECORDED_DATE"] for r in left_out["rejected_lines"].collect()] == [D1]
