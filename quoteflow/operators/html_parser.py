@@ -22,6 +22,8 @@ class _Stop(Exception):
 
 
 def _span(value: str | None, most: int | None = None) -> int:
+    if value is None:
+        return 1
     try:
         n = int(str(value).strip())
     except (TypeError, ValueError):

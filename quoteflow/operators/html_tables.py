@@ -96,7 +96,8 @@ def upper_cells(rows: DataFrame) -> DataFrame:
 
 
 def _dropped(header: Column, i: Column) -> Column:
-    labels = F.transform(header, lambda lvl: F.get(lvl, i))
+    # Only the labels at this position are upper-cased, not the whole header once per position.
+    labels = F.transform(header, lambda lvl: upper_text(F.get(lvl, i)))
     adjusted = F.coalesce(labels == F.array(*[F.lit(x) for x in ADJUSTED_PRICE_HEADER]), F.lit(False))
     blank = i.isin(BLANK_HEADER_POSITIONS) & F.forall(labels, lambda x: x.isNull() | (x == ""))
     return adjusted | blank
@@ -128,8 +129,7 @@ def name_by_position(dropped: DataFrame) -> tuple[DataFrame, DataFrame]:
 def status_with_width(parsed: DataFrame) -> DataFrame:
     """Page status rows with the width left after dropping columns, and the reject reason."""
     st = page_status(parsed)
-    header = F.transform("header", lambda lvl: F.transform(lvl, upper_text))
-    kept = F.size(kept_positions(header, F.coalesce("width", F.lit(0))))
+    kept = F.size(kept_positions(F.col("header"), F.coalesce("width", F.lit(0))))
     reason = (
         F.when(~F.col("has_html"), "no_html")
         .when(~F.col("found"), "no_table")
@@ -142,10 +142,9 @@ def status_with_width(parsed: DataFrame) -> DataFrame:
 def extract_rows(parsed: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Raw quote rows of every page whose table has exactly ten columns left."""
     keep = keep or []
-    rows = upper_table(body_rows(parsed))
     positions = kept_positions(F.col("header"), F.size("cells"))
-    cells = F.transform(positions, lambda i: F.get(F.col("cells"), i))
-    named = rows.select(*keep, "page_id", "row_idx", cells.alias("kept")).where(F.size("kept") == len(RAW_COLUMNS))
+    cells = F.transform(positions, lambda i: upper_text(F.get(F.col("cells"), i)))
+    named = body_rows(parsed).where(F.size(positions) == len(RAW_COLUMNS)).select(*keep, "page_id", "row_idx", cells.alias("kept"))
     return named.select(
         *keep, "page_id", "row_idx", *[normalize_cell(F.get(F.col("kept"), i)).alias(c) for i, c in enumerate(RAW_COLUMNS)]
     )
