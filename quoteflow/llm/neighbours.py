@@ -1,15 +1,21 @@
-"""Nearest neighbours by comparing every query with every vector.
+"""Approximate nearest neighbours with a graph built by NN-descent.
 
-Vectors are packed into blocks and each block of queries meets each block of vectors, so one
-matrix product gives about a million distances. The work grows with the number of queries times
-the number of vectors, and no neighbour is missed at any size.
+The graph links every vector to the nearest ones known so far. It starts from vectors that lie
+next to each other in a few random orders. Each round then joins the neighbours of every vector
+with one another, since a neighbour of a neighbour is likely one as well.
 
-Equal vectors are compared once, so a vector with very many copies costs no more than another.
-Distances are Euclidean, in double precision.
+A query walks the graph greedily from its own vector: it opens the nearest vectors found, looks at
+their neighbours, and ends when all of the nearest ones have been opened. Queries that lie close
+together walk as one block, so a vector is brought to a block once and measured against all of it.
+The number of nearest vectors that a walk follows grows with the square root of the table.
+
+Equal vectors are one node of the graph, so a vector with very many copies costs no more than
+another. Distances are Euclidean; those of results are exact, in double precision.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,12 +25,15 @@ from pyspark.sql import functions as F
 
 from quoteflow.session import fresh_dir
 
-#: Vectors in a block.
+#: Vectors next to each other in a random order are compared in blocks of so many.
 BLOCK = 1024
+#: Nodes whose neighbours are joined in one group, as a power of two, and in one matrix product.
+GROUP_BITS, TOGETHER = 13, 256
+#: Queries that walk the graph together.
+WALKERS = 128
 #: Exact distances are computed for so many pairs at a time.
 PAIRS = 65_536
-#: A task holds the results of at most so many blocks of queries before it passes them on.
-HELD = 64
+EDGES = "a long, b long, distance double"
 
 
 def _stored(df: DataFrame, path: str) -> DataFrame:
@@ -47,16 +56,106 @@ def _nearest(edges: DataFrame, count: int, by: str = "a", other: str = "b") -> D
     return edges.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count).drop("rank")
 
 
-def _blocks(rows: DataFrame) -> DataFrame:
-    """(ids, vectors) of up to ``BLOCK`` rows (id, vector) each, as bytes of long and double numbers."""
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _matrix(column: pa.ChunkedArray | pa.Array, kind: type = np.float32) -> np.ndarray:
+    column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1).astype(kind)
+
+
+def _edges(a: np.ndarray, b: np.ndarray, distance: np.ndarray) -> pa.Table:
+    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64()), "distance": pa.array(distance, pa.float64())})
+
+
+def _in_random_order(nodes: DataFrame, partitions: int, seed: int) -> DataFrame:
+    """The rows (.., vector) so that vectors pointing the same way tend to be near each other."""
+    length = len((nodes.first() or {"vector": []})["vector"])
+    random = np.random.default_rng(seed)
+    planes = [F.array(*(F.lit(float(x)) for x in random.normal(size=length))) for _ in range(5)]
+    value = [F.aggregate(F.zip_with("vector", p, lambda x, y: x * y), F.lit(0.0), lambda s, x: s + x) for p in planes]
+    # A few signs group the vectors; a projection orders those in a group.
+    code = sum(((v > 0).cast("int") * (1 << i) for i, v in enumerate(value[1:])), F.lit(0))
+    placed = nodes.withColumns({"__code": code, "__place": value[0]})
+    return placed.repartitionByRange(partitions, "__code", "__place").sortWithinPartitions("__code", "__place").drop("__code", "__place")
+
+
+def _compare_adjacent(count: int):
+    """Edges from every vector to the ``count`` nearest in its block of adjacent rows."""
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first in range(0, batch.num_rows, BLOCK):
                 part = batch.slice(first, BLOCK)
-                vectors = part.column("vector").flatten().to_numpy(zero_copy_only=False).astype(np.float64)
-                yield pa.RecordBatch.from_arrays([pa.array([part.column("id").to_numpy().tobytes()], pa.binary()), pa.array([vectors.tobytes()], pa.binary())], ["ids", "vectors"])
+                ids, points = part.column("node").to_numpy(), _matrix(part.column("vector"))
+                points -= points.mean(axis=0)
+                squares = (points * points).sum(axis=1)
+                apart = squares[:, None] + squares - 2 * (points @ points.T)
+                np.fill_diagonal(apart, np.inf)
+                width = min(count, len(ids) - 1)
+                if width:
+                    near = np.argpartition(apart, width - 1, axis=1)[:, :width]
+                    found = np.sqrt(np.maximum(np.take_along_axis(apart, near, axis=1), 0))
+                    yield from _edges(np.repeat(ids, width), ids[near].ravel(), found.ravel()).to_batches()
+    return compare
+
+
+def _join_neighbours(count: int):
+    """Compares the neighbours of each hub with one another; returns edges that improve the graph."""
+    def join(around: pa.Table, members: pa.Table) -> pa.Table:
+        order = np.argsort(members["node"].to_numpy())
+        ids, reach, points = members["node"].to_numpy()[order], members["reach"].to_numpy()[order], _matrix(members["vector"])[order]
+        points -= points.mean(axis=0)
+        squares = (points * points).sum(axis=1)
+        order = np.argsort(around["hub"].to_numpy(), kind="stable")
+        _, sizes = np.unique(around["hub"].to_numpy(), return_counts=True)
+        place = np.arange(len(order)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        met = np.full((len(sizes), sizes.max()), -1)
+        met[np.repeat(np.arange(len(sizes)), sizes), place] = np.searchsorted(ids, around["node"].to_numpy()[order])
+        pairs, distances = [], []
+        for first in range(0, len(met), TOGETHER):
+            own = met[first:first + TOGETHER]
+            there = points[own]
+            apart = np.sqrt(np.maximum(squares[own][:, :, None] + squares[own][:, None, :] - 2 * (there @ there.transpose(0, 2, 1)), 0))
+            good = (apart < reach[own][:, :, None]) & (own >= 0)[:, :, None] & (own >= 0)[:, None, :] & (own[:, :, None] != own[:, None, :])
+            hub, x, y = np.nonzero(good)
+            pair, at = np.unique(own[hub, x] * len(ids) + own[hub, y], return_index=True)
+            pairs.append(pair)
+            distances.append(apart[hub, x, y][at])
+        pair, at = np.unique(np.concatenate(pairs), return_index=True)
+        a, b, distance = pair // len(ids), pair % len(ids), np.concatenate(distances)[at]
+        order = np.lexsort((distance, a))
+        a, b, distance = a[order], b[order], distance[order]
+        kept = np.arange(len(a)) - np.searchsorted(a, a) < count
+        return _edges(ids[a[kept]], ids[b[kept]], distance[kept])
+    return join
+
+
+def _both_ways(edges: DataFrame, count: int) -> DataFrame:
+    """(hub, node): the neighbours of every node, and the ``count`` nearest nodes that it is a neighbour of."""
+    back = _nearest(edges, count, by="b", other="a").select(F.col("b").alias("hub"), F.col("a").alias("node"))
+    return edges.select(F.col("a").alias("hub"), F.col("b").alias("node")).unionByName(back).distinct()
 
-    return rows.select("id", "vector").mapInArrow(pack, "ids binary, vectors binary")
+
+def build_graph(nodes: DataFrame, folder: str, neighbours: int = 16, orders: int = 3, rounds: int = 3) -> DataFrame:
+    """Edges (a, b, distance) from every node (node, vector) to its ``neighbours`` nearest found.
+
+    Node numbers that are close should belong to close vectors: neighbours are joined in groups of
+    nodes with adjacent numbers, and a vector is sent to each group once.
+    """
+    partitions = max(1, min(nodes.count() // (8 * BLOCK), 100_000))
+    edges = nodes.mapInArrow(_compare_adjacent(neighbours), EDGES)
+    for seed in range(1, orders):
+        edges = edges.unionByName(_in_random_order(nodes, partitions, seed).mapInArrow(_compare_adjacent(neighbours), EDGES))
+
+    def best(found: DataFrame) -> DataFrame:
+        return _nearest(found.groupBy("a", "b").agg(F.min("distance").alias("distance")), neighbours)
+
+    edges = _stored(best(edges), f"{folder}/graph-0")
+    for number in range(1, rounds + 1):
+        around = _stored(_both_ways(edges, neighbours).withColumn("group", F.shiftright("hub", GROUP_BITS)), f"{folder}/around-{number}")
+        full = edges.groupBy("a").agg(F.when(F.count("*") == neighbours, F.max("distance")).alias("reach"))
+        points = nodes.join(full, F.col("node") == F.col("a"), "left").select("node", "vector", F.coalesce("reach", F.lit(float("inf"))).alias("reach"))
+        members = around.select("group", "node").distinct().join(points, "node").select("group", "node", "vector", "reach").toDF("part", "node", "vector", "reach")
+        better = around.groupBy("group").cogroup(members.groupBy("part")).applyInArrow(_join_neighbours(neighbours), EDGES)
+        edges = _stored(best(edges.unionByName(better)), f"{folder}/graph-{number}")
+    return edges
 
 
 class _Best:
@@ -88,37 +187,103 @@ class _Best:
         kept = order[first[:, None] + np.arange(self.count)]
         self.distance, self.near, self.seen = distance[kept], near[kept], self.seen + len(ids)
 
-    def edges(self) -> pa.RecordBatch:
-        width = min(self.count, self.seen)
-        return pa.RecordBatch.from_arrays(
-            [pa.array(np.repeat(self.ids, width)), pa.array(self.near[:, :width].ravel()), pa.array(self.distance[:, :width].ravel())], ["a", "b", "distance"])
+
+STATE = "block long, queries binary, vectors binary, near binary, distance binary, expanded binary, opened array<long>"
 
 
-def nearest_nodes(queries: DataFrame, nodes: DataFrame, folder: str, count: int) -> DataFrame:
-    """Edges (a, b, distance) from every query to its ``count`` nearest nodes; both are (id, vector)."""
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[bytes, _Best] = {}
+def _state(block: int, best: _Best, expanded: np.ndarray, opened: np.ndarray) -> pa.RecordBatch:
+    parts = [best.ids, best.queries, best.near, best.distance, expanded]
+    return pa.RecordBatch.from_arrays([pa.array([block], pa.int64()), *(pa.array([p.tobytes()], pa.binary()) for p in parts), pa.array([opened], pa.list_(pa.int64()))],
+                                      ["block", "queries", "vectors", "near", "distance", "expanded", "opened"])
+
+
+def _restored(row: dict, beam: int) -> _Best:
+    ids = np.frombuffer(row["queries"], np.int64)
+    best = _Best(ids, np.frombuffer(row["vectors"], np.float64).reshape(len(ids), -1), beam)
+    best.near, best.distance = (np.frombuffer(row[c], t).reshape(len(ids), beam) for c, t in (("near", np.int64), ("distance", np.float64)))
+    best.seen = int(np.isfinite(best.distance[0]).sum())
+    return best
+
+
+def _start(beam: int):
+    """Blocks of queries that have found nothing yet; each is to look at its own node first."""
+    def start(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for asked, wanted, ids, vectors in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-                if asked not in held:
-                    if len(held) == HELD:
-                        yield held.pop(next(iter(held))).edges()
-                    own = np.frombuffer(asked, np.int64)
-                    held[asked] = _Best(own, np.frombuffer(wanted, np.float64).reshape(len(own), -1), count)
-                own = np.frombuffer(ids, np.int64)
-                held[asked].add(own, np.frombuffer(vectors, np.float64).reshape(len(own), -1))
-        for best in held.values():
-            yield best.edges()
-
-    parts = max(1, min(nodes.count() // (8 * BLOCK), 100_000))
-    points = _stored(_blocks(nodes.repartition(parts)), f"{folder}/node-blocks")
-    asked = _stored(_blocks(queries), f"{folder}/query-blocks").toDF("asked", "wanted")
-    found = asked.crossJoin(points).mapInArrow(scan, "a long, b long, distance double")
-    return _nearest(found, count)
+            for first in range(0, batch.num_rows, WALKERS):
+                part = batch.slice(first, WALKERS)
+                ids = part.column("node").to_numpy()
+                yield _state(int(ids[0]), _Best(ids, _matrix(part.column("vector"), np.float64), beam), np.zeros(0, np.int64), ids)
+    return start
+
+
+def _advance(beam: int):
+    """Measures the nodes that reached each block of queries and picks the nodes to open next.
+
+    A block's state comes first, then its nodes, which are read in batches and not held.
+    """
+    def finish(block: int, best: _Best, expanded: np.ndarray) -> pa.RecordBatch:
+        fresh = np.isfinite(best.distance) & ~np.isin(best.near, expanded)
+        opened = np.unique(best.near[fresh & (np.cumsum(fresh, axis=1) <= max(16, beam // 4))])
+        return _state(block, best, np.union1d(expanded, opened), opened)
+
+    def advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        at, best, expanded = None, None, None
+        for batch in batches:
+            blocks = batch.column("block").to_numpy()
+            cuts = np.flatnonzero(blocks[1:] != blocks[:-1]) + 1
+            for first, last in zip([0, *cuts], [*cuts, len(blocks)], strict=True):
+                if first == last:
+                    continue
+                if blocks[first] != at:
+                    if best:
+                        yield finish(at, best, expanded)
+                    row = batch.slice(first, 1).to_pylist()[0]
+                    at, best, expanded = int(blocks[first]), _restored(row, beam), np.frombuffer(row["expanded"], np.int64)
+                    first += 1
+                for start in range(first, last, 4 * BLOCK):
+                    part = batch.slice(start, min(last - start, 4 * BLOCK))
+                    best.add(part.column("node").to_numpy(), _matrix(part.column("vector"), np.float64))
+        if best:
+            yield finish(at, best, expanded)
+    return advance
+
+
+def search_graph(queries: DataFrame, nodes: DataFrame, links: DataFrame, folder: str, count: int, beam: int) -> DataFrame:
+    """Edges (a, b, distance) from ``queries``, a part of the ``nodes``, to the ``count`` nearest nodes found.
+
+    ``links`` (hub, node) is the graph. The walk ends when each query's ``beam`` nearest nodes are
+    all opened. More than ``count`` edges are returned where the last ones are equally far.
+    """
+    partitions = max(1, min(queries.count() // (4 * WALKERS), 100_000))
+    ordered = queries.repartitionByRange(partitions, "node").sortWithinPartitions("node")
+    state = _stored(ordered.mapInArrow(_start(beam), STATE), f"{folder}/walk-0")
+    steps = state.select("block", F.explode("opened").alias("node"))
+    paths: list[str] = []
+    while True:
+        paths.append(f"{folder}/steps-{len(paths)}")
+        # Written, since later steps leave these nodes out.
+        fetched = _stored(steps, paths[-1]).join(nodes, "node")
+        rows = state.drop("opened").unionByName(fetched, allowMissingColumns=True)
+        rows = rows.repartition("block").sortWithinPartitions("block", F.col("node").asc_nulls_first())
+        state = _stored(rows.mapInArrow(_advance(beam), STATE), f"{folder}/walk-{len(paths)}")
+        opened = state.select("block", F.explode("opened").alias("hub"))
+        if opened.isEmpty():
+            break
+        seen = state.sparkSession.read.parquet(*paths)
+        steps = opened.join(links, "hub").select("block", "node").distinct().join(seen, ["block", "node"], "left_anti")
+
+    def results(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                best = _restored(row, beam)
+                query, place = np.nonzero(np.isfinite(best.distance) & (best.distance <= best.distance[:, min(count, beam) - 1, None]))
+                yield from _edges(best.ids[query], best.near[query, place], best.distance[query, place]).to_batches()
+
+    return state.mapInArrow(results, EDGES)
 
 
 def nearest_vectors(table: DataFrame, is_query: Column, count: int = 10, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
-    """The ``count`` nearest other rows of every row with ``is_query``.
+    """The ``count`` nearest other rows found for every row with ``is_query``.
 
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score`` (the distance); ties go to the
     smaller id. ``is_query`` is a condition on ``id``. Vectors that are null or zero, hold null or
@@ -131,12 +296,18 @@ def nearest_vectors(table: DataFrame, is_query: Column, count: int = 10, id_col:
     copies = Window.partitionBy("vector").orderBy("id")
     first = vectors.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= count + 1)
     first = _stored(first, f"{folder}/first")
-    nodes = _stored(first.where("copy = 1").select("id", "vector"), f"{folder}/nodes")
-    members = first.join(nodes.select(F.col("id").alias("node"), "vector"), "vector").select("node", "id")
+    # Nodes are numbered in an order that puts close vectors near each other.
+    distinct = first.where("copy = 1").select("vector")
+    partitions = max(1, min(distinct.count() // (8 * BLOCK), 100_000))
+    nodes = _stored(_in_random_order(distinct, partitions, 0).select(F.monotonically_increasing_id().alias("node"), "vector"), f"{folder}/nodes")
+    members = _stored(first.join(nodes, "vector").select("node", "id"), f"{folder}/members")
 
-    asked = vectors.where(is_query).select(F.col("id").alias("query_id"), "vector").join(nodes.select(F.col("id").alias("a"), "vector"), "vector")
-    asked = _stored(asked.select("query_id", "a"), f"{folder}/asked")
-    near = nearest_nodes(nodes.join(asked, F.col("id") == F.col("a"), "left_semi"), nodes, folder, count + 1)
+    asked = vectors.where(is_query).select(F.col("id").alias("query_id"), "vector").join(nodes, "vector")
+    asked = _stored(asked.select("query_id", F.col("node").alias("a")), f"{folder}/asked")
+    links = _stored(_both_ways(build_graph(nodes, folder), 16), f"{folder}/links")
+    beam = max(8 * (count + 1), math.isqrt(nodes.count()))
+    starts = nodes.join(asked, F.col("node") == F.col("a"), "left_semi")
+    near = search_graph(starts, nodes, links, folder, count + 1, beam)
     # Copies of a query vector share one answer, less the query itself.
     answers = near.join(members, F.col("b") == F.col("node")).select("a", "id", "distance")
     answers = _nearest(answers, count + 1, other="id")
