@@ -222,8 +222,7 @@ def _advance(beam: int):
     A block's state comes first, then its nodes, which are read in batches and not held.
     """
     def finish(block: int, best: _Best, expanded: np.ndarray) -> pa.RecordBatch:
-        fresh = np.isfinite(best.distance) & ~np.isin(best.near, expanded)
-        opened = np.unique(best.near[fresh & (np.cumsum(fresh, axis=1) <= max(16, beam // 4))])
+        opened = np.setdiff1d(best.near[np.isfinite(best.distance)], expanded)
         return _state(block, best, np.union1d(expanded, opened), opened)
 
     def advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
