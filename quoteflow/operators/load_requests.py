@@ -18,8 +18,8 @@ from quoteflow.operators.clean import clean_quotes
 from quoteflow.operators.warehouse import replace_index_days
 from quoteflow.schemas import SITE_DATE_FORMAT, SQL_DATE_FORMAT, STAMP_FORMAT
 
-# Matches every catalog row when a request names no index.
-ALL_INDICES = "*"
+# The catalog is dealt into so many parts for requests that name no index.
+CATALOG_PARTS = 32
 
 
 _ZONE_NAMES: list[str] = []
@@ -73,22 +73,18 @@ def format_dates(resolved: DataFrame) -> DataFrame:
     )
 
 
-def catalog_match_keys(catalog: DataFrame) -> DataFrame:
-    """Catalog rows keyed twice: by their own code and by the all-indices key.
+def covered_catalog_indices(resolved: DataFrame, catalog: DataFrame) -> DataFrame:
+    """(run, catalog index) pairs: the run's own index if catalogued, or every catalog index.
 
-    Joining requests on ``coalesce(index_code, '*')`` is then a plain equi join
-    (broadcast of the small catalog), not a nested-loop join with an OR condition.
+    A request for every index meets the catalog part by part, so these requests and the catalog
+    never come together under a single key. Part -1 holds each index for requests that name it.
     """
-    own = catalog.withColumn("match_key", F.col("index_code"))
-    every = catalog.withColumn("match_key", F.lit(ALL_INDICES))
-    return own.unionByName(every)
-
-
-def covered_catalog_indices(resolved: DataFrame, catalog: DataFrame) -> DataFrame:
-    """(run, catalog index) pairs: the run's own index if catalogued, or every catalog index."""
-    cat = catalog_match_keys(catalog).select("match_key", F.col("index_code").alias("cat_index"), "bucket", "raw_prefix")
-    r = resolved.withColumn("match_key", F.coalesce(F.col("index_code"), F.lit(ALL_INDICES)))
-    return r.join(cat, "match_key").drop("match_key", "index_code").withColumnRenamed("cat_index", "index_code")
+    cat = catalog.select(F.col("index_code").alias("cat_index"), "bucket", "raw_prefix")
+    own = cat.select("*", F.lit(-1).alias("part"), F.col("cat_index").alias("named"))
+    every = cat.select("*", F.pmod(F.xxhash64("cat_index"), F.lit(CATALOG_PARTS)).cast("int").alias("part"), F.lit("").alias("named"))
+    parts = F.when(F.col("index_code").isNull(), F.sequence(F.lit(0), F.lit(CATALOG_PARTS - 1))).otherwise(F.array(F.lit(-1)))
+    asked = resolved.select("*", F.explode(parts).alias("part"), F.coalesce("index_code", F.lit("")).alias("named"))
+    return asked.join(own.unionByName(every), ["part", "named"]).drop("part", "named", "index_code").withColumnRenamed("cat_index", "index_code")
 
 
 def zone_paths(resolved: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -115,13 +111,9 @@ def missing_day_files(paths: DataFrame, landed: DataFrame) -> DataFrame:
 def _covered_indices_any(resolved: DataFrame, catalog: DataFrame) -> DataFrame:
     """(run, index) pairs for replay: the run's own index (catalogued or not), or every catalog index.
 
-    Catalogued and all-index runs meet the catalog in one equi join on
-    ``coalesce(index_code, '*')``; runs naming an index outside the catalog are
-    added by an anti join.
+    Runs naming an index outside the catalog are added by an anti join.
     """
-    cat = catalog_match_keys(catalog).select("match_key", F.col("index_code").alias("cat_index"))
-    r = resolved.withColumn("match_key", F.coalesce(F.col("index_code"), F.lit(ALL_INDICES)))
-    covered = r.join(cat, "match_key").drop("match_key", "index_code").withColumnRenamed("cat_index", "index_code")
+    covered = covered_catalog_indices(resolved, catalog).drop("bucket", "raw_prefix")
     codes = catalog.select("index_code").distinct()
     outside = resolved.where(F.col("index_code").isNotNull()).join(codes, "index_code", "left_anti")
     return covered.unionByName(outside)

@@ -176,6 +176,20 @@ def test_jdbc_replace_rolls_back_on_failure(spark):
     assert same_multiset(got, want), diff(got, want)
 
 
+def test_database_table_is_read_by_ranges_of_dates(spark):
+    import uuid
+
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
+    jdbc.create_table(jdbc.driver_connection_factory(spark, url), url, "WH")
+    assert jdbc.read(spark, url, "WH").count() == 0
+    rows = [("A", dt.date(2020, 1, 1) + dt.timedelta(days=i), float(i)) for i in range(400)] + [("A", None, -1.0)]
+    jdbc.append(_wh(spark, rows), url, "WH")
+    back = jdbc.read(spark, url, "WH", num_partitions=4)
+    assert same_multiset(_rows(back), rows), diff(_rows(back), rows)
+    sizes = [r["count"] for r in back.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 4 and max(sizes) < 120
+
+
 def test_names_are_quoted_as_the_database_does():
     assert jdbc.quote('a"b', "jdbc:derby:memory:x") == '"a""b"'
     assert jdbc.quote("a`b", "jdbc:mysql://host/db") == "`a``b`"

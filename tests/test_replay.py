@@ -90,3 +90,10 @@ def test_replay_equals_sequential(spark, data_root, scale):
     outcomes = {r.run_id: r.outcome for r in outcome.collect()}
     assert len(outcomes) == runs.count()
     assert {k for k, v in outcomes.items() if v == "refused"} == refused
+
+
+def test_requests_for_every_index_meet_each_catalogued_one_once(spark):
+    catalog = spark.createDataFrame([(f"I{i}", "b", f"i{i}/") for i in range(100)], "index_code string, bucket string, raw_prefix string")
+    runs = spark.createDataFrame([(1, None), (2, "I7"), (3, "unknown"), (4, ""), (5, None)], "run_id long, index_code string")
+    found = [(r["run_id"], r["index_code"]) for r in load_requests.covered_catalog_indices(runs, catalog).collect()]
+    assert sorted(found) == sorted([(n, f"I{i}") for n in (1, 5) for i in range(100)] + [(2, "I7")])
