@@ -8,13 +8,12 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-from urllib.parse import urlsplit
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quoteflow.schemas import RAW_COLUMNS, RAW_SCHEMA, STAMP_FORMAT
-from quoteflow.sources.zones import CSV_OPTIONS
+from quoteflow.schemas import RAW_COLUMNS, STAMP_FORMAT
+from quoteflow.sources.partition_files import by_key, list_files, read_csv_files
 
 log = logging.getLogger(__name__)
 
@@ -31,40 +30,22 @@ def requested_files(catalog: DataFrame, start: dt.date, end: dt.date) -> DataFra
     return wanted.select("index_code", "batch_date", key.alias("object_key"))
 
 
-def _key(path: Column, root: str) -> Column:
-    """What follows ``root`` in a full path, whatever its scheme."""
-    parts = urlsplit(root)
-    start = f"{parts.netloc}{parts.path}".rstrip("/") + "/"
-    return F.substring(path, F.instr(path, start) + F.lit(len(start)), F.length(path))
-
-
-def list_files(spark: SparkSession, root: str) -> DataFrame:
-    """object_key and path of every file under ``root``, but for empty ones. No content is read."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-    return files.select(_key(F.col("path"), root).alias("object_key"), "path")
-
-
 def scan_days(spark: SparkSession, root: str, catalog: DataFrame, start: dt.date, end: dt.date, on_missing: str = "skip") -> tuple[DataFrame, DataFrame]:
     """Lines of the raw files of every catalogued index from ``start`` to ``end``, both included.
 
     Returns (lines, missing days). With ``on_missing="fail"`` one missing day raises
     ``MissingFilesError`` before any file is read. A header that renames, reorders, lacks or adds a
     column fails the job when its file is read; a file without even a header counts as missing.
-    Empty text comes back as NULL. As for every file table, Spark's driver holds the list of files.
+    Empty text comes back as NULL. Tasks list the folders and read the files; the driver holds no list.
     """
-    wanted, found = requested_files(catalog, start, end), list_files(spark, root)
+    wanted = requested_files(catalog, start, end)
+    found = list_files(catalog.select(F.regexp_extract("raw_prefix", "^(?s:.*/)?", 0).alias("folder")), root)
     missing = wanted.join(found, "object_key", "left_anti").select("index_code", "batch_date")
     absent = missing.count()
     log.info("%s requested days from %s to %s have no raw file", absent, start, end)
     if absent and on_missing == "fail":
         first = ", ".join(f"{r['index_code']} {r['batch_date']}" for r in missing.orderBy("batch_date", "index_code").take(5))
         raise MissingFilesError(f"{absent} requested days have no raw file, the first being {first}")
-    present = found.join(wanted, "object_key", "left_semi").collect()
-    if not present:
-        return spark.createDataFrame([], f"index_code string, batch_date date, {', '.join(f'{c} string' for c in RAW_COLUMNS)}"), missing
-    # With this option every file's header is compared with the schema, by name and order.
-    lines = spark.read.schema(RAW_SCHEMA).options(**CSV_OPTIONS, enforceSchema=False).csv([r["path"] for r in present])
-    # The path in the metadata is percent-encoded, but a plus sign stands for itself.
-    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    keyed = lines.select(_key(path, root).alias("object_key"), *(F.nullif(F.col(c), F.lit("")).alias(c) for c in RAW_COLUMNS))
-    return keyed.join(wanted, "object_key").select("index_code", "batch_date", *RAW_COLUMNS), missing
+    present = wanted.join(found, "object_key", "left_semi").withColumnRenamed("object_key", "path")
+    lines = read_csv_files(by_key(present, ["path"]), root, RAW_COLUMNS)
+    return lines.select("index_code", "batch_date", *(F.nullif(F.col(c), F.lit("")).alias(c) for c in RAW_COLUMNS)), missing

@@ -62,3 +62,11 @@ def test_landed_text_keeps_line_breaks(spark, tmp_path):
     landed = spark.createDataFrame([("a/20240105.csv", dt.datetime(2024, 1, 6), 1, "A", *cells)], columns)
     out, _ = jobs.land_raw(spark, landed, f"{tmp_path}/raw")
     assert [tuple(r)[4:] for r in out.collect()] == [tuple(cells)] == [tuple(r)[4:] for r in current_raw_zone(landed).collect()]
+
+
+def test_the_driver_holds_no_list_of_files(spark, catalog, tmp_path):
+    days = [D1 + dt.timedelta(n) for n in range(60)]
+    for day in days:
+        _write(tmp_path, f"stg_a/{day:%Y%m%d}.csv", f"{HEADER}\n{day:%d/%m/%Y}{',' * 9}\n")
+    lines, _ = raw_files.scan_days(spark, str(tmp_path), catalog.where("index_code = 'A'"), days[0], days[-1])
+    assert lines.count() == 60 and not lines.inputFiles()
