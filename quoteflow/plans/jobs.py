@@ -24,7 +24,7 @@ from quoteflow.operators.payloads import decode_documents, document_rows
 from quoteflow.operators.raw_zone import current_raw_zone, latest_landed_quotes
 from quoteflow.operators.warehouse import in_window, repair_days, split_incoming
 from quoteflow.schemas import RAW_COLUMNS, WAREHOUSE_COLUMNS
-from quoteflow.sources import warehouse_files, zones
+from quoteflow.sources import partition_files, warehouse_files, zones
 
 log = logging.getLogger(__name__)
 
@@ -70,10 +70,10 @@ def extract_and_land(spark: SparkSession, pages: DataFrame, raw_root: str):
     good = dated.where(F.col("batch_date").isNotNull())
     kept = _latest_source_per_group(good, ["index_code", "batch_date"], ["fetched_at", "page_id"])
     out_cols = ["page_id", "row_idx", *RAW_COLUMNS]
-    zones.write_raw_zone(kept.select(*out_cols, "index_code", "batch_date"), raw_root, ["index_code", "batch_date"])
+    partition_files.write_partitions(kept.select(*out_cols, "index_code", "batch_date"), raw_root, ["index_code", "batch_date"])
     data = T.StructType([T.StructField("page_id", T.LongType()), T.StructField("row_idx", T.IntegerType())] + [T.StructField(c, T.StringType()) for c in RAW_COLUMNS])
     part = T.StructType([T.StructField("index_code", T.StringType()), T.StructField("batch_date", T.DateType())])
-    back = zones.read_raw_zone(spark, raw_root, data, part)
+    back = partition_files.read_partitions(spark, raw_root, data, part)
     return back.select("index_code", "batch_date", *out_cols), row_rejects, rejected_pages
 
 

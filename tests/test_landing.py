@@ -32,3 +32,13 @@ def test_latest_fetch_wins_and_reruns_are_stable(spark):
         assert got == [(dt.date(2024, 1, 4), 1, 1, "990.00"), (dt.date(2024, 1, 5), 2, 0, "1001.00")]
         assert [r.page_id for r in row_rejects.collect()] == [3]
         assert page_rejects.count() == 0
+
+
+def _driver_lists_no_files(df):
+    """Whether the plan leaves listing the many small files of a zone to its tasks."""
+    return not any(f.endswith(".csv") for f in df.inputFiles())
+
+
+def test_landed_pages_are_read_by_tasks(spark, tmp_path):
+    zone, _, _ = jobs.extract_and_land(spark, _pages(spark), f"{tmp_path}/zone")
+    assert zone.count() == 2 and _driver_lists_no_files(zone)
