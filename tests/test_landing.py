@@ -4,6 +4,7 @@ import datetime as dt
 import tempfile
 
 from quoteflow.plans import jobs
+from quoteflow.schemas import RAW_COLUMNS
 
 from .test_html_tables import row, table
 
@@ -42,3 +43,10 @@ def _driver_lists_no_files(df):
 def test_landed_pages_are_read_by_tasks(spark, tmp_path):
     zone, _, _ = jobs.extract_and_land(spark, _pages(spark), f"{tmp_path}/zone")
     assert zone.count() == 2 and _driver_lists_no_files(zone)
+
+
+def test_relanded_days_are_read_by_tasks(spark, tmp_path):
+    columns = "object_key string, landed_at timestamp, line_no int, index_code string, " + ", ".join(f"{c} string" for c in RAW_COLUMNS)
+    row = ("a/20240105.csv", dt.datetime(2024, 1, 6), 1, "A", "05/01/2024", *["1"] * 9)
+    zone, _ = jobs.land_raw(spark, spark.createDataFrame([row], columns), f"{tmp_path}/zone")
+    assert [tuple(r)[4:] for r in zone.collect()] == [row[4:]] and _driver_lists_no_files(zone)
