@@ -91,11 +91,10 @@ def snapshot_rows(spark: SparkSession, rows: DataFrame, root: str) -> DataFrame:
     stamped = rows.withColumn("request_stamp", request_stamp(F.col("range_text")))
     kept = _latest_source_per_group(stamped, ["index_code", "request_stamp"], ["fetched_at", "page_id"])
     cols = ["page_id", "row_idx", *RAW_COLUMNS]
-    zones.write_partitioned(kept.select(*cols, "index_code", "request_stamp"), root, ["index_code", "request_stamp"], fmt="csv")
+    partition_files.write_partitions(kept.select(*cols, "index_code", "request_stamp"), root, ["index_code", "request_stamp"])
     data = T.StructType([T.StructField("page_id", T.LongType()), T.StructField("row_idx", T.IntegerType())] + [T.StructField(c, T.StringType()) for c in RAW_COLUMNS])
     part = T.StructType([T.StructField("index_code", T.StringType()), T.StructField("request_stamp", T.StringType())])
-    # The declared string type keeps stamps such as 05012024 as text, leading zero included.
-    back = zones.read_partitioned(spark, root, T.StructType(data.fields + part.fields), fmt="csv")
+    back = partition_files.read_partitions(spark, root, data, part)
     request_date = F.when(F.col("request_stamp").rlike("^[0-9]{8}$"), F.try_to_date(F.col("request_stamp"), "ddMMyyyy"))
     return back.select("index_code", "request_stamp", request_date.alias("request_date"), *cols)
 

@@ -3,6 +3,8 @@
 import datetime as dt
 import tempfile
 
+from pyspark.sql import functions as F
+
 from quoteflow.plans import jobs
 from quoteflow.schemas import RAW_COLUMNS
 
@@ -50,3 +52,10 @@ def test_relanded_days_are_read_by_tasks(spark, tmp_path):
     row = ("a/20240105.csv", dt.datetime(2024, 1, 6), 1, "A", "05/01/2024", *["1"] * 9)
     zone, _ = jobs.land_raw(spark, spark.createDataFrame([row], columns), f"{tmp_path}/zone")
     assert [tuple(r)[4:] for r in zone.collect()] == [row[4:]] and _driver_lists_no_files(zone)
+
+
+def test_snapshots_are_read_by_tasks_and_keep_empty_stamps(spark, tmp_path):
+    pages = _pages(spark).withColumn("range_text", F.when(F.col("page_id") == 2, "").otherwise(F.col("range_text")))
+    snapshots = jobs.write_snapshot(spark, pages, f"{tmp_path}/snapshots")
+    assert {(r.page_id, r.request_stamp) for r in snapshots.collect()} == {(1, "04012024"), (2, ""), (3, "06012024")}
+    assert _driver_lists_no_files(snapshots)
