@@ -119,12 +119,12 @@ def land_payloads(spark: SparkSession, payloads: DataFrame, raw_root: str):
     ).unionByName(no_first)
     kept = _latest_source_per_group(keyed, ["object_key"], ["requested_at", "payload_id"])
     cols = ["payload_id", "index_code", "row_idx", *RAW_COLUMNS]
-    zones.write_partitioned(kept.select(*cols, "object_key"), raw_root, ["object_key"], fmt="csv")
+    partition_files.write_partitions(kept.select(*cols, "object_key"), raw_root, ["object_key"])
     data = T.StructType(
         [T.StructField("payload_id", T.LongType()), T.StructField("index_code", T.StringType()), T.StructField("row_idx", T.IntegerType())]
         + [T.StructField(c, T.StringType()) for c in RAW_COLUMNS]
     )
-    back = zones.read_partitioned(spark, raw_root, T.StructType(data.fields + [T.StructField("object_key", T.StringType())]), fmt="csv")
+    back = partition_files.read_partitions(spark, raw_root, data, T.StructType([T.StructField("object_key", T.StringType())]))
     return back.select("object_key", *cols), rejects
 
 
@@ -343,7 +343,7 @@ def daily_refresh(
         *RAW_COLUMNS,
         day.alias("batch_date"),
     )
-    zones.write_raw_zone(landed, f"{work_root}/raw", ["index_code", "batch_date"])
+    partition_files.write_partitions(landed, f"{work_root}/raw", ["index_code", "batch_date"])
     zones.write_cleaned_zone(clean_quotes(landed), f"{work_root}/cleaned")
     cleaned_back = zones.read_cleaned_zone(spark, f"{work_root}/cleaned", b, b)
     accepted, row_rejects = split_incoming(cleaned_back)

@@ -1,4 +1,4 @@
-"""Raw and cleaned zones as partitioned datasets written from the executors.
+"""The cleaned zone as a partitioned dataset written from the executors.
 
 Every write uses dynamic partition overwrite, so a rerun replaces exactly the
 partitions (days) it writes and leaves all others alone. Readers declare their
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quoteflow.operators.warehouse import in_window
-from quoteflow.schemas import CLEANED_ZONE_SCHEMA, RAW_COLUMNS
+from quoteflow.schemas import CLEANED_ZONE_SCHEMA
 
 # CSV options used on both write and read so text and doubles round-trip unchanged:
 # non-finite doubles are spelled the same both ways, padding spaces are kept (the
@@ -73,20 +73,6 @@ def read_partitioned(
     return r.load(root)
 
 
-def write_raw_zone(rows: DataFrame, root: str, partition_cols: list[str]) -> None:
-    """Land raw text rows as headed CSV, one folder per partition value, all columns as text."""
-    write_partitioned(rows, root, partition_cols, fmt="csv")
-
-
-def read_raw_zone(spark: SparkSession, root: str, data_schema: T.StructType, partition_schema: T.StructType) -> DataFrame:
-    """Read a landed raw zone back: data columns as text, partition columns typed.
-
-    ``enforceSchema`` is off, so a file whose header differs from the declared
-    columns (by name or order) fails the read instead of loading shifted values.
-    """
-    return read_partitioned(spark, root, T.StructType(data_schema.fields + partition_schema.fields), fmt="csv")
-
-
 def write_cleaned_zone(cleaned: DataFrame, root: str, fmt: str = "parquet") -> None:
     """Write cleaned quotes partitioned by batch_date (types kept in Parquet; headed CSV on request)."""
     cols = [f.name for f in CLEANED_ZONE_SCHEMA.fields]

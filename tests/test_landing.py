@@ -59,3 +59,12 @@ def test_snapshots_are_read_by_tasks_and_keep_empty_stamps(spark, tmp_path):
     snapshots = jobs.write_snapshot(spark, pages, f"{tmp_path}/snapshots")
     assert {(r.page_id, r.request_stamp) for r in snapshots.collect()} == {(1, "04012024"), (2, ""), (3, "06012024")}
     assert _driver_lists_no_files(snapshots)
+
+
+def test_landed_payloads_are_read_by_tasks(spark, tmp_path):
+    # A payload made up for the test.
+    payload = '{"RECORDED_DATE": {"0": "05/01/2024"}, "CLOSE_PRICE": {"0": "7"}}'
+    sent = spark.createDataFrame([(1, "A", dt.datetime(2024, 1, 6), 200, payload)], "payload_id long, index_code string, requested_at timestamp, http_status int, payload string")
+    landed, _ = jobs.land_payloads(spark, sent, f"{tmp_path}/zone")
+    assert [(r.object_key, r.CLOSE_PRICE) for r in landed.collect()] == [("stg_a_history/20240105.csv", "7")]
+    assert _driver_lists_no_files(landed)
