@@ -3,7 +3,9 @@
 import datetime as dt
 import os
 
-from quoteflow.operators import html_tables
+import pyarrow as pa
+
+from quoteflow.operators import html_parser, html_tables
 from quoteflow.plans import jobs
 from quoteflow.schemas import PLACEHOLDER_TEXT
 
@@ -138,3 +140,16 @@ def test_snapshots_are_named_for_the_requested_date(spark, tmp_path):
         # The later fetch of a date replaces the earlier one, even without data.
         assert sorted((r["request_stamp"], r["request_date"], r["page_id"], r["RECORDED_DATE"]) for r in saved) == [
             ("07102023", dt.date(2023, 10, 7), 2, PLACEHOLDER_TEXT), ("09102023", dt.date(2023, 10, 9), 3, "05/01/2024")]
+
+
+def _batches(pages: int, **options):
+    """What the page reader hands on for one batch of equal pages, made up for the test."""
+    html = "<html>" + table("".join(row("05/01/2024") for _ in range(20))) + "</html>"
+    batch = pa.RecordBatch.from_pydict({"page_id": list(range(pages)), "html": [html] * pages})
+    return list(html_parser.read_page_batches([batch], "owner-contents-table", ["page_id"], **options))
+
+
+def test_rows_are_handed_on_in_batches_of_limited_size():
+    out = _batches(2_000)
+    assert sum(b.num_rows for b in out) == 2_000 * 21
+    assert max(b.nbytes for b in out) < 3 * html_parser.BATCH_CHARACTERS
