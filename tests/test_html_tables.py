@@ -153,3 +153,11 @@ def test_rows_are_handed_on_in_batches_of_limited_size():
     out = _batches(2_000)
     assert sum(b.num_rows for b in out) == 2_000 * 21
     assert max(b.nbytes for b in out) < 3 * html_parser.BATCH_CHARACTERS
+
+
+def test_status_rows_alone_give_the_same_rejects(spark):
+    pages = [(1, "A", "<html>" + table(row("05/01/2024")) + "</html>"), (2, "A", None), (3, "A", "<html></html>"), (4, "A", table(row("05/01/2024", blanks=False)))]
+    df = spark.createDataFrame(pages, "page_id long, index_code string, html string")
+    status = html_tables.read_pages(df, rows=False)
+    rejects = [sorted(map(tuple, html_tables.page_rejects(parsed).collect())) for parsed in (status, html_tables.read_pages(df))]
+    assert status.count() == 4 and rejects[0] == rejects[1] and len(rejects[0]) >= 2
