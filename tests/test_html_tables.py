@@ -6,7 +6,7 @@ import os
 import pyarrow as pa
 
 from quoteflow.operators import html_parser, html_tables
-from quoteflow.plans import jobs
+from quoteflow.plans import jobs, queries
 from quoteflow.schemas import PLACEHOLDER_TEXT
 
 TOP = (
@@ -161,3 +161,17 @@ def test_status_rows_alone_give_the_same_rejects(spark):
     status = html_tables.read_pages(df, rows=False)
     rejects = [sorted(map(tuple, html_tables.page_rejects(parsed).collect())) for parsed in (status, html_tables.read_pages(df))]
     assert status.count() == 4 and rejects[0] == rejects[1] and len(rejects[0]) >= 2
+
+
+def _columns_read(df):
+    return {c for c in ("page_id", "index_code", "fetched_at", "range_text", "html") if f"{c}:" in df._jdf.queryExecution().executedPlan().toString().split("ReadSchema: ")[1]}
+
+
+def test_dropping_columns_reads_ids_and_pages_only(spark, tmp_path):
+    _pages_table(spark, tmp_path)
+    assert _columns_read(queries.drop_by_header_query(spark, str(tmp_path))) == {"page_id", "html"}
+
+
+def _pages_table(spark, folder):
+    page = (1, "A", dt.datetime(2024, 1, 5), "05/01/2024 - 05/01/2024", "<html>" + table(row("05/01/2024")) + "</html>")
+    spark.createDataFrame([page], "page_id long, index_code string, fetched_at timestamp, range_text string, html string").write.parquet(f"{folder}/quote_pages.parquet")
