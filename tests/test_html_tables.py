@@ -175,3 +175,9 @@ def test_dropping_columns_reads_ids_and_pages_only(spark, tmp_path):
 def _pages_table(spark, folder):
     page = (1, "A", dt.datetime(2024, 1, 5), "05/01/2024 - 05/01/2024", "<html>" + table(row("05/01/2024")) + "</html>")
     spark.createDataFrame([page], "page_id long, index_code string, fetched_at timestamp, range_text string, html string").write.parquet(f"{folder}/quote_pages.parquet")
+
+
+def test_found_tables_come_without_their_rows():
+    out = _batches(2_000, markup=True, body_rows=False)
+    assert sum(b.num_rows for b in out) == 2_000
+    assert max(b.nbytes for b in out) < 3 * html_parser.BATCH_CHARACTERS
