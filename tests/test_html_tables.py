@@ -181,3 +181,10 @@ def test_found_tables_come_without_their_rows():
     out = _batches(2_000, markup=True, body_rows=False)
     assert sum(b.num_rows for b in out) == 2_000
     assert max(b.nbytes for b in out) < 3 * html_parser.BATCH_CHARACTERS
+
+
+def test_named_rows_need_ids_and_pages_only(spark, tmp_path):
+    _pages_table(spark, tmp_path)
+    named = queries.name_by_position_query(spark, str(tmp_path))
+    assert _columns_read(named) == {"page_id", "html"}
+    assert [list(r)[2:] for r in named.collect()] == [EXPECTED_ROW]
