@@ -9,8 +9,7 @@ from __future__ import annotations
 
 import zoneinfo
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quoteflow.functions.dates import business_date, file_batch_date, site_range_text
@@ -108,15 +107,25 @@ def missing_day_files(paths: DataFrame, landed: DataFrame) -> DataFrame:
     return paths.join(keys, "object_key", "left_anti").select("run_id", "index_code", "batch_date", "on_missing")
 
 
-def _covered_indices_any(resolved: DataFrame, catalog: DataFrame) -> DataFrame:
-    """(run, index) pairs for replay: the run's own index (catalogued or not), or every catalog index.
+def _run_days(resolved: DataFrame, catalog: DataFrame, firsts: DataFrame) -> DataFrame:
+    """Every request and day of its window, with the number of indices ``covered`` and of those ``seen``.
 
-    Runs naming an index outside the catalog are added by an anti join.
+    ``firsts`` has the time of the first landing per (index_code, day); an index is seen if that is no
+    later than the request. Requests for every index are not multiplied by the catalog: the landings of
+    a day are counted up to each request, in order of time.
     """
-    covered = covered_catalog_indices(resolved, catalog).drop("bucket", "raw_prefix")
+    days = date_spine(resolved).select("run_id", "requested_at", "on_missing", "index_code", F.col("batch_date").alias("day"))
+    in_time = F.coalesce(F.col("first_landed") <= F.col("requested_at"), F.lit(False))
+    named = days.where(F.col("index_code").isNotNull()).join(firsts, ["index_code", "day"], "left")
+    named = named.select(*days.columns, F.lit(1).cast("long").alias("covered"), in_time.cast("long").alias("seen"))
     codes = catalog.select("index_code").distinct()
-    outside = resolved.where(F.col("index_code").isNotNull()).join(codes, "index_code", "left_anti")
-    return covered.unionByName(outside)
+    landings = firsts.join(codes, "index_code", "left_semi").select("day", F.col("first_landed").alias("at"), F.lit(1).alias("landing"))
+    events = days.where(F.col("index_code").isNull()).withColumn("at", F.col("requested_at")).unionByName(landings, allowMissingColumns=True)
+    # Equal times are counted together, so a file that lands at the time of the request is seen.
+    until = Window.partitionBy("day").orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    every = events.withColumn("seen", F.coalesce(F.sum("landing").over(until), F.lit(0))).where(F.col("landing").isNull())
+    every = every.crossJoin(F.broadcast(codes.agg(F.count(F.lit(1)).alias("covered"))))
+    return named.unionByName(every.select(*named.columns))
 
 
 def replay_load_runs(
@@ -124,70 +133,53 @@ def replay_load_runs(
 ) -> tuple[DataFrame, DataFrame]:
     """Apply every load request in request order, each seeing only files landed by its request time.
 
-    Loads replace whole (index, day) pairs, so the final content of a pair is set
-    by the last applied request that had a visible file for it; the replay is
-    therefore one set-based job, not a loop over requests:
+    Loads replace whole (index, day) pairs, and a later request sees all files that an
+    earlier one saw. So the last applied request that covers a pair sets its content, and
+    the replay is one set-based job, not a loop over requests:
 
-    1. expand requests to (run, index, day) and find, per run and file, the latest
-       version landed no later than the request;
-    2. refuse fail-mode runs that lack a visible file for any covered day;
-    3. per (index, day) keep the last applied run's visible versions and load
-       their accepted lines over the starting table.
+    1. count, per request and day, the covered indices and those with a visible file;
+    2. refuse fail-mode requests that lack a visible file for any covered day;
+    3. per (index, day) find the time of the last applied request, and load the accepted
+       lines of the latest versions landed by then over the starting table.
 
     Returns (final table, per-run outcome).
     """
     resolved = resolve_windows(spark, runs)
-    run_days = date_spine(_covered_indices_any(resolved, catalog)).select(
-        "run_id", "requested_at", "on_missing", "index_code", F.col("batch_date").alias("day")
-    )
-    versions = (
-        landed.select("object_key", "landed_at", "index_code")
-        .distinct()
-        .withColumn("day", file_batch_date(F.col("object_key")))
-        .where(F.col("day").isNotNull())
-    )
-    # Requests x days x visible files: used by the final table and the per-run log, so kept.
-    visible = (
-        run_days.join(versions, ["index_code", "day"])
+    versions = landed.select("object_key", "landed_at", "index_code", file_batch_date(F.col("object_key")).alias("day")).where(F.col("day").isNotNull())
+    firsts = versions.groupBy("index_code", "day").agg(F.min("landed_at").alias("first_landed"))
+    run_days = _run_days(resolved, catalog, firsts)
+    per_run = run_days.groupBy("run_id").agg(F.sum("covered").alias("window_days"), F.sum("seen").alias("days_seen"), F.first("on_missing").alias("mode"))
+    lacking = F.col("window_days") - F.col("days_seen")
+    per_run = per_run.select("run_id", "window_days", "days_seen", lacking.alias("days_missing"), ((F.col("mode") == "fail") & (lacking > 0)).alias("refused"))
+
+    applied = date_spine(resolved).join(per_run.where("refused"), "run_id", "left_anti").withColumnRenamed("batch_date", "day")
+    named = applied.where(F.col("index_code").isNotNull()).groupBy("index_code", "day").agg(F.max("requested_at").alias("named_at"))
+    every = applied.where(F.col("index_code").isNull()).groupBy("day").agg(F.max("requested_at").alias("every_at"))
+    codes = catalog.select("index_code", F.lit(True).alias("catalogued")).distinct()
+    last = F.greatest("named_at", F.when(F.col("catalogued"), F.col("every_at")))
+    pairs = firsts.join(named, ["index_code", "day"], "left").join(every, "day", "left").join(codes, "index_code", "left")
+    pairs = pairs.select("index_code", "day", "first_landed", last.alias("requested_at")).where("first_landed <= requested_at")
+    chosen = (
+        versions.join(pairs, ["index_code", "day"])
         .where(F.col("landed_at") <= F.col("requested_at"))
-        .groupBy("run_id", "requested_at", "on_missing", "index_code", "day", "object_key")
+        .groupBy("index_code", "day", "object_key")
         .agg(F.max("landed_at").alias("landed_at"))
-        .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    missing = run_days.join(visible.select("run_id", "index_code", "day").distinct(), ["run_id", "index_code", "day"], "left_anti")
-    refused = missing.where(F.col("on_missing") == "fail").select("run_id").distinct()
-    applied = visible.join(refused, "run_id", "left_anti")
-    last = applied.groupBy("index_code", "day").agg(F.max(F.struct("requested_at", "run_id")).alias("w"))
-    chosen = applied.join(
-        last.select("index_code", "day", F.col("w.requested_at").alias("requested_at"), F.col("w.run_id").alias("run_id")),
-        ["index_code", "day", "requested_at", "run_id"],
-        "left_semi",
-    ).select("index_code", "day", "object_key", "landed_at")
-    lines = landed.join(chosen.select("object_key", "landed_at", "index_code").distinct(), ["object_key", "landed_at", "index_code"], "left_semi")
+    lines = landed.join(chosen, ["object_key", "landed_at", "index_code"], "left_semi")
     cleaned = clean_quotes(lines).withColumn("batch_date", file_batch_date(F.col("object_key")))
     accepted = cleaned.where(F.col("RECORDED_DATE") == F.col("batch_date"))
-    replaced = chosen.select("index_code", F.col("day").alias("batch_date")).distinct()
+    replaced = pairs.select("index_code", F.col("day").alias("batch_date"))
     final = replace_index_days(target, accepted, replaced)
 
-    per_run_days = run_days.groupBy("run_id").agg(F.count(F.lit(1)).alias("window_days"))
-    per_run_applied = applied.select("run_id", "index_code", "day").distinct().groupBy("run_id").agg(F.count(F.lit(1)).alias("days_loaded"))
-    per_run_missing = missing.groupBy("run_id").agg(F.count(F.lit(1)).alias("days_missing"))
-    outcome = (
-        runs.select("run_id", "requested_at", "on_missing")
-        .join(per_run_days, "run_id", "left")
-        .join(per_run_applied, "run_id", "left")
-        .join(per_run_missing, "run_id", "left")
-        .join(refused.withColumn("is_refused", F.lit(True)), "run_id", "left")
-        .select(
-            "run_id",
-            "requested_at",
-            F.when(F.col("is_refused"), "refused")
-            .when(F.coalesce("days_missing", F.lit(0)) > 0, "applied_with_skipped_days")
-            .when(F.coalesce("window_days", F.lit(0)) == 0, "empty_window")
-            .otherwise("applied")
-            .alias("outcome"),
-            F.coalesce("days_loaded", F.lit(0)).alias("days_loaded"),
-            F.coalesce("days_missing", F.lit(0)).alias("days_missing"),
-        )
+    outcome = runs.select("run_id", "requested_at", "on_missing").join(per_run, "run_id", "left").select(
+        "run_id",
+        "requested_at",
+        F.when(F.col("refused"), "refused")
+        .when(F.col("days_missing") > 0, "applied_with_skipped_days")
+        .when(F.coalesce("window_days", F.lit(0)) == 0, "empty_window")
+        .otherwise("applied")
+        .alias("outcome"),
+        F.when(F.col("refused"), 0).otherwise(F.coalesce("days_seen", F.lit(0))).cast("long").alias("days_loaded"),
+        F.coalesce("days_missing", F.lit(0)).cast("long").alias("days_missing"),
     )
     return final, outcome

@@ -97,3 +97,17 @@ def test_requests_for_every_index_meet_each_catalogued_one_once(spark):
     runs = spark.createDataFrame([(1, None), (2, "I7"), (3, "unknown"), (4, ""), (5, None)], "run_id long, index_code string")
     found = [(r["run_id"], r["index_code"]) for r in load_requests.covered_catalog_indices(runs, catalog).collect()]
     assert sorted(found) == sorted([(n, f"I{i}") for n in (1, 5) for i in range(100)] + [(2, "I7")])
+
+
+def test_requests_for_every_index_are_counted_by_day_not_by_index(spark):
+    day, noon = dt.date(2024, 1, 5), dt.datetime(2024, 1, 5, 12)
+    codes = [f"I{i}" for i in range(50)]
+    # Half of the indices land at noon, the others later.
+    landings = [(c, day, noon if i % 2 else noon + dt.timedelta(hours=1)) for i, c in enumerate(codes)]
+    firsts = spark.createDataFrame([*landings, ("other", day, noon)], "index_code string, day date, first_landed timestamp")
+    catalog = spark.createDataFrame([(c,) for c in codes], "index_code string")
+    runs = [(1, None, noon), (2, "I1", noon), (3, "I2", noon), (4, "other", noon), (5, None, noon + dt.timedelta(hours=2))]
+    resolved = spark.createDataFrame([(n, c, at, "skip", day, day) for n, c, at in runs],
+                                     "run_id long, index_code string, requested_at timestamp, on_missing string, window_start date, window_end date")
+    found = load_requests._run_days(resolved, catalog, firsts).collect()
+    assert sorted((r.run_id, r.covered, r.seen) for r in found) == [(1, 50, 25), (2, 1, 1), (3, 1, 0), (4, 1, 1), (5, 50, 50)]
