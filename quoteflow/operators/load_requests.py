@@ -124,7 +124,7 @@ def _run_days(resolved: DataFrame, catalog: DataFrame, firsts: DataFrame) -> Dat
     # Equal times are counted together, so a file that lands at the time of the request is seen.
     until = Window.partitionBy("day").orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     every = events.withColumn("seen", F.coalesce(F.sum("landing").over(until), F.lit(0))).where(F.col("landing").isNull())
-    every = every.crossJoin(F.broadcast(codes.agg(F.count(F.lit(1)).alias("covered"))))
+    every = every.withColumn("covered", F.lit(codes.count()).cast("long"))
     return named.unionByName(every.select(*named.columns))
 
 
