@@ -16,6 +16,7 @@ a spanning tree of its links, and the links of all comparisons are joined into c
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,8 @@ GROUPS, LEAF = 256, 32
 COUNTERS, PART = 1 << 22, 1 << 16
 #: Documents around a shingle are compared in blocks of about so many rows and shingles.
 BLOCK_ROWS, BLOCK_SHINGLES = 2048, 4_000_000
+#: Columns of keys that a set has ahead of a key. Sets that agree in one of them have met already.
+EARLIER = ["first", "before", "second_before"]
 
 
 def set_codes(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -109,7 +112,12 @@ def _frequency_levels(sketches: DataFrame, total: int) -> np.ndarray:
 
 
 def _rare_first(docs: DataFrame, size: int, percent: int, levels: np.ndarray) -> DataFrame:
-    """Rows (key, code, n): the leading shingles of every set, in order of frequency level and hash."""
+    """Rows (key, code, n, reach, *EARLIER): the leading shingles of every set, in order of frequency level and hash.
+
+    ``reach`` is the size of the largest set that can be similar if it shares this shingle and none
+    of those ahead of it. The earlier keys are the set's first shingle and the two before this one.
+    The first shingle has none before it and bears the set's own code there, which no other set has.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(levels)
 
     def lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,38 +136,71 @@ def _rare_first(docs: DataFrame, size: int, percent: int, levels: np.ndarray) ->
             hashes = hashes[np.argsort(owner * 256 + shared.value[_counter(hashes)], kind="stable")]
             place = np.arange(len(hashes)) - np.repeat(np.cumsum(counts) - counts, counts)
             leading = place < np.repeat(counts - (percent * counts + 99) // 100 + 1, counts)
-            yield pa.RecordBatch.from_arrays([pa.array(hashes[leading].view(np.int64)), pa.array(codes[owner][leading]),
-                                              pa.array(counts[owner][leading].astype(np.int32))], ["key", "code", "n"])
+            keys, own = hashes.view(np.int64), codes[owner]
+            earlier = [np.where(place > 0, keys[np.arange(len(keys)) - np.minimum(back, place)], own) for back in (place, 1, 2)]
+            n = counts[owner]
+            reach = (100 + percent) * (n - place) // percent - n
+            columns = [keys, own, n.astype(np.int32), reach.astype(np.int32), *earlier]
+            yield pa.RecordBatch.from_arrays([pa.array(c[leading]) for c in columns], ["key", "code", "n", "reach", *EARLIER])
+
+    return docs.mapInArrow(lead, "key long, code long, n int, reach int, " + ", ".join(f"{c} long" for c in EARLIER))
+
 
-    return docs.mapInArrow(lead, "key long, code long, n int")
+def _alike(*columns: np.ndarray) -> np.ndarray:
+    """For every row, the number of rows that are equal to it in all columns."""
+    order = np.lexsort(columns)
+    begins = np.zeros(len(order), bool)
+    begins[:1] = True
+    for c in columns:
+        begins[1:] |= c[order][1:] != c[order][:-1]
+    group = np.empty(len(order), np.int64)
+    group[order] = np.cumsum(begins) - 1
+    return np.bincount(group, minlength=1)[group]
 
 
-def _meetings(keys: DataFrame, partitions: int, percent: int) -> DataFrame:
+def _met(name: np.ndarray, code: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+    rows = np.unique(np.stack([name, code, n]), axis=1)
+    return pa.RecordBatch.from_arrays([pa.array(row) for row in rows], ["meeting", "code", "n"])
+
+
+def _meetings(keys: DataFrame, partitions: int) -> DataFrame:
     """Rows (meeting, code, n): sets of similar size that share a key, named by one of them.
 
     Partitions are ranges of (key, code), so a key of many documents spreads over several. The
     first and last key of a partition may continue in another one and name their own meeting.
+
+    Two sets need to meet only at the first key that they share. There, neither is larger than the
+    other's reach, and they differ in all earlier keys. A set stays away from a key where this holds
+    with no other set. Rows repeat where sets meet in several partitions.
     """
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = [[c.to_numpy() for c in batch.columns] for batch in batches if batch.num_rows]
         if not parts:
             return
-        key, code, n = (np.concatenate(c) for c in zip(*parts, strict=True))
+        key, code, n, reach, *earlier = (np.concatenate(c) for c in zip(*parts, strict=True))
         fresh = np.ones(len(key), bool)
         fresh[1:] = (key[1:] != key[:-1]) | (code[1:] != code[:-1])
-        key, code, n = key[fresh], code[fresh], n[fresh].astype(np.int64)
+        key, code, n, reach, *earlier = (c[fresh] for c in (key, code, n.astype(np.int64), reach.astype(np.int64), *earlier))
         edge = (key == key[0]) | (key == key[-1])
-        begins = np.ones(len(key), bool)
-        begins[1:] = (key[1:] != key[:-1]) | (~edge[1:] & (100 * n[:-1] < percent * n[1:]))
-        starts = np.flatnonzero(begins)
+        yield _met(key[edge], code[edge], n[edge])
+        key, code, n, reach, *earlier = (c[~edge] for c in (key, code, n, reach, *earlier))
+        if not len(key):
+            return
+        # Sets come by size. A run ends where no set so far reaches the next one.
+        place = np.cumsum(np.append(True, key[1:] != key[:-1])) << 32
+        begins = np.append(True, np.maximum.accumulate(place + reach)[:-1] < (place + n)[1:])
         run = np.cumsum(begins) - 1
-        name = np.where(edge, key, np.minimum.reduceat(code, starts)[run])
-        met = edge | (np.diff(np.append(starts, len(key)))[run] > 1)
-        rows = np.unique(np.stack([name[met], code[met], n[met]]), axis=1)
-        yield pa.RecordBatch.from_arrays([pa.array(row) for row in rows], ["meeting", "code", "n"])
+        alone = np.bincount(run)[run] == 1
+        run, code, n, *earlier = (c[~alone] for c in (run, code, n, *earlier))
+        # How many sets of the run differ in all earlier keys, by inclusion and exclusion.
+        new = sum((-1) ** k * _alike(run, *some) for k in range(len(earlier) + 1) for some in combinations(earlier, k)) > 0
+        run, code, n = run[new], code[new], n[new]
+        if len(run):
+            starts = np.flatnonzero(np.append(True, run[1:] != run[:-1]))
+            yield _met(np.repeat(np.minimum.reduceat(code, starts), np.diff(np.append(starts, len(run)))), code, n)
 
     spread = keys.repartitionByRange(partitions, "key", "code").sortWithinPartitions("key", "n", "code")
-    return spread.mapInArrow(meet, "meeting long, code long, n long").distinct()
+    return spread.mapInArrow(meet, "meeting long, code long, n long")
 
 
 def _in_blocks(members: DataFrame) -> DataFrame:
@@ -294,7 +335,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     classes = documents.where("n > 0").groupBy("code").agg(F.min("id").alias("first_id"), F.first("n").alias("n"), F.first("counts").alias("counts"))
     keys = _rare_first(plain, shingle_words, percent, levels)
     # Written, since their sizes and their rows are both read.
-    _meetings(keys, max(16, total // 5000), percent).write.parquet(f"{folder}/meetings")
+    _meetings(keys, max(16, total // 5000)).distinct().write.parquet(f"{folder}/meetings")
     # Blocks are cut before the wide count vectors join their rows.
     members = _in_blocks(spark.read.parquet(f"{folder}/meetings")).join(classes.select("code", "counts"), "code")
 

@@ -57,6 +57,16 @@ def test_similar_documents_of_odd_tables(spark):
     assert similar.similar_documents(docs.limit(0)).count() == 0
 
 
+def test_near_copies_meet_at_few_of_their_shared_shingles(spark):
+    texts = [[f"d{i}w{j}" for j in range(400)] for i in range(200)]
+    rows = [(2 * i + k, " ".join(words[:200] + [f"new{k}"] + words[201:])) for i, words in enumerate(texts) for k in range(2)]
+    docs = spark.createDataFrame(rows, "id long, text string")
+    keys = similar._rare_first(docs, 5, 75, np.zeros(similar.COUNTERS, np.uint8))
+    met = similar._meetings(keys, 16)
+    assert met.groupBy("meeting").agg(F.count_distinct("code").alias("sets")).where("sets = 2").count() >= 200
+    assert met.count() < 3 * len(rows)
+
+
 def test_bounds_never_fall_short():
     random = np.random.default_rng(2)
     whole = random.integers(0, 1 << 63, 90_000, dtype=np.uint64)
