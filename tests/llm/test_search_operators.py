@@ -121,6 +121,26 @@ def test_nearest_vectors_misses_none_without_clusters(spark):
         assert found[query] == set(np.argsort(distance)[1:11].tolist())
 
 
+def test_graph_rounds_bring_a_bounded_number_of_vectors_to_each_node(spark, tmp_path, monkeypatch):
+    points = np.random.default_rng(3).normal(size=(1000, 64)).astype(np.float32)
+    # Numbers far apart, as in a large table, where neighbours seldom have numbers close together.
+    nodes = spark.createDataFrame(pa.table({"node": np.arange(len(points)) << 13, "vector": pa.array(list(points))}))
+    brought, join = spark.sparkContext.accumulator(0), neighbours._join_neighbours
+
+    def counted(count):
+        joined = join(count)
+
+        def run(around: pa.Table) -> pa.Table:
+            brought.add(around.num_rows)
+            return joined(around)
+        return run
+
+    monkeypatch.setattr(neighbours, "_join_neighbours", counted)
+    edges = neighbours.build_graph(nodes, str(tmp_path), neighbours=16, rounds=1)
+    assert edges.count() == 16 * len(points)
+    assert 0 < brought.value <= 16 * len(points)
+
+
 def test_url_rules_and_classifier(spark):
     # Addresses made up for this test.
     rules = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block"}
